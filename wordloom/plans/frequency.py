@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.operators.ranking import dense_index_within, first_k, top_n, top_n_per_group
+from wordloom.operators.sketches import approx_distinct, heavy_hitters
 from wordloom.operators.tokens import word_tokens
 from wordloom.operators.weights import count_by, tf_idf
 from wordloom.plans.reference_sql import COUNTS_CTE, LINES_CTE, STOPS_CTE, WORDS_CTE, with_ctes
@@ -72,13 +73,13 @@ def zipf_coefficients(tf: DataFrame, low: int = 10, high: int = 500) -> DataFram
 
 def term_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Each word's count per work beside the work's total words and the word's share."""
-    counts = work_word_counts(corpus.book_lines(spark, root))
+    counts = work_word_counts(corpus.distinct_lines(spark, root))
     return with_term_frequency(counts).select("work_id", "word", "n", "total", "term_frequency")
 
 
 def zipf_fit(spark: SparkSession, root: str, low: int = 10, high: int = 500) -> DataFrame:
     """One power law of term frequency against rank, fitted over mid ranks of all works."""
-    tf = with_term_frequency(work_word_counts(corpus.book_lines(spark, root)))
+    tf = with_term_frequency(work_word_counts(corpus.distinct_lines(spark, root)))
     return zipf_coefficients(tf, low, high)
 
 
@@ -89,7 +90,7 @@ def zipf_curve(
     slope: float | None = None,
 ) -> DataFrame:
     """Log-log rank and frequency of every word per work beside the power-law line."""
-    tf = with_term_frequency(work_word_counts(corpus.book_lines(spark, root)))
+    tf = with_term_frequency(work_word_counts(corpus.distinct_lines(spark, root)))
     if intercept is None or slope is None:
         coef = zipf_coefficients(tf)
         b0 = coef.select("intercept").scalar() if intercept is None else F.lit(intercept)
@@ -112,7 +113,7 @@ def term_frequency_histogram(
     spark: SparkSession, root: str, cap: float = 0.0009, bins: int = 30
 ) -> DataFrame:
     """Histogram of term frequencies per work below ``cap``, on bins shared by all works."""
-    tf = with_term_frequency(work_word_counts(corpus.book_lines(spark, root))).filter(
+    tf = with_term_frequency(work_word_counts(corpus.distinct_lines(spark, root))).filter(
         F.col("term_frequency") <= cap
     )
     lo = tf.agg(F.min("term_frequency")).scalar()
@@ -140,17 +141,17 @@ def book_tf_idf(lines: DataFrame) -> DataFrame:
 
 def tf_idf_by_book(spark: SparkSession, root: str) -> DataFrame:
     """Tf-idf of every word in every work."""
-    return book_tf_idf(corpus.book_lines(spark, root))
+    return book_tf_idf(corpus.distinct_lines(spark, root))
 
 
 def top_tf_idf_per_book(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
     """Each work's ``k`` most distinctive words by tf-idf, ties kept."""
-    return top_n_per_group(book_tf_idf(corpus.book_lines(spark, root)), ["work_id"], "tf_idf", k)
+    return top_n_per_group(book_tf_idf(corpus.distinct_lines(spark, root)), ["work_id"], "tf_idf", k)
 
 
 def top_tf_idf_overall(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The ``k`` highest tf-idf (work, word) rows of the corpus, ties kept."""
-    return top_n(book_tf_idf(corpus.book_lines(spark, root)), "tf_idf", k)
+    return top_n(book_tf_idf(corpus.distinct_lines(spark, root)), "tf_idf", k)
 
 
 def author_word_counts(
@@ -174,7 +175,7 @@ def tf_idf_by_author(
     spark: SparkSession, root: str, k: int = 15, work_ids: Sequence[int] | None = None
 ) -> DataFrame:
     """Each author's ``k`` most distinctive words, ties kept."""
-    counts = author_word_counts(corpus.book_lines(spark, root), corpus.works(spark, root), work_ids)
+    counts = author_word_counts(corpus.distinct_lines(spark, root), corpus.works(spark, root), work_ids)
     return top_n_per_group(tf_idf(counts, "author", "word"), ["author"], "tf_idf", k)
 
 
@@ -186,7 +187,7 @@ def tf_idf_without_noise(
     work_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Author tf-idf with noise words dropped after scoring, then the top ``k`` per author."""
-    counts = author_word_counts(corpus.book_lines(spark, root), corpus.works(spark, root), work_ids)
+    counts = author_word_counts(corpus.distinct_lines(spark, root), corpus.works(spark, root), work_ids)
     scored = tf_idf(counts, "author", "word")
     listed = spark.createDataFrame([(w,) for w in dict.fromkeys(noise)], "word string")
     kept = scored.join(F.broadcast(listed), "word", "left_anti")
@@ -197,7 +198,7 @@ def tf_idf_without_noise(
 
 def word_cloud_weights(spark: SparkSession, root: str, k: int = 100, min_n: int = 3) -> DataFrame:
     """The ``k`` commonest non-stop words of all works, sized relative to the commonest."""
-    tokens = word_tokens(corpus.book_lines(spark, root), [])
+    tokens = word_tokens(corpus.distinct_lines(spark, root), [])
     kept = remove_stop_words(tokens, corpus.stop_words(spark, root))
     counts = count_by(kept, ["word"]).filter(F.col("n") >= min_n)
     top = first_k(counts, [F.desc("n"), F.asc("word")], k)
@@ -209,7 +210,7 @@ def word_cloud_weights(spark: SparkSession, root: str, k: int = 100, min_n: int
 
 def book_term_matrix(spark: SparkSession, root: str) -> DataFrame:
     """One map from word to count per work (a row of the work-term matrix)."""
-    counts = work_word_counts(corpus.book_lines(spark, root))
+    counts = work_word_counts(corpus.distinct_lines(spark, root))
     return counts.groupBy("work_id").agg(
         F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("terms")
     )
@@ -324,3 +325,17 @@ top AS (
 )
 SELECT rank, word, n, n / max(n) OVER () AS weight FROM top WHERE rank <= 100
 """
+
+
+def approx_vocabulary_size(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Words per work and an estimate of distinct words (HyperLogLog++, exact for small works)."""
+    tokens = word_tokens(corpus.distinct_lines(spark, root), ["work_id"])
+    est = approx_distinct(tokens, "work_id", "word", rsd=rsd)
+    return est.select("work_id", F.col("items").alias("words"), F.col("distinct").alias("vocabulary"))
+
+
+def approx_top_words(spark: SparkSession, root: str, k: int = 100, epsilon: float = 0.001) -> DataFrame:
+    """The ``k`` most frequent words with counts overestimated by at most ``epsilon`` of all words."""
+    tokens = word_tokens(corpus.distinct_lines(spark, root), [])
+    return heavy_hitters(tokens, k, epsilon)
+

@@ -126,7 +126,7 @@ def compare_lexicons(spark: SparkSession, root: str, width: int = BUCKET_LINES)
 def emotion_word_counts(spark: SparkSession, root: str, label: str = "joy") -> DataFrame:
     """Occurrences per work of the words carrying one emotion label."""
     words = emotion_words(corpus.lexicon_words(spark, root), [label]).select("word").distinct()
-    tokens = word_tokens(corpus.book_lines(spark, root), ["work_id"])
+    tokens = word_tokens(corpus.distinct_lines(spark, root), ["work_id"])
     return count_by(tokens.join(F.broadcast(words), "word", "left_semi"), ["work_id", "word"])
 
 
@@ -136,7 +136,7 @@ def polarity_word_counts(spark: SparkSession, root: str) -> DataFrame:
     Words are counted first and labelled after, so the join sees one row per
     distinct word.
     """
-    tokens = word_tokens(corpus.book_lines(spark, root), [])
+    tokens = word_tokens(corpus.distinct_lines(spark, root), [])
     labels = polarity_words(corpus.lexicon_words(spark, root))
     counts = count_by(tokens.join(labels.select("word").distinct(), "word", "left_semi"), ["word"])
     return counts.join(labels, "word").select("word", "sentiment", "n")

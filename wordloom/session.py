@@ -36,3 +36,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint: the plan restarts from stored data, not from lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def complete_subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the subfolders of ``path`` starting with ``prefix`` that hold a ``_SUCCESS`` marker.
+
+    Uses the Hadoop file system of the path, so it works on any store Spark
+    can write to (HDFS, object stores, local disk).
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return []
+    names = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                names.append(name)
+    return sorted(names)

@@ -26,6 +26,15 @@ def book_lines(
     )
 
 
+def distinct_lines(spark: SparkSession, root: str) -> DataFrame:
+    """One row per ``line_id`` of ``root``'s ``book_lines``, unordered.
+
+    For analyses that need no line order (counts, tf-idf) this is one shuffle
+    of the lines, with partial de-duplication before it.
+    """
+    return read_table(spark, root, "book_lines").dropDuplicates(["line_id"])
+
+
 def works(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "works")
 
