@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.operators.ranking import dense_index
+from wordloom.session import cut_lineage
 
 PAIR_CHUNK = 256
 
@@ -124,17 +125,20 @@ def pairwise_phi(
     threshold, and far fewer).
 
     All pairs are generated by numbering the items 0..K-1 and exploding the
-    partner numbers per item, an equi-join on the number, so the product is
-    spread over tasks by partner.
+    partner numbers of each item next to a map of the partners it actually
+    meets; item names come from an equi-join on the partner number against the
+    K-row item table. Only met pairs and K-row tables are shuffled; the K^2
+    output is produced where it is consumed.
     """
     feature = list(feature)
-    pres = presence(df, item, feature)
+    # The presence table feeds every branch below; store it once.
+    pres = cut_lineage(presence(df, item, feature))
     n_features = pres.select(*feature).distinct().agg(F.count(F.lit(1))).scalar()
     per_item = pres.groupBy(item).agg(F.count(F.lit(1)).alias("_a"))
 
     if items1 is not None:
         targets = items1.select(item).distinct()
-        met = pairs_with(df, item, feature, targets).withColumnRenamed("n", "_c")
+        met = pairs_with(pres, item, feature, targets).withColumnRenamed("n", "_c")
     else:
         half = _half_pairs(pres, item, feature, chunk)
         met = mirror(half.groupBy("item1", "item2").agg(F.count(F.lit(1)).alias("_c")), "_c")
@@ -146,17 +150,38 @@ def pairwise_phi(
     else:
         numbered = dense_index(per_item, [F.col(item)], item, name="_i")
         k = numbered.agg(F.count(F.lit(1))).scalar()
+        ids1 = numbered.select(F.col(item).alias("item1"), "_i")
+        ids2 = numbered.select(F.col(item).alias("item2"), F.col("_i").alias("_j"))
+        # Met partners of each item as a map from partner number to shared features.
+        partners = (
+            met.join(ids1, "item1")
+            .join(ids2, "item2")
+            .groupBy("_i")
+            .agg(F.map_from_entries(F.collect_list(F.struct("_j", "_c"))).alias("_met"))
+        )
         left = numbered
         if items1 is not None:
             left = left.join(F.broadcast(items1.select(item).distinct()), item, "left_semi")
-        left = left.select(
-            F.col(item).alias("item1"),
-            F.col("_a").alias("_a1"),
-            "_i",
-            F.explode(F.sequence(F.lit(0).cast("bigint"), k - 1)).alias("_j"),
-        ).filter(F.col("_i") != F.col("_j"))
-        right = numbered.select(F.col(item).alias("item2"), F.col("_a").alias("_a2"), F.col("_i").alias("_j"))
-        pairs = left.join(right, "_j").join(met, ["item1", "item2"], "left")
+        # The item table is tiny and would be coalesced into one task; spread
+        # it so that the K^2 explode runs on every core.
+        spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        left = (
+            left.join(partners, "_i", "left")
+            .repartition(spread, "_i")
+            .select(
+                F.col(item).alias("item1"),
+                F.col("_a").alias("_a1"),
+                "_i",
+                "_met",
+                F.explode(F.sequence(F.lit(0).cast("bigint"), k - 1)).alias("_j"),
+            )
+            .filter(F.col("_i") != F.col("_j"))
+            .withColumn("_c", F.try_element_at("_met", F.col("_j")))
+        )
+        right = numbered.select(
+            F.col(item).alias("item2"), F.col("_a").alias("_a2"), F.col("_i").alias("_j")
+        )
+        pairs = left.join(right, "_j")
     return pairs.select(
         "item1",
         "item2",
