@@ -30,14 +30,15 @@ def split_articles(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 def latest_versions(articles: DataFrame) -> DataFrame:
     """One row per ``article_id``: the version with the latest ``received_at``.
 
-    Versions with equal ``received_at`` are exact copies, so any of them will
-    do. ``max_by`` over a struct is combined map-side, so copies never cross
-    the network more than once per task.
+    Versions with equal ``received_at`` should be exact copies; when they are
+    not, the one with more filled metadata wins, then the greater text, so the
+    table never depends on arrival order. ``max_by`` is combined map-side, so
+    copies never cross the network more than once per task.
     """
+    filled = sum(F.col(c).isNotNull().cast("int") for c in ("heading", "author", "places"))
+    version = F.struct(F.col("received_at"), filled, F.col("text"))
     latest = articles.groupBy("article_id").agg(
-        F.max_by(F.struct(*[c for c in ARTICLE_COLUMNS if c != "article_id"]), "received_at").alias(
-            "_v"
-        )
+        F.max_by(F.struct(*[c for c in ARTICLE_COLUMNS if c != "article_id"]), version).alias("_v")
     )
     return latest.select("article_id", "_v.*").select(*ARTICLE_COLUMNS)
 
@@ -111,7 +112,12 @@ def corpus_to_matrix(spark: SparkSession, root: str) -> DataFrame:
 _CURRENT_CTE = f"""
 WITH cur AS (
   SELECT * FROM news_articles WHERE article_id IS NOT NULL AND text IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY received_at DESC) = 1
+  QUALIFY row_number() OVER (
+    PARTITION BY article_id
+    ORDER BY received_at DESC,
+             (heading IS NOT NULL)::INT + (author IS NOT NULL)::INT + (places IS NOT NULL)::INT DESC,
+             text DESC
+  ) = 1
 ),
 aw AS (
   SELECT article_id, unnest(regexp_extract_all(lower(text), '{WORD_RE}')) AS word FROM cur
