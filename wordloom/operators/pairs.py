@@ -85,6 +85,7 @@ def pairs_with(
     """
     feature = list(feature)
     pres = presence(df, item, feature)
+    # ``targets`` is a caller's word list or a top-k result: bounded by construction.
     hits = pres.join(F.broadcast(targets.select(item).distinct()), item, "left_semi").select(
         *feature, F.col(item).alias("item1")
     )
@@ -161,6 +162,7 @@ def pairwise_phi(
         )
         left = numbered
         if items1 is not None:
+            # A caller's word list or a top-k result: bounded by construction.
             left = left.join(F.broadcast(items1.select(item).distinct()), item, "left_semi")
         # The item table is tiny and would be coalesced into one task; spread
         # it so that the K^2 explode runs on every core.

@@ -40,6 +40,7 @@ def yearly_shares(cells: DataFrame, terms: Sequence[str]) -> DataFrame:
     observed_terms = dated.select("term").filter(F.col("term").isin(chosen)).distinct()
     grid = (
         totals.select("year", F.explode(F.array(*[F.lit(t) for t in chosen])).alias("term"))
+        # At most the caller's few chosen terms.
         .join(F.broadcast(observed_terms), "term", "left_semi")
         .join(picked.select("year", "term").distinct(), ["year", "term"], "left_anti")
         .withColumn("count", F.lit(0).cast("bigint"))

@@ -190,6 +190,7 @@ def tf_idf_without_noise(
     counts = author_word_counts(corpus.distinct_lines(spark, root), corpus.works(spark, root), work_ids)
     scored = tf_idf(counts, "author", "word")
     listed = spark.createDataFrame([(w,) for w in dict.fromkeys(noise)], "word string")
+    # The noise list is a Python list held by the caller, so its size is known.
     kept = scored.join(F.broadcast(listed), "word", "left_anti")
     return top_n_per_group(kept, ["author"], "tf_idf", k).select(
         "author", "word", "n", "tf", "idf", "tf_idf"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import floor_div
+from wordloom.operators.joins import small_side
 from wordloom.operators.ranking import first_k, top_n_per_group
 from wordloom.operators.tokens import word_tokens
 from wordloom.operators.weights import count_by
@@ -102,7 +103,7 @@ def compare_lexicons(spark: SparkSession, root: str, width: int = BUCKET_LINES)
     emo = emotion_words(lex, ["positive", "negative"]).select(
         "word", F.lit("emotion").alias("method"), "sentiment", F.lit(None).cast("int").alias("score")
     )
-    entries = F.broadcast(scored.unionByName(polar).unionByName(emo))
+    entries = small_side(scored.unionByName(polar).unionByName(emo))
     matched = bucket_tokens(spark, root, width).join(entries, "word")
     is_scored = F.col("method") == "scored"
     neg = F.count(F.when(F.col("sentiment") == "negative", 1))
@@ -127,7 +128,7 @@ def emotion_word_counts(spark: SparkSession, root: str, label: str = "joy") -> D
     """Occurrences per work of the words carrying one emotion label."""
     words = emotion_words(corpus.lexicon_words(spark, root), [label]).select("word").distinct()
     tokens = word_tokens(corpus.distinct_lines(spark, root), ["work_id"])
-    return count_by(tokens.join(F.broadcast(words), "word", "left_semi"), ["work_id", "word"])
+    return count_by(tokens.join(small_side(words), "word", "left_semi"), ["work_id", "word"])
 
 
 def polarity_word_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -202,7 +203,7 @@ def most_negative_chapter(spark: SparkSession, root: str) -> DataFrame:
     """Each work's chapter(s) with the highest share of negative words, ties kept."""
     lines = corpus.book_lines(spark, root, chapters=True)
     tokens = word_tokens(lines.filter(F.col("chapter") > 0), ["work_id", "chapter"])
-    negatives = F.broadcast(
+    negatives = small_side(
         polarity_words(corpus.lexicon_words(spark, root))
         .filter(F.col("sentiment") == "negative")
         .select("word")

@@ -2,7 +2,9 @@
 
 Both tables have a fixed size that does not grow with the corpus (about
 20,000 lexicon rows and a few hundred stop words), so they are broadcast to
-every task that joins tokens against them; the token side never shuffles.
+every task that joins tokens against them and the token side never shuffles.
+The broadcast is size-checked (``small_side``): a caller's oversized list
+falls back to a shuffle join instead of exhausting executor memory.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.operators.joins import small_side
 from wordloom.sources.tables import STOP_WORDS_SCHEMA
 
 LEXICONS = ("scored", "polarity", "emotion")
@@ -39,15 +42,15 @@ def split_lexicon(lexicon_words: DataFrame, name: str) -> tuple[DataFrame, DataF
 
 
 def polarity_words(lexicon_words: DataFrame) -> DataFrame:
-    """Distinct ``(word, sentiment)`` of the polarity lexicon, broadcast-ready."""
-    return F.broadcast(
+    """Distinct ``(word, sentiment)`` of the polarity lexicon, size-checked for broadcast."""
+    return small_side(
         lexicon_words.filter(F.col("lexicon") == "polarity").select("word", "sentiment").distinct()
     )
 
 
 def scored_words(lexicon_words: DataFrame) -> DataFrame:
-    """Distinct ``(word, score)`` of the scored lexicon, broadcast-ready."""
-    return F.broadcast(
+    """Distinct ``(word, score)`` of the scored lexicon, size-checked for broadcast."""
+    return small_side(
         lexicon_words.filter(F.col("lexicon") == "scored").select("word", "score").distinct()
     )
 
@@ -57,12 +60,12 @@ def emotion_words(lexicon_words: DataFrame, labels: Sequence[str] | None = None)
     rows = lexicon_words.filter(F.col("lexicon") == "emotion")
     if labels is not None:
         rows = rows.filter(F.col("sentiment").isin(list(labels)))
-    return F.broadcast(rows.select("word", "sentiment").distinct())
+    return small_side(rows.select("word", "sentiment").distinct())
 
 
 def stop_word_set(stop_words: DataFrame) -> DataFrame:
-    """Distinct stop words of all lists, broadcast-ready for anti joins."""
-    return F.broadcast(stop_words.select("word").filter(F.col("word").isNotNull()).distinct())
+    """Distinct stop words of all lists, size-checked for broadcast for anti joins."""
+    return small_side(stop_words.select("word").filter(F.col("word").isNotNull()).distinct())
 
 
 def remove_stop_words(tokens: DataFrame, stop_words: DataFrame, column: str = "word") -> DataFrame:
