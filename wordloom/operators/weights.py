@@ -31,10 +31,18 @@ def tf_idf(
     common word in one task, while the aggregate is pre-combined map-side and
     the join can be split by adaptive execution when a key is hot. ``D`` is a
     scalar subquery over the (small) totals table.
+
+    Rows with a null document or term could never join back, so they are
+    dropped up front; with that filter and ``n`` used by every branch, the
+    totals, the document counts and ``D`` all read the count table through
+    one identical plan, and Spark computes its exchange once and reuses it.
     """
     docs = [document] if isinstance(document, str) else list(document)
+    counts = counts.filter(F.col(term).isNotNull())
+    for d in docs:
+        counts = counts.filter(F.col(d).isNotNull())
     totals = counts.groupBy(*docs).agg(F.sum(n).alias("_doc_total"))
-    doc_freq = counts.groupBy(term).agg(F.count(F.lit(1)).alias("_doc_freq"))
+    doc_freq = counts.groupBy(term).agg(F.count(n).alias("_doc_freq"))
     n_docs = totals.agg(F.count(F.lit(1))).scalar()
     return (
         counts.join(totals, docs)

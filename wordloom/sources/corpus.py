@@ -30,9 +30,12 @@ def distinct_lines(spark: SparkSession, root: str) -> DataFrame:
     """One row per ``line_id`` of ``root``'s ``book_lines``, unordered.
 
     For analyses that need no line order (counts, tf-idf) this is one shuffle
-    of the lines, with partial de-duplication before it.
+    of the lines, with partial de-duplication before it. Rows repeating a
+    ``line_id`` are exact copies, so a distinct over the columns the counts
+    need is the same de-duplication, and it runs as a hash aggregate rather
+    than the sort that ``dropDuplicates`` needs for its string columns.
     """
-    return read_table(spark, root, "book_lines").dropDuplicates(["line_id"])
+    return read_table(spark, root, "book_lines").select("line_id", "work_id", "text").distinct()
 
 
 def works(spark: SparkSession, root: str) -> DataFrame:
