@@ -26,6 +26,15 @@ CASES = [
     (frequency.tf_idf_by_author, frequency.TF_IDF_BY_AUTHOR_SQL),
     (frequency.tf_idf_without_noise, frequency.TF_IDF_WITHOUT_NOISE_SQL),
     (frequency.word_cloud_weights, frequency.WORD_CLOUD_WEIGHTS_SQL),
+    (lines.corpus_lines, lines.CORPUS_LINES_SQL),
+    (lines.line_words, lines.LINE_WORDS_SQL),
+    (lines.line_sections, lines.LINE_SECTIONS_SQL),
+    (sentiment.sentiment_lexicons, sentiment.SENTIMENT_LEXICONS_SQL),
+    (sentiment.stop_word_list, sentiment.STOP_WORD_LIST_SQL),
+    (ngrams.bigram_network_vertices, ngrams.BIGRAM_NETWORK_VERTICES_SQL),
+    (pairs.correlation_network_vertices, pairs.CORRELATION_NETWORK_VERTICES_SQL),
+    (news.current_articles, news.CURRENT_ARTICLES_SQL),
+    (matrix.matrix_tf_idf, matrix.MATRIX_TF_IDF_SQL),
     (lines.ingest_book_lines, lines.INGEST_BOOK_LINES_SQL),
     (lines.corpus_by_ids, lines.CORPUS_BY_IDS_SQL),
     (lines.search_lines, lines.SEARCH_LINES_SQL),
@@ -93,6 +102,7 @@ MAY_BE_EMPTY = {
     "bigram_network",
     "negation_contribution",
     "bigram_word_components",
+    "bigram_network_vertices",
 }
 
 SCALES = ["sf0.001", "odd"]

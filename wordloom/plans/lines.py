@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.functions.text import floor_div
 from wordloom.operators.tokens import (
     chapter_segments as cut_segments,
 )
@@ -72,6 +73,25 @@ def ingest_book_lines(spark: SparkSession, root: str) -> DataFrame:
     ).select(*CLEAN_LINE_COLUMNS)
 
 
+def corpus_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every work's distinct lines in order: ``(work_id, linenumber, text)``, blank and null lines kept."""
+    return corpus.book_lines(spark, root, chapters=False).select("work_id", "linenumber", "text")
+
+
+def line_words(spark: SparkSession, root: str) -> DataFrame:
+    """One row per word occurrence: ``(work_id, linenumber, position, word)``, stop words kept."""
+    lines = corpus.book_lines(spark, root, chapters=False)
+    return word_tokens(lines, ["work_id", "linenumber"], position="position")
+
+
+def line_sections(spark: SparkSession, root: str, lines_per_section: int = 10) -> DataFrame:
+    """Lines tagged with their section, ``floor(linenumber / lines_per_section)``; section 0 left out."""
+    lines = corpus.book_lines(spark, root, chapters=False)
+    return lines.select(
+        "work_id", "linenumber", floor_div("linenumber", lines_per_section).alias("section"), "text"
+    ).filter(F.col("section") > 0)
+
+
 def corpus_by_ids(
     spark: SparkSession, root: str, work_ids: Sequence[int] | None = None
 ) -> DataFrame:
@@ -208,3 +228,17 @@ SELECT work_id, CAST(seq AS BIGINT) AS position, word || ' ' || nxt AS ngram FRO
   SELECT work_id, seq, word, lead(word) OVER (PARTITION BY work_id ORDER BY seq) AS nxt FROM seq
 ) WHERE nxt IS NOT NULL
 """
+
+CORPUS_LINES_SQL = with_ctes(LINES_CTE) + """
+SELECT work_id, CAST(linenumber AS BIGINT) AS linenumber, text FROM lines
+"""
+
+LINE_WORDS_SQL = with_ctes(LINES_CTE, WORDS_CTE) + """
+SELECT work_id, CAST(linenumber AS BIGINT) AS linenumber, position, word FROM words
+"""
+
+LINE_SECTIONS_SQL = with_ctes(LINES_CTE) + """
+SELECT work_id, CAST(linenumber AS BIGINT) AS linenumber,
+       CAST(floor(linenumber / 10) AS BIGINT) AS section, text
+FROM lines WHERE floor(linenumber / 10) > 0
+"""

@@ -101,6 +101,11 @@ def matrix_sentiment_levels(spark: SparkSession, root: str, min_n: int = 200) ->
     return levels_by_value(totals, "term", "n").select("sentiment", "term", "n", "level")
 
 
+def matrix_tf_idf(spark: SparkSession, root: str) -> DataFrame:
+    """Tf-idf of every term of every news document, straight from the document-term matrix."""
+    return tf_idf(corpus.news_cells(spark, root), "document", "term", n="count")
+
+
 def speech_tf_idf(spark: SparkSession, root: str) -> DataFrame:
     """Tf-idf of every feature of every speech."""
     return tf_idf(corpus.speech_cells(spark, root), "document", "term", n="count")
@@ -227,3 +232,11 @@ rows AS (
 SELECT year, term, CAST(count AS BIGINT) AS count, year_total, count / year_total AS share
 FROM rows JOIN totals USING (year)
 """
+
+MATRIX_TF_IDF_SQL = _NEWS_CELLS_CTE + """
+SELECT document, term, count, count / sum(count) OVER (PARTITION BY document) AS tf,
+       ln((SELECT count(DISTINCT document) FROM cells) / count(*) OVER (PARTITION BY term)) AS idf,
+       count / sum(count) OVER (PARTITION BY document)
+         * ln((SELECT count(DISTINCT document) FROM cells) / count(*) OVER (PARTITION BY term)) AS tf_idf
+FROM cells
+"""

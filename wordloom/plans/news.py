@@ -152,3 +152,5 @@ FROM cur ORDER BY article_id LIMIT 1
 CORPUS_TO_MATRIX_SQL = _CURRENT_CTE + """
 SELECT article_id, word AS term, CAST(count(*) AS BIGINT) AS count FROM aw GROUP BY 1, 2
 """
+
+CURRENT_ARTICLES_SQL = UPSERT_ARTICLES_SQL

@@ -245,3 +245,7 @@ reach(word, other) AS (
 comp AS (SELECT word, min(other) AS component FROM reach GROUP BY word)
 SELECT word, component, CAST(count(*) OVER (PARTITION BY component) AS BIGINT) AS size FROM comp
 """
+
+BIGRAM_NETWORK_VERTICES_SQL = f"""
+SELECT DISTINCT unnest([src, dst]) AS name FROM ({BIGRAM_NETWORK_SQL})
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import floor_div
-from wordloom.operators.graph import graph_edges
+from wordloom.operators.graph import graph_edges, graph_vertices
 from wordloom.operators.pairs import pairs_with, pairwise_count, pairwise_phi
 from wordloom.operators.ranking import top_n_per_group
 from wordloom.operators.tokens import word_tokens
@@ -104,6 +104,13 @@ def correlation_network(
     return graph_edges(scored.filter(F.col("correlation") > threshold), "item1", "item2", "correlation")
 
 
+def correlation_network_vertices(
+    spark: SparkSession, root: str, threshold: float = 0.15, min_count: int = 20
+) -> DataFrame:
+    """The distinct endpoint words of ``correlation_network``, as ``name``."""
+    return graph_vertices(correlation_network(spark, root, threshold, min_count))
+
+
 _SECTION_CTE = """
 sw AS (
   SELECT work_id, CAST(floor(linenumber / 10) AS BIGINT) AS section, word FROM words
@@ -164,3 +171,7 @@ QUALIFY rank() OVER (PARTITION BY item1 ORDER BY correlation DESC) <= 6
 CORRELATION_NETWORK_SQL = with_ctes(LINES_CTE, WORDS_CTE, STOPS_CTE, _SECTION_CTE, _KEPT_CTE) + """
 SELECT item1 AS src, item2 AS dst, correlation FROM phi WHERE correlation > 0.15
 """
+
+CORRELATION_NETWORK_VERTICES_SQL = f"""
+SELECT DISTINCT unnest([src, dst]) AS name FROM ({CORRELATION_NETWORK_SQL})
+"""

@@ -20,6 +20,7 @@ from wordloom.operators.weights import count_by
 from wordloom.plans.reference_sql import LINES_CTE, WORD_RE, WORDS_CTE, with_ctes
 from wordloom.sources import corpus
 from wordloom.sources.lexicons import (
+    LEXICONS,
     emotion_words,
     extend_stop_words,
     polarity_words,
@@ -36,6 +37,24 @@ def load_sentiment_lexicon(spark: SparkSession, root: str, name: str = "scored")
     return good
 
 
+def sentiment_lexicons(spark: SparkSession, root: str) -> DataFrame:
+    """All three lexicons as clean ``(lexicon, word, sentiment, score)`` rows; invalid rows left out."""
+    lex = corpus.lexicon_words(spark, root)
+    parts = [
+        split_lexicon(lex, name)[0].select(F.lit(name).alias("lexicon"), "word", "sentiment", "score")
+        for name in LEXICONS
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def stop_word_list(spark: SparkSession, root: str) -> DataFrame:
+    """The stop lists as distinct ``(word, lexicon)`` rows."""
+    return corpus.stop_words(spark, root).filter(F.col("word").isNotNull()).select("word", "lexicon").distinct()
+
+
 def custom_stop_words(
     spark: SparkSession, root: str, words: Sequence[str] = ("miss",), list_name: str = "custom"
 ) -> DataFrame:
@@ -342,3 +361,18 @@ FROM lexicon_words WHERE lexicon = 'scored' AND score BETWEEN -5 AND 5 AND word
 CUSTOM_STOP_WORDS_SQL = """
 SELECT word, lexicon FROM stop_words UNION ALL SELECT 'miss', 'custom'
 """
+
+SENTIMENT_LEXICONS_SQL = """
+SELECT DISTINCT 'scored' AS lexicon, word, CAST(NULL AS VARCHAR) AS sentiment, score
+FROM lexicon_words WHERE lexicon = 'scored' AND score BETWEEN -5 AND 5 AND word IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'polarity', word, sentiment, CAST(NULL AS INTEGER)
+FROM lexicon_words WHERE lexicon = 'polarity' AND sentiment IS NOT NULL AND word IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'emotion', word, sentiment, CAST(NULL AS INTEGER)
+FROM lexicon_words WHERE lexicon = 'emotion' AND sentiment IS NOT NULL AND word IS NOT NULL
+"""
+
+STOP_WORD_LIST_SQL = """
+SELECT DISTINCT word, lexicon FROM stop_words WHERE word IS NOT NULL
+"""
