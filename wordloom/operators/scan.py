@@ -36,6 +36,7 @@ def ordered_scan(
     exclusive_sums: Mapping[str, Column] | None = None,
     carry_last: Mapping[str, Column] | None = None,
     drop_repeats_of: str | None = None,
+    derive: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add prefix columns along ``order`` within each ``group``.
 
@@ -51,6 +52,12 @@ def ordered_scan(
 
     ``drop_repeats_of`` names a key whose repeated rows are exact copies; all
     but one are dropped before numbering, without a shuffle of their own.
+
+    ``derive`` adds columns computed after the rows are exchanged by
+    ``(group, block)``, so costly expressions (tokenizing a line) run in the
+    many tasks after the shuffle, not in the scan tasks before it; the other
+    expressions may refer to them. The exchange is the one the in-block
+    window needs anyway, so this adds no shuffle.
     """
     sums = dict(sums or {})
     exclusive_sums = dict(exclusive_sums or {})
@@ -59,7 +66,10 @@ def ordered_scan(
     order = list(order)
     blk = "_scan_block"
 
-    x = df.withColumn(blk, block_of)
+    derive = dict(derive or {})
+    x = df.withColumn(blk, block_of).repartition(*group, blk)
+    for name, expr in derive.items():
+        x = x.withColumn(name, expr)
     in_block = Window.partitionBy(*group, blk).orderBy(*order)
     upto_here = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before_here = in_block.rowsBetween(Window.unboundedPreceding, -1)
@@ -145,7 +155,7 @@ def ordered_scan(
         outs.append((F.col(f"_off_sum_{name}") + F.col(f"_scan_e_{name}")).alias(name))
     for name in carry_cols:
         outs.append(F.coalesce(F.col(f"_scan_l_{name}"), F.col(f"_off_last_{name}")).alias(name))
-    return y.select(*df.columns, *outs)
+    return y.select(*df.columns, *derive, *outs)
 
 
 def block_by(col: str, bits: int = BLOCK_BITS) -> Column:

@@ -34,15 +34,15 @@ def number_lines(
     """
     sums = {}
     exclusive = {}
-    x = raw
+    derive = {}
     if chapters:
         sums["chapter"] = is_heading("text")
     if word_offsets:
-        x = x.withColumn("words", words("text"))
+        derive["words"] = words("text")
         exclusive["word_offset"] = F.size("words")
     carry = {"sentence_open": sentence_state(F.col("text"))} if sentence_open else {}
     out = ordered_scan(
-        x,
+        raw,
         ["work_id"],
         ["line_no", "line_id"],
         block_of=block_by("line_no"),
@@ -51,6 +51,7 @@ def number_lines(
         exclusive_sums=exclusive,
         carry_last=carry,
         drop_repeats_of="line_id",
+        derive=derive,
     )
     if sentence_open:
         out = out.withColumn("sentence_open", F.coalesce("sentence_open", F.lit(False)))
