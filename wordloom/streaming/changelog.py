@@ -43,6 +43,20 @@ def latest_values(log: DataFrame, keys: Sequence[str], values: Sequence[str]) ->
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a store.
+
+    De-duplication state holds every key inside the watermark; RocksDB keeps it
+    on local disk with its changes checkpointed, instead of in executor memory.
+    """
+    if spark.conf.get(STATE_STORE_KEY, None) is None:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+
+
 def run_to_end(writer, checkpoint: str) -> None:
     """Run a streaming write over everything available now, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -20,7 +20,13 @@ from wordloom.sources.tables import (
     NEWS_ARTICLES_SCHEMA,
     read_table,
 )
-from wordloom.streaming.changelog import changelog_sink, latest_values, read_changelog, run_to_end
+from wordloom.streaming.changelog import (
+    changelog_sink,
+    latest_values,
+    prefer_rocksdb_state,
+    read_changelog,
+    run_to_end,
+)
 
 LATE_LIMIT = "31 days"
 
@@ -46,6 +52,7 @@ def distinct_line_stream(spark: SparkSession, source: str, max_files: int | None
     ``line_id`` until the watermark (latest ``ingested_at`` minus 31 days)
     passes it; the state stays bounded.
     """
+    prefer_rocksdb_state(spark)
     reader = spark.readStream.schema(BOOK_LINES_SCHEMA)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -146,6 +153,7 @@ def article_version_stream(
     ``received_at``; the table reader keeps only the latest version of each
     article, so a correction replaces the counts of the version it corrects.
     """
+    prefer_rocksdb_state(spark)
     reader = spark.readStream.schema(NEWS_ARTICLES_SCHEMA)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
