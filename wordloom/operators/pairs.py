@@ -125,11 +125,11 @@ def pairwise_phi(
     ``met_only`` only pairs sharing a feature (enough for a positive
     threshold, and far fewer).
 
-    All pairs are generated by numbering the items 0..K-1 and exploding the
-    partner numbers of each item next to a map of the partners it actually
-    meets; item names come from an equi-join on the partner number against the
-    K-row item table. Only met pairs and K-row tables are shuffled; the K^2
-    output is produced where it is consumed.
+    All pairs are generated by numbering the items 0..K-1: the met pairs come
+    from the pair counts, and the partners an item never meets are the
+    numbers 0..K-1 minus its met ones, exploded where they are consumed. Item
+    names come from an equi-join on the partner number against the K-row item
+    table. Only met pairs and K-row tables are shuffled before the output.
     """
     feature = list(feature)
     # The presence table feeds every branch below; store it once.
@@ -153,13 +153,11 @@ def pairwise_phi(
         k = numbered.agg(F.count(F.lit(1))).scalar()
         ids1 = numbered.select(F.col(item).alias("item1"), "_i")
         ids2 = numbered.select(F.col(item).alias("item2"), F.col("_i").alias("_j"))
-        # Met partners of each item as a map from partner number to shared features.
-        partners = (
-            met.join(ids1, "item1")
-            .join(ids2, "item2")
-            .groupBy("_i")
-            .agg(F.map_from_entries(F.collect_list(F.struct("_j", "_c"))).alias("_met"))
-        )
+        met_ij = met.join(ids1, "item1").join(ids2, "item2").select("_i", "_j", "_c")
+        # The partner numbers each item meets; the rest of 0..K-1 are pairs
+        # with no shared feature. ``array_except`` works with a hash set, so
+        # finding them is linear in K per item.
+        partners = met_ij.groupBy("_i").agg(F.collect_list("_j").alias("_met"))
         left = numbered
         if items1 is not None:
             # A caller's word list or a top-k result: bounded by construction.
@@ -167,23 +165,26 @@ def pairwise_phi(
         # The item table is tiny and would be coalesced into one task; spread
         # it so that the K^2 explode runs on every core.
         spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        left = (
+        seen = F.array_union(F.coalesce(F.col("_met"), F.array().cast("array<bigint>")), F.array("_i"))
+        unmet = (
             left.join(partners, "_i", "left")
             .repartition(spread, "_i")
             .select(
                 F.col(item).alias("item1"),
                 F.col("_a").alias("_a1"),
-                "_i",
-                "_met",
-                F.explode(F.sequence(F.lit(0).cast("bigint"), k - 1)).alias("_j"),
+                F.explode(
+                    F.array_except(F.sequence(F.lit(0).cast("bigint"), k - 1), seen)
+                ).alias("_j"),
+                F.lit(0).cast("bigint").alias("_c"),
             )
-            .filter(F.col("_i") != F.col("_j"))
-            .withColumn("_c", F.try_element_at("_met", F.col("_j")))
         )
+        met_rows = met_ij.join(
+            left.select(F.col(item).alias("item1"), F.col("_a").alias("_a1"), "_i"), "_i"
+        ).select("item1", "_a1", "_j", "_c")
         right = numbered.select(
             F.col(item).alias("item2"), F.col("_a").alias("_a2"), F.col("_i").alias("_j")
         )
-        pairs = left.join(right, "_j")
+        pairs = unmet.unionByName(met_rows).join(right, "_j")
     return pairs.select(
         "item1",
         "item2",
