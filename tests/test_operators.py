@@ -198,3 +198,27 @@ def test_connected_components_of_a_long_chain(spark):
     assert {got[f"v{i:03d}"] for i in range(41)} == {"v000"}
     assert got["a"] == got["b"] == got["c"] == "a"
     assert got["x"] == "x"
+
+
+def test_pivot_wide_fills_missing_cells(spark):
+    from wordloom.operators.reshape import pivot_wide
+
+    df = spark.createDataFrame(
+        [("a", "x", 1), ("a", "x", 2), ("a", "y", 5), ("b", "y", 3), ("c", "z", 9)],
+        "k string, label string, v bigint",
+    )
+    got = {r.k: (r.x, r.y) for r in pivot_wide(df, ["k"], "label", "v", ["x", "y"]).collect()}
+    assert got == {"a": (3, 5), "b": (0, 3), "c": (0, 0)}
+
+
+def test_level_orders(spark):
+    from wordloom.operators.ranking import levels_by_first_seen, levels_explicit
+
+    df = spark.createDataFrame(
+        [("w1", 9), ("w2", 7), ("w1", 3), ("w3", 7), ("w4", 1)], "word string, n bigint"
+    )
+    seen = {r.word: r.level for r in levels_by_first_seen(df, "word", "n").collect()}
+    # Sorted by n descending, ties by word, the words first appear as w1, w2, w3, w4; reversed.
+    assert seen == {"w4": 1, "w3": 2, "w2": 3, "w1": 4}
+    listed = {r.word: r.level for r in levels_explicit(df, "word", ["w3", "w1"]).collect()}
+    assert listed == {"w1": 2, "w2": None, "w3": 1, "w4": None}

@@ -53,6 +53,26 @@ def levels_by_value(df: DataFrame, label: str, value: str, level: str = "level")
     return df.join(lv.select(label, level), label)
 
 
+def levels_by_first_seen(df: DataFrame, label: str, sort_key: str, level: str = "level") -> DataFrame:
+    """Labels ordered as they first appear when ``df`` is sorted by ``sort_key`` descending, reversed.
+
+    The sort breaks ties by label ascending, so a label first appears at its
+    largest ``sort_key``; reversing gives level 1 to the smallest such key,
+    and among equal keys to the label that appeared later (label descending).
+    """
+    tops = df.groupBy(label).agg(F.max(sort_key).alias("_top"))
+    lv = dense_index(
+        tops, [F.col("_top"), F.col(label).desc()], label, name=level, base=1, by_value=True
+    )
+    return df.join(lv.select(label, level), label)
+
+
+def levels_explicit(df: DataFrame, label: str, levels: Sequence[str], level: str = "level") -> DataFrame:
+    """Attach the 1-based position of ``label`` in the given ``levels``; null for unlisted labels."""
+    pos = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(label))
+    return df.withColumn(level, F.nullif(pos, F.lit(0)).cast("bigint"))
+
+
 def dense_index(
     df: DataFrame,
     order: Sequence[Column],

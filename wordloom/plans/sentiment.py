@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wordloom.functions.text import floor_div
 from wordloom.operators.joins import small_side
 from wordloom.operators.ranking import first_k, top_n_per_group
+from wordloom.operators.reshape import pivot_wide
 from wordloom.operators.tokens import word_tokens
 from wordloom.operators.weights import count_by
 from wordloom.plans.reference_sql import LINES_CTE, WORD_RE, WORDS_CTE, with_ctes
@@ -175,13 +176,9 @@ def top_sentiment_words(spark: SparkSession, root: str, k: int = 10) -> DataFram
 def sentiment_cross_tab(spark: SparkSession, root: str) -> DataFrame:
     """Word-by-label count matrix of polarity words (one row per word)."""
     counts = polarity_word_counts(spark, root)
-    return counts.groupBy("word").agg(
-        F.coalesce(F.sum(F.when(F.col("sentiment") == "negative", F.col("n"))), F.lit(0))
-        .cast("bigint")
-        .alias("negative"),
-        F.coalesce(F.sum(F.when(F.col("sentiment") == "positive", F.col("n"))), F.lit(0))
-        .cast("bigint")
-        .alias("positive"),
+    wide = pivot_wide(counts, ["word"], "sentiment", "n", ["negative", "positive"], fill=0)
+    return wide.select(
+        "word", F.col("negative").cast("bigint"), F.col("positive").cast("bigint")
     )
 
 
