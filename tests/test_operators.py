@@ -54,28 +54,31 @@ def test_ordered_scan_matches_python_across_blocks(spark):
         for k in range(rng.randint(1, 40)):
             rows.append((g, rng.randint(0, 200), k, rng.choice([0, 1, 2, None])))
     df = spark.createDataFrame(rows, "g int, o bigint, k int, v int")
-    out = ordered_scan(
-        df,
-        ["g"],
-        ["o", "k"],
-        block_of=block_by("o", 2),
-        row_number="rn",
-        sums={"s": F.coalesce("v", F.lit(0))},
-        exclusive_sums={"e": F.coalesce("v", F.lit(0))},
-        carry_last={"c": F.col("v")},
-    ).collect()
-    got = {(r.g, r.o, r.k): (r.rn, r.s, r.e, r.c) for r in out}
-    assert len(got) == len(rows)
-    for g in range(3):
-        seq = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
-        s = 0
-        last = None
-        for i, (_, o, k, v) in enumerate(seq):
-            before = s
-            s += v or 0
-            assert got[(g, o, k)] == (i + 1, s, before, last)
-            if v is not None:
-                last = v
+    for levels in (1, 2, 3):
+        out = ordered_scan(
+            df,
+            ["g"],
+            ["o", "k"],
+            block_of=block_by("o", 2),
+            row_number="rn",
+            sums={"s": F.coalesce("v", F.lit(0))},
+            exclusive_sums={"e": F.coalesce("v", F.lit(0))},
+            carry_last={"c": F.col("v")},
+            block_levels=levels,
+            upper_bits=1,
+        ).collect()
+        got = {(r.g, r.o, r.k): (r.rn, r.s, r.e, r.c) for r in out}
+        assert len(got) == len(rows)
+        for g in range(3):
+            seq = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
+            s = 0
+            last = None
+            for i, (_, o, k, v) in enumerate(seq):
+                before = s
+                s += v or 0
+                assert got[(g, o, k)] == (i + 1, s, before, last), (levels, g, o, k)
+                if v is not None:
+                    last = v
 
 
 def test_ngrams_match_python_across_blocks(spark):

@@ -37,6 +37,8 @@ def ordered_scan(
     carry_last: Mapping[str, Column] | None = None,
     drop_repeats_of: str | None = None,
     derive: Mapping[str, Column] | None = None,
+    block_levels: int = 2,
+    upper_bits: int = BLOCK_BITS,
 ) -> DataFrame:
     """Add prefix columns along ``order`` within each ``group``.
 
@@ -58,13 +60,19 @@ def ordered_scan(
     many tasks after the shuffle, not in the scan tasks before it; the other
     expressions may refer to them. The exchange is the one the in-block
     window needs anyway, so this adds no shuffle.
+
+    ``block_levels`` is how many times the scan is cut into blocks. With two
+    levels the block table itself is scanned in blocks of blocks, so even a
+    group holding a third of all rows leaves only a few thousand rows for the
+    one per-group window at the top. ``upper_bits`` sets how many blocks go
+    into one block of the level above.
     """
     sums = dict(sums or {})
     exclusive_sums = dict(exclusive_sums or {})
     carry_last = dict(carry_last or {})
     group = list(group)
     order = list(order)
-    blk = "_scan_block"
+    blk = f"_scan_block{block_levels}"
 
     derive = dict(derive or {})
     x = df.withColumn(blk, block_of).repartition(*group, blk)
@@ -130,20 +138,45 @@ def ordered_scan(
     else:
         blocks = x.groupBy(*group, blk).agg(*aggs)
 
-    earlier = Window.partitionBy(*group).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    offs = blocks.select(
-        *group,
-        blk,
-        F.coalesce(F.sum("_blk_rows").over(earlier), F.lit(0)).alias("_off_rows"),
-        *[
-            F.coalesce(F.sum(f"_blk_sum_{n}").over(earlier), F.lit(0)).alias(f"_off_sum_{n}")
-            for n in value_cols
-        ],
-        *[
-            F.last(f"_blk_last_{n}", ignorenulls=True).over(earlier).alias(f"_off_last_{n}")
-            for n in carry_cols
-        ],
-    )
+    if block_levels > 1:
+        # Offsets of the blocks are themselves a scan along the blocks.
+        upper = ordered_scan(
+            blocks,
+            group,
+            [blk],
+            block_of=F.shiftright(F.col(blk), upper_bits),
+            exclusive_sums={
+                "_up_rows": F.col("_blk_rows"),
+                **{f"_up_sum_{n}": F.col(f"_blk_sum_{n}") for n in value_cols},
+            },
+            carry_last={f"_up_last_{n}": F.col(f"_blk_last_{n}") for n in carry_cols},
+            block_levels=block_levels - 1,
+            upper_bits=upper_bits,
+        )
+        offs = upper.select(
+            *group,
+            blk,
+            F.col("_up_rows").alias("_off_rows"),
+            *[F.col(f"_up_sum_{n}").alias(f"_off_sum_{n}") for n in value_cols],
+            *[F.col(f"_up_last_{n}").alias(f"_off_last_{n}") for n in carry_cols],
+        )
+    else:
+        earlier = Window.partitionBy(*group).orderBy(blk).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        offs = blocks.select(
+            *group,
+            blk,
+            F.coalesce(F.sum("_blk_rows").over(earlier), F.lit(0)).alias("_off_rows"),
+            *[
+                F.coalesce(F.sum(f"_blk_sum_{n}").over(earlier), F.lit(0)).alias(f"_off_sum_{n}")
+                for n in value_cols
+            ],
+            *[
+                F.last(f"_blk_last_{n}", ignorenulls=True).over(earlier).alias(f"_off_last_{n}")
+                for n in carry_cols
+            ],
+        )
 
     y = x.join(offs, on=[*group, blk], how="inner")
     outs = []
