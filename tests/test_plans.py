@@ -33,3 +33,19 @@ def test_lexicon_is_broadcast_to_the_tokens(spark):
     plan = _plan(sentiment.sentiment_arc(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan
     assert "BroadcastExchange" in plan
+
+
+def test_small_side_broadcasts_only_below_its_bound(spark):
+    from wordloom.operators.joins import small_side
+
+    left = spark.range(100).withColumnRenamed("id", "k")
+    right = spark.range(5).withColumnRenamed("id", "k")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = _plan(left.join(small_side(right, max_rows=10), "k"))
+        unhinted = _plan(left.join(small_side(right, max_rows=2), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in hinted
+    assert "BroadcastHashJoin" not in unhinted
