@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.session import cut_lineage
+from wordloom.session import stored
 
 
 def graph_edges(pairs: DataFrame, src: str, dst: str, *attrs: str) -> DataFrame:
@@ -22,49 +22,39 @@ def graph_vertices(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(vertex, component)`` with component the smallest vertex reachable along undirected edges.
 
-    Every round, each vertex takes the smallest label among itself and its
-    neighbours, then jumps to its label's label (pointer jumping), so long
-    chains collapse in a logarithmic number of rounds. Each round's labels are
-    checkpointed, which keeps the plan short and lets a lost executor recompute
-    only the current round. The loop stops when no label changes.
+    Alternates two steps until every vertex hangs on the smallest of its
+    component: first each vertex hands its larger neighbours to its smallest
+    one, then its smaller neighbours. Long chains halve in every round, and no
+    round limit can return an unfinished result. The edges are stored once
+    before the loop and after every round, so a lost executor never reaches back
+    further than one round.
     """
-    both = (
-        edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-        .unionByName(edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
-        .filter(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
-        .distinct()
-    )
-    both = cut_lineage(both)
-    verts = graph_vertices(edges).select(F.col("name").alias("vertex"))
-    start = both.groupBy("u").agg(F.min("v").alias("_m"))
-    labels = verts.join(start, verts.vertex == start.u, "left").select(
-        "vertex", F.least(F.col("vertex"), F.coalesce(F.col("_m"), F.col("vertex"))).alias("label")
-    )
-    labels = cut_lineage(labels)
-    for _ in range(max_rounds):
-        offered = (
-            both.join(labels.select(F.col("vertex").alias("u"), F.col("label").alias("_lu")), "u")
-            .groupBy("v")
-            .agg(F.min("_lu").alias("_offer"))
-        )
-        stepped = labels.join(offered, labels.vertex == offered.v, "left").select(
-            "vertex", F.least("label", F.coalesce("_offer", "label")).alias("label")
-        )
-        hop = stepped.select(F.col("vertex").alias("_w"), F.col("label").alias("_lw"))
-        jumped = stepped.join(hop, stepped.label == hop._w, "left").select(
-            "vertex", F.least("label", F.coalesce("_lw", "label")).alias("label")
-        )
-        jumped = cut_lineage(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "vertex")
-            .filter(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+    given = stored(edges.select("src", "dst").distinct(), "graph-edges")
+    low, high = F.least("src", "dst"), F.greatest("src", "dst")
+    links = given.filter(F.col("src") != F.col("dst")).select(high.alias("u"), low.alias("v")).distinct()
+    before = None
+    while True:
+        both = links.unionAll(links.select("v", "u"))
+        links = stored(_to_smallest(_to_smallest(both, larger=True), larger=False), "graph-links")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = now
+    vertices = graph_vertices(given).withColumnRenamed("name", "vertex")
+    return vertices.join(links, F.col("vertex") == F.col("u"), "left").select(
+        "vertex", F.coalesce("v", "vertex").alias("component")
+    )
+
+
+def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
+    """Rewire each vertex's larger (or smaller) neighbours to its smallest neighbour or itself."""
+    least = links.groupBy("u").agg(F.min("v").alias("_least")).withColumn("_least", F.least("u", "_least"))
+    joined = links.join(least, "u")
+    if larger:
+        moved = joined.filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("_least").alias("v"))
+    else:
+        moved = joined.select("v", "_least").unionAll(least.select("u", "_least")).toDF("u", "v")
+    return moved.filter(F.col("u") != F.col("v")).distinct()

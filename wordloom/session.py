@@ -38,6 +38,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet below the checkpoint root and read again.
+
+    Like ``cut_lineage``, but columnar and compressed: for intermediate tables
+    that are large or read more than once with few of their columns.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def complete_subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names of the subfolders of ``path`` starting with ``prefix`` that hold a ``_SUCCESS`` marker.
 
