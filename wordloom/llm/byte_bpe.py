@@ -81,8 +81,9 @@ select w, list(id order by p) ids from step where not live group by w
 """
 
 DECODE_SQL = """
-select d, from_hex(string_agg(hex(token), '' order by p)) bytes
-from (select d, unnest(range(len(ids))) p, unnest(ids) id from texts) join ranks using (id)
+select d, list(tokens[id + 1] order by p) bytes
+from (select d, unnest(range(len(ids))) p, unnest(ids) id from texts),
+     (select list(token order by id) tokens from ranks)
 group by d
 """
 
@@ -119,9 +120,17 @@ class Coder:
         self.ranks = ranks
         self.con = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         self.load("merges", ranks.merges)
-        self.load("ranks", {"token": list(ranks.tokens), "id": list(ranks.tokens.values())})
+        size = max(ranks.tokens.values()) + 1
+        by_id = dict.fromkeys(range(size), b"") | {i: t for t, i in ranks.tokens.items()}
+        self.load("ranks", {"token": list(by_id.values()), "id": list(by_id)})
         self.byte = np.array([ranks.tokens[bytes([i])] for i in range(256)], dtype=np.int32)
-        self.known: dict[str, list[int]] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no known pieces; piece n has the tokens flat[starts[n] : starts[n + 1]]."""
+        self.known: dict[str, int] = {}
+        self.flat = np.zeros(0, dtype=np.int32)
+        self.starts = np.zeros(1, dtype=np.int64)
 
     def load(self, name: str, columns: dict) -> None:
         self.con.register("loading", pa.table(columns))
@@ -131,43 +140,44 @@ class Coder:
     def learn(self, pieces: list[str]) -> None:
         """Encode pieces that have not been met before."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        parts: tuple[list, list] = ([], [])
+            self.forget()
+        parts: tuple[list, list, list] = ([], [], [])
         for piece in pieces:
             if piece not in self.known:
                 raw = piece.encode()
-                token = self.ranks.tokens.get(raw)
-                if token is None:
-                    parts[len(raw) > LONG_PIECE].append((piece, raw))
-                else:
-                    self.known[piece] = [token]
-        for part, sql in zip(parts, (CONTRACT_SQL, CONTRACT_LONG_SQL)):
+                kind = 0 if raw in self.ranks.tokens else 1 if len(raw) <= LONG_PIECE else 2
+                parts[kind].append((piece, raw))
+        self._add([p for p, _ in parts[0]], [1] * len(parts[0]), [self.ranks.tokens[raw] for _, raw in parts[0]])
+        for part, sql in zip(parts[1:], (CONTRACT_SQL, CONTRACT_LONG_SQL)):
             for at in range(0, len(part), 100_000):
                 self._contract(part[at : at + 100_000], sql)
 
+    def _add(self, pieces: list[str], sizes, tokens) -> None:
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
+        self.flat = np.concatenate((self.flat, np.asarray(tokens, dtype=np.int32)))
+        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(sizes, dtype=np.int64)))
+
     def _contract(self, part: list[tuple[str, bytes]], sql: str) -> None:
         ends = np.zeros(len(part) + 1, dtype=np.int32)
         np.cumsum([len(raw) for _, raw in part], out=ends[1:])
         ids = self.byte[np.frombuffer(b"".join(raw for _, raw in part), dtype=np.uint8)]
         numbers = np.arange(len(part), dtype=np.int32)
         self.load("words", {"w": numbers, "ids": pa.ListArray.from_arrays(ends, ids)})
-        done = self.con.sql(sql).to_arrow_table()
-        for w, own in zip(done.column(0).to_pylist(), done.column(1).to_pylist()):
-            self.known[part[w][0]] = own
+        done = self.con.sql(sql).to_arrow_table().combine_chunks()
+        tokens = done.column(1).chunk(0)
+        pieces = [part[w][0] for w in done.column(0).to_numpy()]
+        self._add(pieces, pc.list_value_length(tokens).to_numpy(), tokens.flatten().to_numpy())
 
     def encode(self, pieces: pa.ListArray) -> pa.ListArray:
         """Token ids of each text, given as its list of pieces."""
         coded = pieces.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         self.learn(distinct)
-        own = [self.known[p] for p in distinct]
-        sizes = np.array([len(x) for x in own], dtype=np.int64)
-        table = np.fromiter((i for x in own for i in x), dtype=np.int32, count=int(sizes.sum()))
-        starts = np.cumsum(sizes) - sizes
-        index = coded.indices.to_numpy()
-        each = sizes[index]
+        number = np.fromiter(map(self.known.__getitem__, distinct), dtype=np.int64, count=len(distinct))
+        number = number[coded.indices.to_numpy()]
+        first, each = self.starts[number], self.starts[number + 1] - self.starts[number]
         ends = np.concatenate(([0], np.cumsum(each)))
-        ids = table[np.arange(ends[-1]) - np.repeat(ends[:-1] - starts[index], each)]
+        ids = self.flat[np.arange(ends[-1]) + np.repeat(first - ends[:-1], each)]
         bounds = np.concatenate(([0], np.cumsum(pc.list_value_length(pieces).to_numpy())))
         return pa.ListArray.from_arrays(ends[bounds].astype(np.int32), ids)
 
@@ -176,7 +186,8 @@ class Coder:
         out = [b""] * len(ids)
         self.load("texts", {"d": np.arange(len(ids)), "ids": ids})
         done = self.con.sql(DECODE_SQL).to_arrow_table()
-        for d, raw in zip(done.column(0).to_pylist(), done.column(1).to_pylist()):
+        whole = pc.binary_join(done.column(1), b"")
+        for d, raw in zip(done.column(0).to_pylist(), whole.to_pylist()):
             out[d] = raw
         return out
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import byte_bpe, decontaminate, licenses, quality, top_k, warc
+from wordloom.llm import byte_bpe, decontaminate, jaccard_join, licenses, quality, top_k, warc
 from wordloom.session import scratch_path
 from wordloom.sources.tables import table_path
 
@@ -106,3 +106,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         F.col("type").alias("record_type"),
         "refers_to",
     )
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the group of near duplicates it belongs to."""
+    return jaccard_join.similar_groups(read(spark, root, "documents"))
