@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import byte_bpe, decontaminate, jaccard_join, licenses, quality, top_k, warc
+from wordloom.llm import byte_bpe, decontaminate, jaccard_join, licenses, path_dedup, quality, top_k, warc
 from wordloom.session import scratch_path
 from wordloom.sources.tables import table_path
 
@@ -111,3 +111,10 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the group of near duplicates it belongs to."""
     return jaccard_join.similar_groups(read(spark, root, "documents"))
+
+
+def passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the 50-word passages that an earlier document holds."""
+    return path_dedup.cut_passages(read(spark, root, "documents")).select(
+        "doc_id", "n_words", "n_removed", sha256(F.col("kept")).alias("kept_sha256")
+    )
