@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import byte_bpe, decontaminate, jaccard_join, licenses, path_dedup, quality, top_k, warc
+from wordloom.llm import bwt_dedup, byte_bpe, decontaminate, jaccard_join, licenses, path_dedup, quality, top_k, warc
 from wordloom.session import scratch_path
 from wordloom.sources.tables import table_path
 
@@ -118,3 +118,10 @@ def passages_removed(spark: SparkSession, root: str) -> DataFrame:
     return path_dedup.cut_passages(read(spark, root, "documents")).select(
         "doc_id", "n_words", "n_removed", sha256(F.col("kept")).alias("kept_sha256")
     )
+
+
+def strings_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the 50-byte strings that an earlier document holds."""
+    return bwt_dedup.cut_strings(read(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", sha256(F.col("kept")).alias("kept_sha256")
+    )

@@ -105,6 +105,11 @@ def split_words(pack: Pack, data: np.ndarray | None = None) -> Words:
     return Words(starts, ends, text, keys)
 
 
+def byte_keys(data: np.ndarray) -> np.ndarray:
+    """A key for every single byte."""
+    return _SEED[data]
+
+
 def window_keys(keys: np.ndarray, size: int) -> np.ndarray:
     """Key of every run of ``size`` consecutive entries; entry i covers keys[i : i + size].
 
