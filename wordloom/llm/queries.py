@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import bwt_dedup, byte_bpe, decontaminate, jaccard_join, licenses, path_dedup, quality, top_k, warc
+from wordloom.llm import bwt_dedup, byte_bpe, decontaminate, jaccard_join, licenses, ngram_lm, path_dedup, quality, top_k, warc
 from wordloom.session import scratch_path
 from wordloom.sources.tables import table_path
 
@@ -125,3 +125,11 @@ def strings_removed(spark: SparkSession, root: str) -> DataFrame:
     return bwt_dedup.cut_strings(read(spark, root, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", sha256(F.col("kept")).alias("kept_sha256")
     )
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a model learnt from six sevenths of them."""
+    held = held_out(F.col("doc_id"), 7, 2)
+    return ngram_lm.score_texts(read(spark, root, "documents"), ~held).select(
+        "doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
