@@ -22,11 +22,13 @@ three steps that read them.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wordloom.llm import words
 from wordloom.llm.path_dedup import identified
@@ -170,8 +172,8 @@ def _split(keys: np.ndarray, buckets: int):
     return [(int(bucket[part[0]]), part) for part in np.split(order, cuts) if len(part)]
 
 
-def cut_strings(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept) of every document row.
+def cut_strings(docs: DataFrame, others: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, n_bytes, n_removed, n_spans, kept) and the ``others`` columns of every document row.
 
     A byte goes when a string of ``WINDOW`` bytes over it also starts in a document
     with a smaller id; ``n_spans`` counts maximal removed runs. Matches never
@@ -179,10 +181,11 @@ def cut_strings(docs: DataFrame) -> DataFrame:
     rows of one document lose nothing to each other, and rows without an id come
     after all others.
     """
-    texts = identified(docs)
+    rest = F.struct(F.lit(0).alias("_"), *others).alias("rest")
+    texts = identified(docs, rest)
     size = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 1
     units = -(-size // UNIT_BYTES)
-    texts = texts.select(F.pmod("row", F.lit(units)).alias("unit"), "rank", "doc_id", "text")
+    texts = texts.select(F.pmod("row", F.lit(units)).alias("unit"), "rank", "doc_id", "text", "rest")
 
     def send_anchors(table: pa.Table) -> pa.Table:
         unit, rank = table["unit"][0].as_py(), table["rank"].to_numpy()
@@ -287,10 +290,12 @@ def cut_strings(docs: DataFrame) -> DataFrame:
                 out["n_removed"].append(int(gone[a:b].sum()))
                 out["n_spans"].append(int(begins[a:b].sum()))
                 out["kept"].append(pack.data[a:b][~gone[a:b]].tobytes())
-        return _blobs(out, KEPT)
+        return _blobs(out, KEPT).append_column("rest", table["rest"])
 
     by_unit = texts.groupBy("unit")
     repeated = by_unit.applyInArrow(send_anchors, _schema(ANCHORS)).groupBy("bucket").applyInArrow(find_repeated, _schema(REPEATED))
     strings = by_unit.cogroup(repeated.groupBy("unit")).applyInArrow(send_strings, _schema(STRINGS))
     holders = strings.groupBy("bucket").applyInArrow(find_holders, _schema(HOLDERS))
-    return by_unit.cogroup(holders.groupBy("unit")).applyInArrow(remove, _schema(KEPT))
+    whole = StructType.fromDDL(_schema(KEPT)).add(texts.schema["rest"])
+    cut = by_unit.cogroup(holders.groupBy("unit")).applyInArrow(remove, whole)
+    return cut.select(*KEPT, *[F.col("rest").getField(c).alias(c) for c in others])

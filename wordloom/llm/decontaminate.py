@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm import words
+from wordloom.llm.rows import row_key, without
 
 SHINGLE = 5
 THRESHOLD = 0.8
@@ -155,6 +156,6 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD)
 
 
 def drop_leaked(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Documents that hold no item, unchanged; documents without an id are judged by nothing and stay."""
-    leaked = find_leaks(docs, items, threshold).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no item, unchanged."""
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    return without(docs, find_leaks(keyed, items, threshold).select(F.col("doc_id").alias("row")))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from wordloom.llm import words
 from wordloom.llm.arrays import summed
+from wordloom.llm.rows import row_key
 from wordloom.operators.graph import connected_components
 from wordloom.operators.joins import small_side
 from wordloom.session import stored
@@ -64,7 +65,7 @@ def least_overlap(a, b, percent: int):
 
 
 def profiles(docs: DataFrame, percent: int) -> DataFrame:
-    """(doc_id, node, size, prefix, parts) of every document row."""
+    """(doc_id, row key, node, size, prefix, parts) of every document row."""
 
     def count(batch: pa.RecordBatch, total: np.ndarray) -> None:
         for own in shingle_sets(batch.column(0)):
@@ -87,16 +88,17 @@ def profiles(docs: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
+                    batch.column(2),
                     pa.array(nodes, pa.int64()),
                     pa.array(sizes, pa.int32()),
                     pa.array(prefixes, pa.list_(pa.int64())),
                     pa.array(parts, pa.list_(pa.int32())),
                 ],
-                names=["doc_id", "node", "size", "prefix", "parts"],
+                names=["doc_id", "row", "node", "size", "prefix", "parts"],
             )
 
-    schema = "doc_id long, node long, size int, prefix array<long>, parts array<int>"
-    return docs.select(F.col("doc_id").cast("long"), texts).mapInArrow(run, schema)
+    schema = "doc_id long, row long, node long, size int, prefix array<long>, parts array<int>"
+    return docs.select(F.col("doc_id").cast("long"), texts, row_key().alias("row")).mapInArrow(run, schema)
 
 
 def neighbours(grams: DataFrame) -> DataFrame:
@@ -182,7 +184,7 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int)
 
 
 def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every document row.
+    """(doc_id, row key, n_shingles, component_id) of every document row.
 
     Documents link when their shingle sets have at least ``percent`` per cent of
     their union in common; ``component_id`` is the smallest ``doc_id`` reachable
@@ -248,5 +250,5 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     linked = named.join(smallest, "component").select("node", "component_id")
     alone = nodes.join(linked.select("node"), "node", "left_anti").select("node", F.col("doc_id").alias("component_id"))
     return every.join(linked.unionAll(alone), "node", "left").select(
-        "doc_id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "row", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )

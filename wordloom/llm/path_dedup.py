@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm import words
+from wordloom.llm.rows import row_key, text_bytes
 from wordloom.llm.runs import anchored_runs, window_at
 from wordloom.operators.joins import small_side
 from wordloom.session import stored
@@ -37,19 +38,19 @@ WINDOW = 50
 GRAM = 10
 
 
-def identified(docs: DataFrame) -> DataFrame:
-    """(row, rank, doc_id, text): a key for the row and the place of its document in the order.
+def identified(docs: DataFrame, *more: Column) -> DataFrame:
+    """(row, rank, doc_id, text, more): a key for the row and the place of its document in the order.
 
     Rows without an id come after all others; they can lose passages to any
     document with an id and none of them loses to another.
     """
-    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     doc_id = F.col("doc_id").cast("long")
     return docs.select(
-        F.xxhash64(doc_id, text).alias("row"),
+        row_key().alias("row"),
         F.coalesce(doc_id, F.lit(2**63 - 1)).alias("rank"),
         doc_id.alias("doc_id"),
-        text.alias("text"),
+        text_bytes().alias("text"),
+        *more,
     )
 
 

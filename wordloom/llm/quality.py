@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from wordloom.llm import words
 from wordloom.llm.arrays import summed
+from wordloom.llm.rows import row_key
 from wordloom.session import cut_lineage
 
 WORDS = 1 << 13
@@ -101,7 +102,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def document_vectors(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """(doc_id, features) of every row; a document without words has zeros."""
+    """(doc_id, features, row key) of every row; a document without words has zeros."""
     sent = docs.sparkSession.sparkContext.broadcast(table.astype(np.float32))
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,11 +119,12 @@ def document_vectors(docs: DataFrame, table: np.ndarray) -> DataFrame:
                     out[rows, WIDTH:] = np.add.reduceat(vectors[form], first) / n
             features = pa.FixedSizeListArray.from_arrays(pa.array(out.ravel()), FEATURES)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), features.cast(pa.list_(pa.float32()))], names=["doc_id", "features"]
+                [batch.column(0), features.cast(pa.list_(pa.float32())), batch.column(2)],
+                names=["doc_id", "features", "row"],
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return texts.mapInArrow(pool, "doc_id long, features array<float>")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), row_key().alias("row"))
+    return texts.mapInArrow(pool, "doc_id long, features array<float>, row long")
 
 
 def fit(x: np.ndarray, y: np.ndarray, hidden: int = 32, rounds: int = 60) -> Network:
@@ -161,7 +163,7 @@ def fit(x: np.ndarray, y: np.ndarray, hidden: int = 32, rounds: int = 60) -> Net
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """(doc_id, score) for every document row: the probability that its quality label is 1.
+    """(doc_id, row, score) for every document row: the probability that its quality label is 1.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1) for documents the network
     may learn from; rows with a null are ignored and of several labels of one id
@@ -188,7 +190,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
         for batch in batches:
             own = batch.column(1).flatten().to_numpy().reshape(-1, FEATURES)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(net.probabilities(own.astype(float)))], names=["doc_id", "score"]
+                [batch.column(0), batch.column(2), pa.array(net.probabilities(own.astype(float)))],
+                names=["doc_id", "row", "score"],
             )
 
-    return vectors.mapInArrow(score, "doc_id long, score double")
+    return vectors.mapInArrow(score, "doc_id long, row long, score double")
