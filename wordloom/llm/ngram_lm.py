@@ -119,17 +119,17 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     def asked(column) -> tuple[list, np.ndarray, np.ndarray]:
         """Tokens of a unit with its distinct words and pairs, both sorted."""
         found = list(tokens(column))
-        every = [np.unique(k) for _, k, _ in found]
-        pairs = [np.unique(pair_keys(k)) for _, k, _ in found]
-        return found, np.unique(np.concatenate(every)), np.unique(np.concatenate(pairs))
+        every = np.concatenate([k for _, k, _ in found])
+        pairs = np.concatenate([pair_keys(k)[t[1:] == t[:-1]] for _, k, t in found])
+        return found, np.unique(every), np.unique(pairs)
 
     def ask(table: pa.Table) -> pa.Table:
         found, every, pairs = asked(table["text"])
         learn = table["learn"].to_numpy()
+        learnt = [pair_keys(k)[(t[1:] == t[:-1]) & learn[first + t[:-1]]] for first, k, t in found]
+        keys, counts = np.unique(np.concatenate(learnt), return_counts=True)
         count = np.zeros(len(pairs), dtype=np.int64)
-        for first, keys, text in found:
-            own = (text[1:] == text[:-1]) & learn[first + text[:-1]]
-            np.add.at(count, np.searchsorted(pairs, pair_keys(keys)[own]), 1)
+        count[np.searchsorted(pairs, keys)] = counts
         w, p = _shares(every, parts), _shares(pairs, parts)
         return pa.table(
             {
