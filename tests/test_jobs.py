@@ -9,7 +9,7 @@ from collections import Counter
 import regex
 from pyspark.sql import functions as F
 
-from tests.conftest import data_dir, rows_of
+from tests.conftest import assert_same, data_dir, duck_views, rows_of
 from wordloom.functions.text import WORD_PATTERN_RE2
 from wordloom.plans import lines, news
 from wordloom.sources.tables import BOOK_LINES_SCHEMA, NEWS_ARTICLES_SCHEMA
@@ -73,3 +73,44 @@ def test_streaming_word_counts_restart_without_double_counting(spark, tmp_path):
         for w in regex.findall(WORD_PATTERN_RE2, (text or "").lower()):
             want[(work_id, w)] += 1
     assert got == dict(want)
+
+
+def _deliver(df, staging, source, name):
+    """Put a table into the source folder as one new file."""
+    df.coalesce(1).write.parquet(f"{staging}/{name}")
+    part = [f for f in os.listdir(f"{staging}/{name}") if f.endswith(".parquet")][0]
+    os.makedirs(source, exist_ok=True)
+    os.rename(f"{staging}/{name}/{part}", f"{source}/{name}.parquet")
+
+
+def test_streaming_word_counts_of_lines_delivered_newest_first(spark, tmp_path):
+    root = data_dir("sf0.001")
+    every = spark.read.schema(BOOK_LINES_SCHEMA).parquet(f"{root}/book_lines.parquet")
+    cuts = ["2026-01-01", "2026-02-15", "2026-04-01", "2026-05-15", "2027-01-01"]
+    source, out, ck = f"{tmp_path}/source", f"{tmp_path}/out", f"{tmp_path}/ck"
+    for i, (a, b) in reversed(list(enumerate(zip(cuts, cuts[1:])))):
+        part = every.filter((F.col("ingested_at") >= a) & (F.col("ingested_at") < b))
+        assert not part.isEmpty()
+        _deliver(part, f"{tmp_path}/staging", source, f"part{i}")
+        jobs.word_count_stream(spark, source, out, ck)  # a restart between the files
+    assert_same(jobs.word_count_table(spark, out), duck_views(root), jobs.STREAMING_WORD_COUNTS_SQL)
+
+
+def test_article_corrections_late_articles_and_copies(spark, tmp_path):
+    # Made-up articles: (id, received day, text) in three deliveries.
+    def row(key, day, text):
+        at = dt.datetime(2026, 1, 1) + dt.timedelta(days=day)
+        return (key, None, None, dt.datetime(2026, 1, 1), at, None, [], "en", text)
+
+    deliveries = [
+        [row("corrected", 100, "wrong harbour"), row("copied", 100, "harbour bridge")],
+        [row("corrected", 101, "the the"), row("late", 2, "ancient bridge")],
+        [row("copied", 100, "harbour bridge"), row("corrected", 99, "older draft")],
+    ]
+    stops = spark.createDataFrame([("the", "core")], "word string, lexicon string")
+    source, out, ck = f"{tmp_path}/source", f"{tmp_path}/out", f"{tmp_path}/ck"
+    for i, rows in enumerate(deliveries):
+        _deliver(spark.createDataFrame(rows, NEWS_ARTICLES_SCHEMA), f"{tmp_path}/staging", source, f"part{i}")
+        jobs.article_version_stream(spark, source, stops, out, ck)
+    got = {r.word: r.n for r in jobs.article_term_table(spark, out).collect()}
+    assert got == {"harbour": 1, "bridge": 2, "ancient": 1}

@@ -225,3 +225,10 @@ def test_level_orders(spark):
     assert seen == {"w4": 1, "w3": 2, "w2": 3, "w1": 4}
     listed = {r.word: r.level for r in levels_explicit(df, "word", ["w3", "w1"]).collect()}
     assert listed == {"w1": 2, "w2": None, "w3": 1, "w4": None}
+
+
+def test_connected_components_of_a_path_that_ends_at_its_smallest_vertex(spark):
+    edges = [(f"b{i:03d}", f"b{i + 1:03d}") for i in range(149)] + [("b149", "a"), ("x", "x"), ("y", "z")]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = {r.vertex: r.component for r in connected_components(df).collect()}
+    assert got == {f"b{i:03d}": "a" for i in range(150)} | {"a": "a", "x": "x", "y": "y", "z": "y"}

@@ -45,22 +45,23 @@ def stream_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
-def distinct_line_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    """Lines as a stream, each ``line_id`` once, rows up to 31 days late accepted.
-
-    Repeated rows are exact copies, so de-duplication only has to remember a
-    ``line_id`` until the watermark (latest ``ingested_at`` minus 31 days)
-    passes it; the state stays bounded.
+def distinct_line_stream(
+    spark: SparkSession, source: str, max_files: int | None = None, late_limit: str | None = None
+) -> DataFrame:
+    """Lines as a stream, each ``line_id`` once, however late it arrives.
+
+    Without a limit every ``line_id`` is remembered; only the ids are, on local
+    disk with checkpointed changes. With ``late_limit`` an id is forgotten once
+    the watermark passes it, and rows that arrive later still are dropped.
     """
     prefer_rocksdb_state(spark)
     reader = spark.readStream.schema(BOOK_LINES_SCHEMA)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return (
-        reader.parquet(source)
-        .withWatermark("ingested_at", LATE_LIMIT)
-        .dropDuplicatesWithinWatermark(["line_id"])
-    )
+    lines = reader.parquet(source)
+    if late_limit is None:
+        return lines.dropDuplicates(["line_id"])
+    return lines.withWatermark("ingested_at", late_limit).dropDuplicatesWithinWatermark(["line_id"])
 
 
 def word_count_stream(
@@ -101,7 +102,7 @@ def sentiment_hour_stream(
     Late rows still update their own hour until the watermark passes it; the
     lexicon is a static broadcast table joined to the stream.
     """
-    lines = distinct_line_stream(spark, source, max_files)
+    lines = distinct_line_stream(spark, source, max_files, LATE_LIMIT)
     tokens = word_tokens(lines, ["ingested_at"])
     matched = tokens.join(polarity_words(lexicon_words), "word")
     hourly = matched.groupBy(F.window("ingested_at", "1 hour")).agg(
@@ -146,52 +147,50 @@ def article_version_stream(
     checkpoint: str,
     max_files: int | None = None,
 ) -> None:
-    """Log the non-stop word counts of every arriving article version.
+    """Log every arriving article version with its non-stop word counts.
 
-    Exact copies (same id and ``received_at``) are dropped within the
-    watermark. Each version's counts are written with the version's
-    ``received_at``; the table reader keeps only the latest version of each
-    article, so a correction replaces the counts of the version it corrects.
+    Nothing is remembered between batches: copies inside a batch are dropped
+    here, copies in different batches by the table reader. Each version also
+    writes a row without a word, so that a correction that leaves no words still
+    replaces the counts of the version it corrects.
     """
-    prefer_rocksdb_state(spark)
     reader = spark.readStream.schema(NEWS_ARTICLES_SCHEMA)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    versions = (
-        reader.parquet(source)
-        .filter(F.col("article_id").isNotNull() & F.col("text").isNotNull())
-        .withWatermark("received_at", LATE_LIMIT)
-        .dropDuplicatesWithinWatermark(["article_id", "received_at"])
-    )
-    tokens = word_tokens(
-        versions.withColumn("day", utc_day("published_at")), ["article_id", "received_at", "day"]
+    articles = reader.parquet(source).filter(
+        F.col("article_id").isNotNull() & F.col("text").isNotNull()
     )
-    kept = remove_stop_words(tokens, stop_words)
+    arriving = articles.select("article_id", "received_at", utc_day("published_at").alias("day"), "text")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.groupBy("article_id", "received_at", "day", "word").agg(
-            F.count(F.lit(1)).alias("n")
-        )
-        counted.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id:012d}")
+        version = ["article_id", "received_at", "day"]
+        versions = batch.dropDuplicates(["article_id", "received_at"])
+        kept = remove_stop_words(word_tokens(versions, version), stop_words)
+        counted = kept.groupBy(*version, "word").agg(F.count(F.lit(1)).alias("n"))
+        seen = versions.select(*version, F.lit(None).cast("string").alias("word"), F.lit(0).cast("long").alias("n"))
+        counted.unionByName(seen).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id:012d}")
 
-    run_to_end(kept.writeStream.foreachBatch(write), checkpoint)
+    run_to_end(arriving.writeStream.foreachBatch(write), checkpoint)
 
 
 def article_term_table(spark: SparkSession, output: str) -> DataFrame:
     """``(day, word, n)`` over the latest version of every article in the log.
 
-    A version seen in two batches (a copy after the watermark) counts once:
-    only its first batch is kept.
+    A version that arrived in two batches counts once: only its first batch is kept.
     """
     log = read_changelog(
         spark, output, "article_id string, received_at timestamp, day date, word string, n long"
     )
-    versions = log.groupBy("article_id", "received_at").agg(F.min("batch_id").alias("batch_id"))
-    latest = versions.groupBy("article_id").agg(
-        F.max_by(F.struct("received_at", "batch_id"), "received_at").alias("_v")
+    seen = log.filter(F.col("word").isNull())
+    latest = seen.groupBy("article_id").agg(
+        F.min_by(
+            F.struct("received_at", "batch_id"),
+            F.struct(-F.unix_micros("received_at"), F.col("batch_id")),
+        ).alias("_v")
     ).select("article_id", "_v.received_at", "_v.batch_id")
     current = log.join(latest, ["article_id", "received_at", "batch_id"], "left_semi")
-    return current.groupBy("day", "word").agg(F.sum("n").cast("bigint").alias("n"))
+    words = current.filter(F.col("word").isNotNull())
+    return words.groupBy("day", "word").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def streaming_article_term_counts(spark: SparkSession, root: str) -> DataFrame:
