@@ -9,14 +9,18 @@ into each of ``PARTS`` ranges, which bounds the overlap of the rest (a suffix
 filter). What is left is verified once per pair on the full sets.
 
 Large groups of copies never meet pair by pair. Equal sets are one node from the
-start. In a first round every set is compared only with its neighbours in length
-and with the first set of its length class; after that, only pairs whose ends are
-still in different components are looked at. Links inside a component cannot
-change it, so the components are exact.
+start. In a first round the sets that share a shingle are lined up by length class
+and by the place the shingle has in them; every set is compared only with the one
+before it and with the first of its class. The first has the fewest rarer shingles:
+it is the least edited copy and the likeliest to be similar to all others, so a
+group of near copies nearly always hangs together after this round. After that,
+only pairs whose ends are still in different components are looked at. Links inside
+a component cannot change it, so the components are exact.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +42,8 @@ COUNTERS = 1 << 19
 PARTS = 64
 # Comparisons with one set per task; a set with more is sent to several tasks.
 FAN = 500
+# Orders in which the first round lines up sets with a shingle at the same place.
+ORDERS = 4
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -102,26 +108,24 @@ def profiles(docs: DataFrame, percent: int) -> DataFrame:
 
 
 def neighbours(grams: DataFrame) -> DataFrame:
-    """Pairs of the first round, from rows sorted by (gram, size, node) within each partition.
+    """Pairs of the first round, from rows sorted by (gram, length class) within each partition.
 
     Every row is paired with the row before it and with the first row of its
-    length class, so a gram with m sets gives at most 2 m pairs. ``single`` marks
-    grams that only one set has.
+    length class, so a gram with m sets gives at most 2 m pairs.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = head = None  # (gram, node, size, place)
+        last = head = None  # (gram, node, size, place, length class)
         for batch in batches:
             rows = []
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if last is not None and row[0] == last[0]:
-                    if row[2] * PERCENT > 100 * head[2]:
-                        head = row
-                    rows.append((*row, last[1], last[2], last[3]))
-                    if head is not row and head is not last:
-                        rows.append((*row, head[1], head[2], head[3]))
-                else:
+                alike = last is not None and row[0] == last[0]
+                if alike:
+                    rows.append((*row[:4], *last[1:4]))
+                if not alike or row[4] != head[4]:
                     head = row
+                elif head is not last:
+                    rows.append((*row[:4], *head[1:4]))
                 last = row
             columns = list(zip(*rows)) if rows else [[]] * 7
             yield pa.RecordBatch.from_arrays(
@@ -196,11 +200,14 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     nodes = every.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
     nodes = stored(nodes, "shingle-nodes")
     own = every.join(nodes.select("node", F.col("doc_id").alias("first")), "node").where("doc_id <=> first")
+    order = F.pmod("gram", F.lit(ORDERS))
+    # Sets of one class differ in length by no more than similar sets do; the borders move with the order.
+    length_class = F.floor(F.log("size") / max(math.log(100 / percent), 1e-6) + order / ORDERS)
     grams = (
         own.select("node", F.col("size").cast("long"), F.posexplode("prefix").alias("place", "gram"))
-        .select("gram", "node", "size", F.col("place").cast("long"))
+        .select("gram", "node", "size", F.col("place").cast("long"), length_class.alias("class"))
         .repartition("gram")
-        .sortWithinPartitions("gram", "size", "node")
+        .sortWithinPartitions("gram", "class", "place", F.xxhash64("node", order), "node")
     )
     met = stored(neighbours(grams).where("node != node2"), "shingle-neighbours")
 
