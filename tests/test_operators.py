@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from wordloom.functions.text import SENTENCE_PATTERN, WORD_PATTERN_RE2, words
 from wordloom.operators.graph import connected_components
 from wordloom.operators.pairs import pairwise_count, pairwise_phi
+from wordloom.operators.ranking import levels_by_value
 from wordloom.operators.scan import block_by, ordered_scan
-from wordloom.operators.tokens import ngram_columns, sentences
+from wordloom.operators.tokens import ngram_columns, sentences, text_ngrams, text_segments
 from wordloom.sources.lines import number_lines
 
 # Made-up lines for the tests, with the awkward cases the tokenizer must handle.
@@ -232,3 +233,20 @@ def test_connected_components_of_a_path_that_ends_at_its_smallest_vertex(spark):
     df = spark.createDataFrame(edges, "src string, dst string")
     got = {r.vertex: r.component for r in connected_components(df).collect()}
     assert got == {f"b{i:03d}": "a" for i in range(150)} | {"a": "a", "x": "x", "y": "y", "z": "y"}
+
+
+def test_text_segments_and_ngrams_on_a_table_of_notes(spark):
+    notes = spark.createDataFrame(
+        [(1, "One two; Three;; four"), (2, ""), (3, None), (4, ";"), (5, "alone")], "id int, note string"
+    )
+    cut = text_segments(notes, ";+", "id", text="note").orderBy("id", "segment_no").collect()
+    assert [tuple(r) for r in cut] == [(1, 1, "one two"), (1, 2, " three"), (1, 3, " four"), (5, 1, "alone")]
+    grams = text_ngrams(notes, 3, ["id"], text="note").collect()
+    assert sorted(tuple(r) for r in grams) == [(1, "one", "two", "three"), (1, "two", "three", "four")]
+
+
+def test_levels_by_value_number_all_labels_over_many_partitions(spark):
+    labels = spark.range(5000).select(F.format_string("w%04d", "id").alias("label"), (F.col("id") % 7).alias("value"))
+    got = levels_by_value(labels, "label", "value").orderBy("level").collect()
+    assert [r.level for r in got] == list(range(1, 5001))
+    assert [(r.value, r.label) for r in got] == sorted((r.value, r.label) for r in got)

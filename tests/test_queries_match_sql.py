@@ -12,7 +12,7 @@ import os
 import pytest
 
 from tests.conftest import assert_same, data_dir, duck_views
-from wordloom.plans import frequency, lines, matrix, news, ngrams, pairs, sentiment
+from wordloom.plans import catalogue, frequency, lines, matrix, news, ngrams, pairs, sentiment
 from wordloom.streaming import jobs as streaming
 
 CASES = [
@@ -86,6 +86,17 @@ CASES = [
     (news.corpus_tf_idf, news.CORPUS_TF_IDF_SQL),
     (news.corpus_document, news.CORPUS_DOCUMENT_SQL),
     (news.corpus_to_matrix, news.CORPUS_TO_MATRIX_SQL),
+    (catalogue.subject_tf_idf_levels, catalogue.SUBJECT_TF_IDF_LEVELS_SQL),
+    (catalogue.work_profiles, catalogue.WORK_PROFILES_SQL),
+    (news.article_bigrams, news.ARTICLE_BIGRAMS_SQL),
+    (news.article_segments, news.ARTICLE_SEGMENTS_SQL),
+    (news.article_topic_tf_idf, news.ARTICLE_TOPIC_TF_IDF_SQL),
+    (ngrams.bigram_sentiment_shift, ngrams.BIGRAM_SENTIMENT_SHIFT_SQL),
+    (sentiment.sentence_sentiment, sentiment.SENTENCE_SENTIMENT_SQL),
+    (sentiment.chapter_word_share, sentiment.CHAPTER_WORD_SHARE_SQL),
+    (matrix.matrix_to_rows, matrix.MATRIX_TO_ROWS_SQL),
+    (matrix.speech_top_tf_idf, matrix.SPEECH_TOP_TF_IDF_SQL),
+    (matrix.speech_term_slopes, matrix.SPEECH_TERM_SLOPES_SQL),
     (streaming.streaming_word_counts, streaming.STREAMING_WORD_COUNTS_SQL),
     (streaming.streaming_sentiment_by_hour, streaming.STREAMING_SENTIMENT_BY_HOUR_SQL),
     (streaming.streaming_article_term_counts, streaming.STREAMING_ARTICLE_TERM_COUNTS_SQL),

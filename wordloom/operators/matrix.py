@@ -70,8 +70,19 @@ def term_maps(cells: DataFrame) -> DataFrame:
 
 
 def map_cells(maps: DataFrame) -> DataFrame:
-    """The inverse of ``term_maps``: ``(document, term, count)`` rows."""
-    return maps.select("document", F.explode("terms").alias("term", "count"))
+    """The inverse of ``term_maps``: ``(document, term, count)`` rows of the non-zero cells."""
+    return maps.select("document", F.explode("terms").alias("term", "count")).filter(F.col("count") != 0)
+
+
+def vector_cells(rows: DataFrame, vocab: DataFrame) -> DataFrame:
+    """The inverse of ``sparse_rows`` by its vocabulary: ``(document, term, count)`` rows of the non-zero cells."""
+    cells = rows.select("document", F.explode(F.arrays_zip("indices", "values")).alias("_cell"))
+    return (
+        cells.select("document", F.col("_cell.indices").alias("term_index"), F.col("_cell.values").alias("count"))
+        .filter(F.col("count") != 0)
+        .join(vocab, "term_index")
+        .select("document", "term", "count")
+    )
 
 
 def shape(cells: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordloom.session import stored
+
 
 def _order(by: str | Column, descending: bool) -> Column:
     c = F.col(by) if isinstance(by, str) else by
@@ -89,12 +91,18 @@ def dense_index(
     the first ``prefix_bytes`` bytes of the key, which is monotone in that
     order; each bucket is numbered by its own task and offset by the counts of
     all earlier buckets (a small table). With ``by_value`` the order is an
-    arbitrary expression list and the numbering is a plain window; use it only
-    for tables already reduced to one row per label.
+    arbitrary expression list without ties; rows are dealt out by ranges of it
+    and stored, so that every task numbers one range.
     """
     if by_value:
-        w = Window.orderBy(*order)
-        return df.withColumn(name, (F.row_number().over(w) + (base - 1)).cast("bigint"))
+        ranges = stored(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+        w = Window.partitionBy("_range").orderBy(*order)
+        # One row per range.
+        before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+        offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+        place = F.col("_before") + F.row_number().over(w) + (base - 1)
+        return ranges.join(offsets, "_range").withColumn(name, place.cast("bigint")).drop("_range", "_before")
     return dense_index_within(df, [], key, name=name, base=base, prefix_bytes=prefix_bytes)
 
 

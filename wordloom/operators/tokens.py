@@ -87,6 +87,36 @@ def ngram_columns(
     )
 
 
+def text_ngrams(texts: DataFrame, n: int, keep: Sequence[str] = (), *, text: str = "text") -> DataFrame:
+    """Every run of ``n`` consecutive words inside each row's text: ``keep`` columns, ``word1..wordN``.
+
+    Works on any table with a text column. The runs are cut from the row's own
+    word array, so no word is shuffled.
+    """
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    rows = texts.select(*keep, words(text).alias("_words"))
+    runs = F.greatest(F.size("_words") - (n - 1), F.lit(0))
+    names = [f"word{i + 1}" for i in range(n)]
+    shifted = [F.slice("_words", i + 1, runs).alias(name) for i, name in enumerate(names)]
+    return rows.select(*keep, F.explode(F.arrays_zip(*shifted)).alias("_run")).select(
+        *keep, *[F.col("_run")[name].alias(name) for name in names]
+    )
+
+
+def text_segments(texts: DataFrame, pattern: str, key: str, *, text: str = "text") -> DataFrame:
+    """Each row's text cut at every match of ``pattern``: ``(key, segment_no, segment)``.
+
+    The matches are removed, pieces lower-cased, empty pieces dropped and the
+    rest numbered from 1. ``pattern`` is case-sensitive and must not match
+    empty text.
+    """
+    pieces = F.transform(F.split(F.col(text), pattern, -1), F.lower)
+    return texts.select(key, F.posexplode(F.filter(pieces, lambda p: F.length(p) > 0)).alias("_at", "segment")).select(
+        key, (F.col("_at") + 1).cast("bigint").alias("segment_no"), "segment"
+    )
+
+
 def ngram_text(n: int) -> Column:
     """The words of an n-gram row joined by single spaces."""
     return F.concat_ws(" ", *[F.col(f"word{i + 1}") for i in range(n)])
@@ -167,14 +197,14 @@ def sentence_state(text: Column) -> Column:
     )
 
 
-def segment_parts(lines: DataFrame, unit: str = "work_id") -> DataFrame:
-    """Pieces of non-null lines between chapter markers, with their segment number.
+def segment_parts(lines: DataFrame, unit: str = "work_id", pattern: str = SEGMENT_PATTERN) -> DataFrame:
+    """Pieces of non-null lines between markers (matches of ``pattern``), with their segment number.
 
     Returns ``(unit, linenumber, part_index, part, parts_in_line, segment_no)``;
     ``segment_no`` is 1 for the front matter and grows by one at every marker.
     """
     x = lines.filter(F.col("text").isNotNull()).select(
-        unit, "linenumber", F.split(F.col("text"), SEGMENT_PATTERN, -1).alias("_parts")
+        unit, "linenumber", F.split(F.col("text"), pattern, -1).alias("_parts")
     )
     numbered = ordered_scan(
         x,
@@ -199,13 +229,13 @@ def segment_parts(lines: DataFrame, unit: str = "work_id") -> DataFrame:
     )
 
 
-def chapter_segments(lines: DataFrame, unit: str = "work_id") -> DataFrame:
+def chapter_segments(lines: DataFrame, unit: str = "work_id", pattern: str = SEGMENT_PATTERN) -> DataFrame:
     """Segments of each unit's text cut at chapter markers: ``(unit, segment_no, segment)``.
 
-    The text is the unit's non-null lines joined by newlines; markers are
-    removed, pieces lower-cased, empty pieces dropped and the rest renumbered.
+    The text is the unit's non-null lines joined by newlines; markers (matches
+    of ``pattern``, which lie within one line) are removed, pieces lower-cased, empty pieces dropped and the rest renumbered.
     """
-    parts = segment_parts(lines, unit)
+    parts = segment_parts(lines, unit, pattern)
     segs = (
         parts.groupBy(unit, "segment_no")
         .agg(F.array_sort(F.collect_list(F.struct("linenumber", "part_index", "part"))).alias("_p"))

@@ -55,6 +55,33 @@ def yearly_shares(cells: DataFrame, terms: Sequence[str]) -> DataFrame:
     )
 
 
+def share_slopes(cells: DataFrame) -> DataFrame:
+    """``(term, n, years, slope)``: least-squares slope of every term's yearly share on the year.
+
+    Every observed year is one point, with share 0 where the term is absent.
+    Deviations from the mean year add up to 0, so years without the term add
+    nothing to the slope's numerator and the grid of years and terms is never
+    built. ``slope`` is null if only one year is observed.
+    """
+    dated = (
+        cells.select(leading_year(F.col("document")).alias("year"), "term", "count")
+        .filter(F.col("year").isNotNull())
+        .groupBy("year", "term")
+        .agg(F.sum("count").alias("count"))
+    )
+    totals = dated.groupBy("year").agg(F.sum("count").alias("total"))
+    mean = totals.agg(F.avg("year")).scalar()
+    spread = totals.agg(F.var_pop("year") * F.count("year")).scalar()
+    part = (F.col("year") - mean) * F.col("count") / F.col("total")
+    return (
+        dated.join(totals, "year")
+        .withColumn("part", part)
+        .groupBy("term")
+        .agg(F.sum("count").cast("bigint").alias("n"), F.count(F.lit(1)).alias("years"), F.sum("part").alias("part"))
+        .select("term", "n", "years", F.try_divide("part", spread).alias("slope"))
+    )
+
+
 def _moments(points: DataFrame, span: float) -> DataFrame:
     """Per (term, x0): weighted moments of the local quadratic fit."""
     at_year = points.groupBy("term", "year").agg(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.functions.text import floor_div
+from wordloom.functions.text import SEGMENT_PATTERN, floor_div
 from wordloom.operators.tokens import (
     chapter_segments as cut_segments,
 )
@@ -127,9 +127,9 @@ def sentence_tokens(spark: SparkSession, root: str) -> DataFrame:
     return sentences(lines, "work_id")
 
 
-def chapter_segments(spark: SparkSession, root: str) -> DataFrame:
-    """Each work's text cut at chapter markers, front matter included."""
-    return cut_segments(corpus.book_lines(spark, root), "work_id")
+def chapter_segments(spark: SparkSession, root: str, pattern: str = SEGMENT_PATTERN) -> DataFrame:
+    """Each work's text cut at chapter markers (matches of ``pattern``), front matter included."""
+    return cut_segments(corpus.book_lines(spark, root), "work_id", pattern)
 
 
 def chapters_per_book(spark: SparkSession, root: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.operators import matrix as mx
-from wordloom.operators.ranking import levels_by_value
-from wordloom.operators.trends import loess, loess_band, yearly_shares
+from wordloom.operators.ranking import levels_by_value, top_n_per_group
+from wordloom.operators.trends import loess, loess_band, share_slopes, yearly_shares
 from wordloom.operators.weights import tf_idf
 from wordloom.session import scratch_path
 from wordloom.sources import corpus
@@ -69,6 +69,14 @@ def document_term_map(spark: SparkSession, root: str) -> DataFrame:
     return mx.term_maps(corpus.news_cells(spark, root))
 
 
+def matrix_to_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The news matrix in both of its stored forms turned back into ``(form, document, term, count)`` rows."""
+    cells = corpus.news_cells(spark, root)
+    maps = mx.map_cells(mx.term_maps(cells))
+    vectors = mx.vector_cells(mx.sparse_rows(cells), mx.vocabulary(cells))
+    return maps.select(F.lit("map").alias("form"), "*").unionByName(vectors.select(F.lit("vector").alias("form"), "*"))
+
+
 def matrix_shape(spark: SparkSession, root: str) -> DataFrame:
     """Documents, terms, non-zero cells and sparsity of the news matrix."""
     return mx.shape(corpus.news_cells(spark, root))
@@ -111,6 +119,16 @@ def speech_tf_idf(spark: SparkSession, root: str) -> DataFrame:
     return tf_idf(corpus.speech_cells(spark, root), "document", "term", n="count")
 
 
+def speech_top_tf_idf(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
+    """Each speech's ``k`` most distinctive features by tf-idf, ties kept."""
+    return top_n_per_group(speech_tf_idf(spark, root), ["document"], "tf_idf", k)
+
+
+def speech_term_slopes(spark: SparkSession, root: str) -> DataFrame:
+    """The yearly trend of every term's share in the speeches, to find rising and fading terms."""
+    return share_slopes(corpus.speech_cells(spark, root))
+
+
 def term_trend_by_year(
     spark: SparkSession, root: str, terms: Sequence[str] = TREND_TERMS
 ) -> DataFrame:
@@ -240,3 +258,25 @@ SELECT document, term, count, count / sum(count) OVER (PARTITION BY document) AS
          * ln((SELECT count(DISTINCT document) FROM cells) / count(*) OVER (PARTITION BY term)) AS tf_idf
 FROM cells
 """
+
+MATRIX_TO_ROWS_SQL = _NEWS_CELLS_CTE + """
+SELECT unnest(['map', 'vector']) AS form, document, term, count FROM cells
+"""
+
+SPEECH_TOP_TF_IDF_SQL = f"""
+SELECT * FROM ({SPEECH_TF_IDF_SQL}) QUALIFY rank() OVER (PARTITION BY document ORDER BY tf_idf DESC) <= 15
+"""
+
+SPEECH_TERM_SLOPES_SQL = _SPEECH_CELLS_CTE + """,
+dated AS (
+  SELECT CAST(regexp_extract(document, '^(\\d+)', 1) AS INTEGER) AS year, term, sum(count) AS count
+  FROM cells WHERE regexp_matches(document, '^\\d') GROUP BY 1, 2
+),
+totals AS (SELECT year, sum(count) AS total FROM dated GROUP BY year),
+grid AS (
+  SELECT t.year, w.term, coalesce(d.count, 0) AS count, coalesce(d.count, 0) / t.total AS share
+  FROM totals t CROSS JOIN (SELECT DISTINCT term FROM dated) w LEFT JOIN dated d ON d.year = t.year AND d.term = w.term
+)
+SELECT term, CAST(sum(count) AS BIGINT) AS n, count(*) FILTER (count > 0) AS years, regr_slope(share, year) AS slope
+FROM grid GROUP BY term
+"""

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.operators.tokens import word_tokens
+from wordloom.operators.tokens import text_segments, word_tokens
 from wordloom.operators.weights import count_by, tf_idf
+from wordloom.plans.ngrams import count_text_bigrams
 from wordloom.plans.reference_sql import WORD_RE
 from wordloom.session import complete_subfolders, scratch_path
 from wordloom.sources import corpus
@@ -31,12 +32,12 @@ def latest_versions(articles: DataFrame) -> DataFrame:
     """One row per ``article_id``: the version with the latest ``received_at``.
 
     Versions with equal ``received_at`` should be exact copies; when they are
-    not, the one with more filled metadata wins, then the greater text, so the
-    table never depends on arrival order. ``max_by`` is combined map-side, so
+    not, the one with more filled metadata wins, then the greater text, then the
+    greater topics, so the table never depends on arrival order. ``max_by`` is combined map-side, so
     copies never cross the network more than once per task.
     """
     filled = sum(F.col(c).isNotNull().cast("int") for c in ("heading", "author", "places"))
-    version = F.struct(F.col("received_at"), filled, F.col("text"))
+    version = F.struct(F.col("received_at"), filled, F.col("text"), F.col("topics"))
     latest = articles.groupBy("article_id").agg(
         F.max_by(F.struct(*[c for c in ARTICLE_COLUMNS if c != "article_id"]), version).alias("_v")
     )
@@ -95,6 +96,29 @@ def corpus_tf_idf(spark: SparkSession, root: str) -> DataFrame:
     return tf_idf(count_by(kept, ["article_id", "word"]), "article_id", "word")
 
 
+def article_bigrams(spark: SparkSession, root: str) -> DataFrame:
+    """Stop-filtered bigram counts over the current articles, bigrams never crossing articles."""
+    return count_text_bigrams(current_articles(spark, root), corpus.stop_words(spark, root))
+
+
+def article_segments(spark: SparkSession, root: str, pattern: str = "\n") -> DataFrame:
+    """Each current article cut at every match of ``pattern``, by default into its lines."""
+    return text_segments(current_articles(spark, root), pattern, "article_id")
+
+
+def article_topic_tf_idf(spark: SparkSession, root: str) -> DataFrame:
+    """Tf-idf of non-stop words with the news topic as the document.
+
+    An article counts under each of its topics. Words are first counted per
+    set of topics, so a text is cut once however many topics it has.
+    """
+    topics = F.array_sort(F.array_distinct(F.array_compact("topics"))).alias("topics")
+    tagged = current_articles(spark, root).select(topics, "text").filter(F.size("topics") > 0)
+    kept = remove_stop_words(word_tokens(tagged, ["topics"]), corpus.stop_words(spark, root))
+    per_set = count_by(kept, ["topics", "word"]).select(F.explode("topics").alias("topic"), "word", "n")
+    return tf_idf(count_by(per_set, ["topic", "word"], weight="n"), "topic", "word")
+
+
 def corpus_document(spark: SparkSession, root: str, i: int = 1) -> DataFrame:
     """The ``i``-th current article in ``article_id`` order, with all its columns."""
     if i < 1:
@@ -116,7 +140,7 @@ WITH cur AS (
     PARTITION BY article_id
     ORDER BY received_at DESC,
              (heading IS NOT NULL)::INT + (author IS NOT NULL)::INT + (places IS NOT NULL)::INT DESC,
-             text DESC
+             text DESC, topics DESC
   ) = 1
 ),
 aw AS (
@@ -154,3 +178,31 @@ SELECT article_id, word AS term, CAST(count(*) AS BIGINT) AS count FROM aw GROUP
 """
 
 CURRENT_ARTICLES_SQL = UPSERT_ARTICLES_SQL
+
+ARTICLE_BIGRAMS_SQL = _CURRENT_CTE + f""",
+ws AS (SELECT regexp_extract_all(lower(text), '{WORD_RE}') AS w FROM cur),
+pairs AS (SELECT unnest(w[:-2]) AS word1, unnest(w[2:]) AS word2 FROM ws WHERE len(w) > 1)
+SELECT word1, word2, CAST(count(*) AS BIGINT) AS n FROM pairs
+WHERE word1 NOT IN (SELECT word FROM stops) AND word2 NOT IN (SELECT word FROM stops) GROUP BY 1, 2
+"""
+
+ARTICLE_SEGMENTS_SQL = _CURRENT_CTE + """,
+p AS (SELECT article_id, string_split(text, chr(10)) AS p FROM cur),
+pieces AS (SELECT article_id, generate_subscripts(p, 1) AS i, lower(unnest(p)) AS segment FROM p)
+SELECT article_id, CAST(row_number() OVER (PARTITION BY article_id ORDER BY i) AS BIGINT) AS segment_no, segment
+FROM pieces WHERE length(segment) > 0
+"""
+
+ARTICLE_TOPIC_TF_IDF_SQL = _CURRENT_CTE + """,
+tags AS (SELECT DISTINCT article_id, topic FROM (SELECT article_id, unnest(topics) AS topic FROM cur) WHERE topic IS NOT NULL),
+c AS (
+  SELECT topic, word, CAST(count(*) AS BIGINT) AS n FROM aw JOIN tags USING (article_id)
+  WHERE word NOT IN (SELECT word FROM stops) GROUP BY 1, 2
+),
+s AS (
+  SELECT topic, word, n, n / sum(n) OVER (PARTITION BY topic) AS tf,
+         ln((SELECT count(DISTINCT topic) FROM c) / count(*) OVER (PARTITION BY word)) AS idf
+  FROM c
+)
+SELECT topic, word, n, tf, idf, tf * idf AS tf_idf FROM s
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wordloom.functions.text import has_digit
 from wordloom.operators.graph import connected_components, graph_edges, graph_vertices
 from wordloom.operators.ranking import first_k
+from wordloom.operators.tokens import text_ngrams
 from wordloom.operators.weights import count_by, tf_idf
 from wordloom.plans.lines import work_ngrams
 from wordloom.plans.reference_sql import (
@@ -27,7 +28,7 @@ from wordloom.plans.reference_sql import (
     with_ctes,
 )
 from wordloom.sources import corpus
-from wordloom.sources.lexicons import scored_words, stop_word_set
+from wordloom.sources.lexicons import polarity_words, scored_words, stop_word_set
 
 NEGATORS = ("not", "no", "never", "without")
 
@@ -57,6 +58,11 @@ def count_bigrams(spark: SparkSession, root: str) -> DataFrame:
     return count_by(clean_bigrams(spark, root), ["word1", "word2"])
 
 
+def count_text_bigrams(texts: DataFrame, stop_words: DataFrame, text: str = "text") -> DataFrame:
+    """Stop-filtered bigram counts of any table with a text column, bigrams never crossing rows."""
+    return count_by(drop_stop_ngrams(text_ngrams(texts, 2, text=text), stop_words, 2), ["word1", "word2"])
+
+
 def bigram_counts(spark: SparkSession, root: str) -> DataFrame:
     """Every bigram over all works, stop words included: ``(bigram, n)``."""
     grams = _ngrams(spark, root, 2)
@@ -112,6 +118,23 @@ def negated_words(
     return count_by(grams.join(scores, "word2"), ["word1", "word2", "score"])
 
 
+def bigram_sentiment_shift(
+    spark: SparkSession, root: str, negators: Sequence[str] = NEGATORS
+) -> DataFrame:
+    """Per work, polarity words right after a negating word and the net polarity they lend with the sign flipped."""
+    grams = _ngrams(spark, root, 2).filter(F.col("word1").isin(list(negators)))
+    labels = polarity_words(corpus.lexicon_words(spark, root)).withColumnRenamed("word", "word2")
+    return (
+        grams.join(labels.filter(F.col("sentiment").isNotNull()), "word2")
+        .groupBy("work_id")
+        .agg(
+            F.count(F.when(F.col("sentiment") == "positive", 1)).alias("positive"),
+            F.count(F.when(F.col("sentiment") == "negative", 1)).alias("negative"),
+        )
+        .withColumn("shift", F.col("negative") - F.col("positive"))
+    )
+
+
 def bigram_graph(
     spark: SparkSession,
     root: str,
@@ -249,3 +272,12 @@ SELECT word, component, CAST(count(*) OVER (PARTITION BY component) AS BIGINT) A
 BIGRAM_NETWORK_VERTICES_SQL = f"""
 SELECT DISTINCT unnest([src, dst]) AS name FROM ({BIGRAM_NETWORK_SQL})
 """
+
+BIGRAM_SENTIMENT_SHIFT_SQL = with_ctes(*_BASE) + """,
+pol AS (SELECT DISTINCT word, sentiment FROM lexicon_words WHERE lexicon = 'polarity' AND sentiment IS NOT NULL)
+SELECT work_id, count(*) FILTER (sentiment = 'positive') AS positive,
+       count(*) FILTER (sentiment = 'negative') AS negative,
+       count(*) FILTER (sentiment = 'negative') - count(*) FILTER (sentiment = 'positive') AS shift
+FROM bigrams JOIN pol ON word2 = word
+WHERE word1 IN ('not', 'no', 'never', 'without') GROUP BY work_id
+"""

@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.functions.text import floor_div
+from wordloom.functions.text import floor_div, words
 from wordloom.operators.joins import small_side
 from wordloom.operators.ranking import first_k, top_n_per_group
 from wordloom.operators.reshape import pivot_wide
-from wordloom.operators.tokens import word_tokens
+from wordloom.operators.tokens import sentences, word_tokens
 from wordloom.operators.weights import count_by
+from wordloom.plans.lines import ANNOTATED_TOKENS_SQL, SENTENCE_TOKENS_SQL
 from wordloom.plans.reference_sql import LINES_CTE, WORD_RE, WORDS_CTE, with_ctes
 from wordloom.sources import corpus
 from wordloom.sources.lexicons import (
@@ -215,6 +216,46 @@ def comparison_cloud_weights(
     )
 
 
+def sentence_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Positive minus negative polarity words of every sentence that has any."""
+    found = sentences(corpus.book_lines(spark, root, sentence_open=True), "work_id")
+    labels = polarity_words(corpus.lexicon_words(spark, root)).filter(F.col("sentiment").isNotNull())
+    matched = found.select("*", F.explode(words("sentence")).alias("word")).join(
+        labels.withColumnRenamed("sentiment", "label"), "word"
+    )
+    # The sentences already lie by work and number, so this needs no further exchange.
+    return (
+        matched.groupBy("work_id", "sentence_no", "sentence")
+        .agg(
+            F.count(F.when(F.col("label") == "negative", 1)).alias("negative"),
+            F.count(F.when(F.col("label") == "positive", 1)).alias("positive"),
+        )
+        .withColumn("sentiment", F.col("positive") - F.col("negative"))
+    )
+
+
+def chapter_word_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each chapter's words that carry each emotion label, labels without a match included.
+
+    Words are counted per chapter and set of labels in one pass over the text;
+    a chapter has at most as many such counts as the lexicon has label sets.
+    """
+    emotion = emotion_words(corpus.lexicon_words(spark, root)).filter(F.col("sentiment").isNotNull())
+    every = emotion.agg(F.collect_set("sentiment")).scalar()
+    sets = small_side(emotion.groupBy("word").agg(F.sort_array(F.collect_set("sentiment")).alias("labels")))
+    lines = corpus.book_lines(spark, root, chapters=True).filter(F.col("chapter") > 0)
+    counts = count_by(word_tokens(lines, ["work_id", "chapter"]).join(sets, "word", "left"), ["work_id", "chapter", "labels"])
+    chapters = counts.groupBy("work_id", "chapter").agg(
+        F.sum("n").alias("words"), F.collect_list(F.struct("labels", "n")).alias("_sets")
+    )
+    carried = F.filter("_sets", lambda s: F.array_contains(s.labels, F.col("sentiment")))
+    return (
+        chapters.withColumn("sentiment", F.explode(every))
+        .withColumn("n", F.aggregate(carried, F.lit(0).cast("bigint"), lambda total, s: total + s.n))
+        .select("work_id", "chapter", "sentiment", "n", "words", (F.col("n") / F.col("words")).alias("share"))
+    )
+
+
 def most_negative_chapter(spark: SparkSession, root: str) -> DataFrame:
     """Each work's chapter(s) with the highest share of negative words, ties kept."""
     lines = corpus.book_lines(spark, root, chapters=True)
@@ -373,3 +414,22 @@ FROM lexicon_words WHERE lexicon = 'emotion' AND sentiment IS NOT NULL AND word
 STOP_WORD_LIST_SQL = """
 SELECT DISTINCT word, lexicon FROM stop_words WHERE word IS NOT NULL
 """
+
+SENTENCE_SENTIMENT_SQL = f"""
+WITH sentences AS ({SENTENCE_TOKENS_SQL}),
+w AS (SELECT work_id, sentence_no, sentence, unnest(regexp_extract_all(sentence, '{WORD_RE}')) AS word FROM sentences),
+pol AS (SELECT DISTINCT word, sentiment FROM lexicon_words WHERE lexicon = 'polarity' AND sentiment IS NOT NULL)
+SELECT work_id, sentence_no, sentence, count(*) FILTER (sentiment = 'negative') AS negative,
+       count(*) FILTER (sentiment = 'positive') AS positive,
+       count(*) FILTER (sentiment = 'positive') - count(*) FILTER (sentiment = 'negative') AS sentiment
+FROM w JOIN pol USING (word) GROUP BY work_id, sentence_no, sentence
+"""
+
+CHAPTER_WORD_SHARE_SQL = f"""
+WITH w AS (SELECT work_id, chapter, word FROM ({ANNOTATED_TOKENS_SQL}) WHERE chapter > 0),
+emo AS (SELECT DISTINCT word, sentiment FROM lexicon_words WHERE lexicon = 'emotion' AND sentiment IS NOT NULL),
+totals AS (SELECT work_id, chapter, count(*) AS words FROM w GROUP BY 1, 2),
+found AS (SELECT work_id, chapter, sentiment, count(*) AS n FROM w JOIN emo USING (word) GROUP BY 1, 2, 3)
+SELECT work_id, chapter, sentiment, coalesce(n, 0) AS n, words, coalesce(n, 0) / words AS share
+FROM totals CROSS JOIN (SELECT DISTINCT sentiment FROM emo) LEFT JOIN found USING (work_id, chapter, sentiment)
+"""
