@@ -117,17 +117,17 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     base = float(total + distinct + 1)
 
     def asked(column) -> tuple[list, np.ndarray, np.ndarray]:
-        """Tokens of a unit with its distinct words and pairs, both sorted."""
+        """Tokens of a unit with the keys of all its words and of all pairs inside a text, in order."""
         found = list(tokens(column))
         every = np.concatenate([k for _, k, _ in found])
-        pairs = np.concatenate([pair_keys(k)[t[1:] == t[:-1]] for _, k, t in found])
-        return found, np.unique(every), np.unique(pairs)
+        return found, every, np.concatenate([pair_keys(k)[t[1:] == t[:-1]] for _, k, t in found])
 
     def ask(table: pa.Table) -> pa.Table:
         found, every, pairs = asked(table["text"])
         learn = table["learn"].to_numpy()
-        learnt = [pair_keys(k)[(t[1:] == t[:-1]) & learn[first + t[:-1]]] for first, k, t in found]
-        keys, counts = np.unique(np.concatenate(learnt), return_counts=True)
+        learnt = np.concatenate([learn[first + t[:-1]][t[1:] == t[:-1]] for first, _, t in found])
+        keys, counts = np.unique(pairs[learnt], return_counts=True)
+        every, pairs = words.distinct(every), words.distinct(pairs)
         count = np.zeros(len(pairs), dtype=np.int64)
         count[np.searchsorted(pairs, keys)] = counts
         w, p = _shares(every, parts), _shares(pairs, parts)
@@ -158,18 +158,23 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         found, every, pairs = asked(table["text"])
+        every, word_at = np.unique(every, return_inverse=True)
+        pairs, pair_at = np.unique(pairs, return_inverse=True)
         order = np.argsort(answers["part"].to_numpy())
         answers = answers.take(pa.array(order))
         count, code = np.zeros(len(every), dtype=np.int64), np.zeros(len(pairs), dtype=np.uint8)
         count[np.concatenate(_shares(every, parts))] = _read(answers["counts"], np.int64)
         code[np.concatenate(_shares(pairs, parts))] = _read(answers["codes"], np.uint8)
         n, k, b, s = (np.zeros(table.num_rows) for _ in range(4))
+        words_done = pairs_done = 0
         for first, keys, text in found:
-            c = count[np.searchsorted(every, keys)]
+            c = count[word_at[words_done : words_done + len(keys)]]
+            words_done += len(keys)
             alone = (c + 1) / base
             p = alone.copy()
             inside = np.flatnonzero(text[1:] == text[:-1])
-            met = restore(code[np.searchsorted(pairs, pair_keys(keys)[inside])])
+            met = restore(code[pair_at[pairs_done : pairs_done + len(inside)]])
+            pairs_done += len(inside)
             p[inside + 1] = (met + MASS * alone[inside + 1]) / (c[inside] + MASS)
             row = first + text
             n += np.bincount(row, minlength=len(n))

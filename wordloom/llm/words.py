@@ -44,6 +44,14 @@ def _power_table(n: int) -> np.ndarray:
     return _powers
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; sorting keys is many times faster than hashing them."""
+    values = np.sort(values)
+    first = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return values[first]
+
+
 class Pack(NamedTuple):
     """Some consecutive texts in one buffer, a blank after each."""
 
