@@ -54,7 +54,7 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
         edge = np.searchsorted(found.text, np.arange(len(pack.bounds)))
         for a, b in zip(edge[:-1], edge[1:]):
             if b - a >= SHINGLE:
-                yield np.unique(shingles[a : b - SHINGLE + 1])
+                yield words.distinct(shingles[a : b - SHINGLE + 1])
             else:
                 yield words.window_keys(found.keys[a:b], b - a) if b > a else found.keys[:0]
 
