@@ -17,7 +17,7 @@ from wordloom.operators.graph import connected_components
 from wordloom.operators.pairs import pairwise_count, pairwise_phi
 from wordloom.operators.ranking import levels_by_value
 from wordloom.operators.scan import block_by, ordered_scan
-from wordloom.operators.tokens import ngram_columns, sentences, text_ngrams, text_segments
+from wordloom.operators.tokens import sentences, sequence_ngrams, text_ngrams, text_segments
 from wordloom.sources.lines import number_lines
 
 # Made-up lines for the tests, with the awkward cases the tokenizer must handle.
@@ -84,20 +84,19 @@ def test_ordered_scan_matches_python_across_blocks(spark):
 
 def test_ngrams_match_python_across_blocks(spark):
     rng = random.Random(3)
-    vocab = ["a", "b", "c", "d"]
-    rows = []
-    for unit, size in ((1, 1), (2, 2), (3, 37)):
-        for seq in range(1, size + 1):
-            rows.append((unit, seq, rng.choice(vocab)))
-    tokens = spark.createDataFrame(rows, "work_id int, seq bigint, word string")
-    for n in (2, 3):
-        got = sorted(tuple(r) for r in ngram_columns(tokens, n, block_bits=2).collect())
-        want = []
-        for unit in (1, 2, 3):
-            ws = [w for u, _, w in rows if u == unit]
-            for i in range(len(ws) - n + 1):
-                want.append((unit, i + 1, *ws[i : i + n]))
-        assert got == sorted(want)
+    texts = {1: ["alone"], 2: ["two words"], 3: ["", None], 4: [], 5: ["a b c d e f g h", None, "i", "", "...", "j"]}
+    for _ in range(60):
+        size = rng.choice([0, 0, 1, 1, 2, 9])
+        texts[4].append(" ".join(rng.choice("abcd") for _ in range(size)))
+    lines = number_lines(_raw_lines(spark, texts), chapters=False, word_offsets=True)
+    for n in (1, 2, 3, 6):
+        for bits in (0, 2, 12):
+            got = sorted(tuple(r) for r in sequence_ngrams(lines, n, block_bits=bits).collect())
+            want = []
+            for unit, ts in texts.items():
+                ws = [w for t in ts for w in py_words(t)]
+                want += [(unit, i + 1, *ws[i : i + n]) for i in range(len(ws) - n + 1)]
+            assert got == sorted(want), (n, bits)
 
 
 def _raw_lines(spark, texts_by_work):

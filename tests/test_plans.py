@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tests.conftest import data_dir
-from wordloom.plans import frequency, sentiment
+from wordloom.plans import frequency, lines, ngrams, sentiment
 
 
 def _plan(df) -> str:
@@ -24,6 +24,30 @@ def test_tf_idf_reads_only_needed_columns_and_hash_aggregates(spark):
     assert "ingested_at" not in plan
 
 
+def test_line_ordered_queries_read_and_tokenize_the_text_once(spark):
+    for query in (lines.corpus_lines, sentiment.sentiment_arc, ngrams.bigram_counts):
+        spark.conf.set("spark.sql.adaptive.enabled", "false")  # the static plan shows reused exchanges
+        try:
+            plan = _plan(query(spark, data_dir("sf0.001")))
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
+        scans = [line for line in plan.splitlines() if "FileScan" in line and "line_no" in line]
+        assert sum("text:string" in line or "text#" in line for line in scans) == 1, query.__name__
+        assert "ReusedExchange" in plan
+        assert plan.count("regexp_extract_all(") <= 1, query.__name__
+
+
+def test_ngrams_exchange_lines_not_single_words(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(ngrams.bigram_counts(spark, data_dir("sf0.001"))).splitlines()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    cut = next(i for i, line in enumerate(plan) if "Generate posexplode" in line)
+    above = [line for line in plan[:cut] if "Exchange" in line]
+    assert len(above) == 1 and "bigram" in above[0]  # only the counted bigrams move after the cut
+
+
 def test_overall_top_k_limits_each_task_before_the_single_partition(spark):
     plan = _plan(frequency.top_tf_idf_overall(spark, data_dir("sf0.001")))
     assert plan.count("WindowGroupLimit") >= 2

@@ -12,7 +12,9 @@ scan runs in two levels:
 
 The shuffle on ``(group, block)`` is shared by the in-block window, the block
 totals and the join, so the whole scan costs one exchange of the rows plus one
-exchange of the (tiny) block table.
+exchange of the (tiny) block table. Spark shares it when all of them read the
+same rows and columns, so rows without a group or place are dropped before it
+and the join keys cannot be null: otherwise each branch would get its own filter.
 """
 
 from __future__ import annotations
@@ -36,7 +38,6 @@ def ordered_scan(
     exclusive_sums: Mapping[str, Column] | None = None,
     carry_last: Mapping[str, Column] | None = None,
     drop_repeats_of: str | None = None,
-    derive: Mapping[str, Column] | None = None,
     block_levels: int = 2,
     upper_bits: int = BLOCK_BITS,
 ) -> DataFrame:
@@ -55,11 +56,7 @@ def ordered_scan(
     ``drop_repeats_of`` names a key whose repeated rows are exact copies; all
     but one are dropped before numbering, without a shuffle of their own.
 
-    ``derive`` adds columns computed after the rows are exchanged by
-    ``(group, block)``, so costly expressions (tokenizing a line) run in the
-    many tasks after the shuffle, not in the scan tasks before it; the other
-    expressions may refer to them. The exchange is the one the in-block
-    window needs anyway, so this adds no shuffle.
+    Rows whose group or block is null have no place in any order and are left out.
 
     ``block_levels`` is how many times the scan is cut into blocks. With two
     levels the block table itself is scanned in blocks of blocks, so even a
@@ -74,10 +71,10 @@ def ordered_scan(
     order = list(order)
     blk = f"_scan_block{block_levels}"
 
-    derive = dict(derive or {})
-    x = df.withColumn(blk, block_of).repartition(*group, blk)
-    for name, expr in derive.items():
-        x = x.withColumn(name, expr)
+    placed = df.filter(block_of.isNotNull())
+    for name in group:
+        placed = placed.filter(F.col(name).isNotNull())
+    x = placed.withColumn(blk, F.coalesce(block_of, F.lit(0))).repartition(*group, blk)
     in_block = Window.partitionBy(*group, blk).orderBy(*order)
     upto_here = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before_here = in_block.rowsBetween(Window.unboundedPreceding, -1)
@@ -188,7 +185,7 @@ def ordered_scan(
         outs.append((F.col(f"_off_sum_{name}") + F.col(f"_scan_e_{name}")).alias(name))
     for name in carry_cols:
         outs.append(F.coalesce(F.col(f"_scan_l_{name}"), F.col(f"_off_last_{name}")).alias(name))
-    return y.select(*df.columns, *derive, *outs)
+    return y.select(*df.columns, *outs)
 
 
 def block_by(col: str, bits: int = BLOCK_BITS) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wordloom.functions.text import SEGMENT_PATTERN, SENTENCE_PATTERN, words
 from wordloom.operators.scan import block_by, ordered_scan
 
-NGRAM_BLOCK_BITS = 14
+NGRAM_BLOCK_BITS = 12
 
 
 def word_tokens(
@@ -40,50 +40,55 @@ def word_tokens(
     )
 
 
-def sequence_tokens(lines: DataFrame, unit: str = "work_id") -> DataFrame:
-    """Words of each unit in one sequence: ``(unit, seq, word)``, seq 1-based.
-
-    ``lines`` must hold ``words`` and ``word_offset`` (see ``number_lines``).
-    """
-    return lines.select(
-        unit, "word_offset", F.posexplode("words").alias("_pos", "word")
-    ).select(unit, (F.col("word_offset") + F.col("_pos") + 1).alias("seq"), "word")
-
-
-def ngram_columns(
-    tokens: DataFrame, n: int, unit: str = "work_id", *, block_bits: int = NGRAM_BLOCK_BITS
+def sequence_ngrams(
+    lines: DataFrame, n: int, unit: str = "work_id", *, block_bits: int = NGRAM_BLOCK_BITS
 ) -> DataFrame:
     """Every run of ``n`` consecutive words of a unit: ``(unit, position, word1..wordN)``.
 
-    Tokens are cut into blocks of consecutive positions; the first ``n - 1``
-    words of each block are copied into the previous block, so a window with
-    ``lead`` inside a block sees every run that starts there. Work is spread
-    over blocks, not over units, so one huge unit does not become one task.
+    ``lines`` must hold ``words``, ``word_offset`` and ``filled_before`` (see
+    ``number_lines``). Runs are cut from each line's own word array, extended
+    by the next ``n - 1`` words of the unit, so lines are exchanged, never
+    single words. Lines with words are cut into blocks of consecutive ones; the
+    first words of each block's first lines are copied into the previous block,
+    so one huge unit does not become one task.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    names = [f"word{i + 1}" for i in range(n)]
-    if n == 1:
-        return tokens.select(unit, F.col("seq").alias("position"), F.col("word").alias("word1"))
-    blk = F.shiftright(F.col("seq") - 1, block_bits)
-    in_head = (F.col("seq") - 1).bitwiseAND((1 << block_bits) - 1) < (n - 1)
-    x = tokens.select(
-        unit,
-        "seq",
-        "word",
-        blk.alias("_own"),
-        F.explode(
-            F.when(in_head & (blk > 0), F.array(blk, blk - 1)).otherwise(F.array(blk))
-        ).alias("_blk"),
+    more = n - 1
+    rows = lines.filter(F.size("words") > 0).select(unit, "filled_before", "word_offset", "words")
+    if more == 0:
+        return _runs(rows.withColumn("_run_words", F.col("words")), n, [unit])
+    bits = max(block_bits, more.bit_length())
+    block = F.shiftright("filled_before", bits)
+    needed_before = (F.col("filled_before").bitwiseAND((1 << bits) - 1) < more) & (block > 0)
+    spread = rows.withColumn("_own", block).withColumn(
+        "_block", F.explode(F.when(needed_before, F.array(block, block - 1)).otherwise(F.array(block)))
     )
-    w = Window.partitionBy(unit, "_blk").orderBy("seq")
-    cols = [F.col("word").alias("word1")] + [
-        F.lead("word", k).over(w).alias(names[k]) for k in range(1, n)
-    ]
-    return (
-        x.select(unit, "seq", "_own", "_blk", *cols)
-        .filter((F.col("_own") == F.col("_blk")) & F.col(names[-1]).isNotNull())
-        .select(unit, F.col("seq").alias("position"), *names)
+    head = F.slice("words", 1, more)
+    in_block = Window.partitionBy(unit, "_block").orderBy("filled_before")
+    none = F.array().cast("array<string>")
+    following = F.flatten(
+        F.array(*[F.coalesce(F.lead("_head", k).over(in_block), none) for k in range(1, n)])
+    )
+    extended = (
+        spread.withColumn("_head", head)
+        .withColumn("words", F.when(F.col("_own") == F.col("_block"), F.col("words")))
+        .withColumn("_following", following)
+        .filter(F.col("words").isNotNull())
+        .withColumn("_run_words", F.concat("words", F.slice("_following", 1, more)))
+    )
+    return _runs(extended, n, [unit])
+
+
+def _runs(rows: DataFrame, n: int, keep: Sequence[str]) -> DataFrame:
+    """Runs of ``n`` words of ``_run_words``, with their 1-based position after ``word_offset``."""
+    count = F.greatest(F.size("_run_words") - (n - 1), F.lit(0))
+    names = [f"word{i + 1}" for i in range(n)]
+    shifted = [F.slice("_run_words", i + 1, count).alias(name) for i, name in enumerate(names)]
+    return rows.select(*keep, "word_offset", F.posexplode(F.arrays_zip(*shifted)).alias("_at", "_run")).select(
+        *keep,
+        (F.col("word_offset") + F.col("_at") + 1).alias("position"),
+        *[F.col("_run")[name].alias(name) for name in names],
     )
 
 
@@ -95,13 +100,8 @@ def text_ngrams(texts: DataFrame, n: int, keep: Sequence[str] = (), *, text: str
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    rows = texts.select(*keep, words(text).alias("_words"))
-    runs = F.greatest(F.size("_words") - (n - 1), F.lit(0))
-    names = [f"word{i + 1}" for i in range(n)]
-    shifted = [F.slice("_words", i + 1, runs).alias(name) for i, name in enumerate(names)]
-    return rows.select(*keep, F.explode(F.arrays_zip(*shifted)).alias("_run")).select(
-        *keep, *[F.col("_run")[name].alias(name) for name in names]
-    )
+    rows = texts.select(*keep, words(text).alias("_run_words"), F.lit(0).alias("word_offset"))
+    return _runs(rows, n, keep).drop("position")
 
 
 def text_segments(texts: DataFrame, pattern: str, key: str, *, text: str = "text") -> DataFrame:

@@ -12,11 +12,10 @@ from wordloom.operators.tokens import (
     chapter_segments as cut_segments,
 )
 from wordloom.operators.tokens import (
-    ngram_columns,
     ngram_text,
     segment_counts,
     sentences,
-    sequence_tokens,
+    sequence_ngrams,
     word_tokens,
 )
 from wordloom.plans.reference_sql import LINES_CTE, SEQ_CTE, WORD_RE, WORDS_CTE, with_ctes
@@ -139,7 +138,7 @@ def chapters_per_book(spark: SparkSession, root: str) -> DataFrame:
 
 def work_ngrams(lines: DataFrame, n: int) -> DataFrame:
     """``(work_id, position, word1..wordN)`` over each work's word sequence."""
-    return ngram_columns(sequence_tokens(lines, "work_id"), n, "work_id")
+    return sequence_ngrams(lines, n, "work_id")
 
 
 def ngram_tokens(spark: SparkSession, root: str, n: int = 2) -> DataFrame:

@@ -27,19 +27,20 @@ def number_lines(
 
     Repeated ``line_id`` rows are exact copies; they are dropped inside the
     same exchange that numbers the lines. With ``word_offsets`` the result also
-    holds ``words`` (the line's word array) and ``word_offset`` (the number of
-    words of the work before this line), which places every word of a work in
-    one sequence for n-grams. With ``sentence_open`` it holds whether the
+    holds ``words`` (the line's word array), ``word_offset`` (the number of
+    words of the work before this line) and ``filled_before`` (the number of
+    earlier lines with words), which place every word of a work in one
+    sequence for n-grams. With ``sentence_open`` it holds whether the
     running text before the line ends inside a sentence.
     """
     sums = {}
     exclusive = {}
-    derive = {}
     if chapters:
         sums["chapter"] = is_heading("text")
     if word_offsets:
-        derive["words"] = words("text")
+        raw = raw.withColumn("words", words("text"))
         exclusive["word_offset"] = F.size("words")
+        exclusive["filled_before"] = F.size("words") > 0
     carry = {"sentence_open": sentence_state(F.col("text"))} if sentence_open else {}
     out = ordered_scan(
         raw,
@@ -51,7 +52,6 @@ def number_lines(
         exclusive_sums=exclusive,
         carry_last=carry,
         drop_repeats_of="line_id",
-        derive=derive,
     )
     if sentence_open:
         out = out.withColumn("sentence_open", F.coalesce("sentence_open", F.lit(False)))
