@@ -5,8 +5,8 @@ text is cut into pieces by a split pattern; a piece that is a token is encoded
 as that token, any other piece starts as single bytes, and the adjacent pair of
 lowest rank (the leftmost, if several) is contracted until no pair is a token.
 
-Spark cuts the texts. Each task keeps the distinct pieces it has met and lets an
-in-process DuckDB contract the new ones: one recursive query joins the pairs of
+Spark cuts the texts. Each worker process keeps the distinct pieces it has met,
+across the tasks it runs, and lets an in-process DuckDB contract the new ones: one recursive query joins the pairs of
 all words with the merge table at once, so the number of steps is the longest
 word's, not the sum over words. Decoding joins token positions with the rank
 table and aggregates the bytes in order.
@@ -30,7 +30,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, Stru
 SPLIT_PATTERN = (
     r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-# Distinct pieces a task remembers before it starts afresh; it only saves work.
+# Distinct pieces a worker remembers before it starts afresh; it only saves work.
 REMEMBERED = 1_000_000
 # Pieces above this many bytes contract every occurrence of a pair per step where that is safe.
 LONG_PIECE = 64
@@ -112,9 +112,8 @@ def rank_table(content: bytes) -> Ranks:
     return Ranks(content)
 
 
-
 class Coder:
-    """A task's own DuckDB with the merge and rank tables."""
+    """A worker's own DuckDB with the merge and rank tables."""
 
     def __init__(self, ranks: Ranks) -> None:
         self.ranks = ranks
@@ -192,13 +191,19 @@ class Coder:
         return out
 
 
+@cache
+def worker_coder(content: bytes) -> Coder:
+    """The coder of this worker process, which runs one task at a time."""
+    return Coder(rank_table(content))
+
+
 def pieces_of(text: Column) -> Column:
     """A text's pieces in order; null gives none."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0))
 
 
 def _with_column(df: DataFrame, source: Column, name: str, kind: DataType, make, ranks: bytes) -> DataFrame:
-    """``df`` plus a column that a task's ``Coder`` computes from ``source``; the name is replaced if taken."""
+    """``df`` plus a column that a worker's ``Coder`` computes from ``source``; the name is replaced if taken."""
     kept = df.drop(name)
     sent = df.sparkSession.sparkContext.broadcast(ranks)
     given = kept.withColumn("__coded", source)
@@ -206,7 +211,7 @@ def _with_column(df: DataFrame, source: Column, name: str, kind: DataType, make,
     schema = StructType([*kept.schema.fields, StructField(name, kind)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = Coder(rank_table(sent.value))
+        coder = worker_coder(sent.value)
         for batch in batches:
             for part in _slices(batch):
                 made = make(coder, part.column(part.num_columns - 1))
