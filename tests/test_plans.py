@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tests.conftest import data_dir
+from wordloom.operators.ranking import first_k
 from wordloom.plans import frequency, lines, ngrams, sentiment
 
 
@@ -53,6 +56,14 @@ def test_overall_top_k_limits_each_task_before_the_single_partition(spark):
     assert plan.count("WindowGroupLimit") >= 2
 
 
+def test_first_k_limits_each_task_for_large_k(spark):
+    numbers = spark.range(10_000).select((F.col("id") * 7919 % 10_007).alias("v"))
+    top = first_k(numbers, [F.desc("v")], 2000)
+    assert "TakeOrderedAndProject(limit=2000" in _plan(top)
+    want = sorted((i * 7919 % 10_007 for i in range(10_000)), reverse=True)[:2000]
+    assert [tuple(r) for r in top.orderBy("rank").collect()] == [(v, i + 1) for i, v in enumerate(want)]
+
+
 def test_lexicon_is_broadcast_to_the_tokens(spark):
     plan = _plan(sentiment.sentiment_arc(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan

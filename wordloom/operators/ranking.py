@@ -42,10 +42,11 @@ def top_n(df: DataFrame, by: str, k: int, *, descending: bool = True) -> DataFra
 def first_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
     """Exactly ``k`` rows by a total order, numbered 1..k in ``rank``.
 
-    Runs as a distributed top-k (partial limit per task, one small merge).
+    Every task keeps its own first ``k`` rows, for any ``k``; only those are
+    merged and numbered in one task.
     """
     w = Window.orderBy(*order)
-    return df.withColumn(rank, F.row_number().over(w).cast("bigint")).filter(F.col(rank) <= k)
+    return df.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(w).cast("bigint"))
 
 
 def levels_by_value(df: DataFrame, label: str, value: str, level: str = "level") -> DataFrame:
