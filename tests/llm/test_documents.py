@@ -143,6 +143,23 @@ def test_license_notices(spark):
     assert next(r for r in found if r.text == texts[0]).places[0].start == 1
 
 
+def test_license_notices_in_other_words(spark):
+    """The key phrase decides, also where the rest of the notice differs or its words are frequent."""
+    wordings = [
+        ("apache-2.0", "Apache License, Version 2.0", 5 / 8),
+        ("mit", "Licensed under the MIT License", 4 / 5),
+        ("mit", "MIT License", 2 / 5),
+        ("cc-by-nc", "shared as CC BY-NC 3.0", 4 / 7),
+        ("mpl-2.0", "Mozilla Public License 1.1", 3 / 6),
+        ("bsd", "Redistribution and use in source and binary forms is allowed", 8 / 14),
+    ]
+    common = ["mit license"] * 9 + ["cc by nc"] * 9 + ["mozilla public license"] * 9
+    rows = list(enumerate([text for _, text, _ in wordings] + common))
+    found = {r.id: r.found for r in licenses.scan_licenses(spark.createDataFrame(rows, "id int, text string")).collect()}
+    for i, (label, _, score) in enumerate(wordings):
+        assert [x.score for x in found[i] if x.label == label] == [pytest.approx(score)]
+
+
 def test_quality_separates_labelled_junk(spark):
     rng = random.Random(1)
     words = ["tree", "river", "stone", "walks", "under", "the", "old", "bridge"]

@@ -1,11 +1,12 @@
-"""Find licence notices with a positional index of their rarest words.
+"""Find licence notices with a positional index of the rarest words of their key phrases.
 
 A licence is known by a notice, of which a key phrase is mandatory. The document
-frequency of every word of the notices is counted over all documents, and each
-notice is indexed by its two rarest words and their positions. In a document,
-each occurrence of such a word proposes the place where the notice would start;
-places that both words agree on are verified by comparing the key phrase and
-scored by the share of the notice's words found at their place.
+frequency of every word of the key phrases is counted over all documents, and each
+notice is indexed by the two rarest words of its key phrase and their positions. In
+a document, each occurrence of such a word proposes the place where the notice would
+start; places that both words agree on are verified by comparing the key phrase and
+scored by the share of the notice's words found at their place. So every key phrase
+is found, whatever stands around it and however frequent its words are.
 
 Everything is built from Spark column expressions on the words of one row: no
 Python, no join and no shuffle of texts.
@@ -75,16 +76,21 @@ def scan_licenses(
 
     ``places`` lists (start, label) of every occurrence of a phrase, ``found``
     lists (start, label, score) of every notice or phrase; words count from 0.
+    A notice whose first words are missing can start before the text, below 0.
     Null and empty texts have no words. Columns of these names are replaced.
     """
     every = [*phrases, *notices]
-    vocabulary = sorted({w for n in every for w in n.text.split()})
+    vocabulary = sorted({w for n in every for w in n.key.split()})
     frequency = document_frequencies(docs, vocabulary)
 
+    def key_start(notice: Notice) -> int:
+        own, key = notice.text.split(), notice.key.split()
+        return next(i for i in range(len(own)) if own[i : i + len(key)] == key)
+
     def rarest(notice: Notice) -> list[int]:
-        own = notice.text.split()
-        order = sorted(range(len(own)), key=lambda i: (frequency.get(own[i], 0), own[i], i))
-        return order[:2]
+        own, first = notice.text.split(), key_start(notice)
+        places = range(first, first + len(notice.key.split()))
+        return sorted(places, key=lambda i: (frequency.get(own[i], 0), own[i], i))[:2]
 
     index = {i: rarest(n) for i, n in enumerate(every)}
     rare = sorted({n.text.split()[k] for i, n in enumerate(every) for k in index[i]})
@@ -96,8 +102,7 @@ def scan_licenses(
         return F.transform(at, lambda m: m - offset)
 
     def matches(notice: Notice, places: list[int]) -> Column:
-        own, key = notice.text.split(), notice.key.split()
-        shift = next(i for i in range(len(own)) if own[i : i + len(key)] == key)
+        own, key, shift = notice.text.split(), notice.key.split(), key_start(notice)
         proposed = reduce(F.array_intersect, [starts(own[k], k) for k in places])
 
         def word_at(start: Column, i: int) -> Column:
