@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import base64
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 import tiktoken
@@ -183,6 +185,31 @@ def test_text_scores_prefer_known_pairs(spark):
     assert scores[900].score > scores[901].score
 
 
+def test_text_scores_use_two_words_of_context(spark):
+    """All pairs of both new texts are equally frequent; only the triples tell them apart."""
+    learn = ["old oak falls"] * 400 + ["new oak grows"] * 400
+    texts = [*learn, "old oak falls", "old oak grows"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in ngram_lm.score_texts(docs, docs.doc_id < len(learn)).collect()}
+
+    grams = Counter()
+    for text in learn:
+        own = (*text.split(), "")
+        grams.update(own[i : i + n] for n in (1, 2, 3) for i in range(len(own) - n + 1))
+
+    def probability(gram):
+        if len(gram) == 1:
+            return (grams[gram] + 1) / (3200 + 6 + 1)
+        mass = ngram_lm.MASS[len(gram)]
+        return (grams[gram] + mass * probability(gram[1:])) / (grams[gram[:-1]] + mass)
+
+    for i in (len(learn), len(learn) + 1):
+        own = (*texts[i].split(), "")
+        want = sum(math.log10(probability(own[max(0, k - 2) : k + 1])) for k in range(len(own)))
+        assert scores[i] == pytest.approx(want, abs=0.05)
+    assert scores[len(learn)] > scores[len(learn) + 1] + 0.1
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")

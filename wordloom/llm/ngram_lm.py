@@ -1,12 +1,14 @@
-"""Score texts by a smoothed bigram language model learnt from the corpus itself.
+"""Score texts by a smoothed trigram language model learnt from the corpus itself.
 
-Tokens are the lower-cased words of a text and one end. Counts of words and of
-word pairs are dealt to tasks by key, so no task holds the vocabulary and frequent
-words do not pile up: each task keeps its share of the pairs in an Elias-Fano trie
-with counts quantised to one byte. Texts are shuffled once into units; a unit asks
-for its distinct words and pairs and puts the scores of its texts together:
+Tokens are the lower-cased words of a text and one end. Counts of words, pairs and
+triples are dealt to tasks by key, so no task holds the vocabulary and frequent
+words do not pile up: each task keeps its share of the pairs and triples in an
+Elias-Fano trie with counts quantised to one byte. Texts are shuffled once into
+units; a unit asks for its distinct words, pairs and triples and puts the scores of
+its texts together:
 
-    p(w | v) = (pairs(v, w) + MASS * p(w)) / (count(v) + MASS)
+    p(w | u, v) = (triples(u, v, w) + MASS[3] * p(w | v)) / (pairs(u, v) + MASS[3])
+    p(w | v) = (pairs(v, w) + MASS[2] * p(w)) / (count(v) + MASS[2])
     p(w) = (count(w) + 1) / (tokens + vocabulary + 1)
 """
 
@@ -23,8 +25,8 @@ from wordloom.llm import words
 from wordloom.llm.elias_fano import PairTrie
 from wordloom.session import stored
 
-# Weight of the word probability beside a context's own pairs, in tokens.
-MASS = 1000.0
+# For pairs and triples: weight of the next shorter context's probability beside a context's own counts, in tokens.
+MASS = {2: 1000.0, 3: 10.0}
 UNIT_BYTES = 8 << 20
 END = np.uint64(0x5851F42D4C957F2D)
 # Codes 1 to 255 stand for counts that grow by this factor.
@@ -51,10 +53,15 @@ def tokens(column) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield pack.first, np.insert(found.keys, ends, END), np.insert(found.text, ends, np.arange(len(ends)))
 
 
-def pair_keys(keys: np.ndarray) -> np.ndarray:
-    """Key of every two adjacent tokens: 24 bits of the context, 40 of the successor in it."""
-    pair = words.window_keys(keys, 2)
-    return (words.mix(keys[:-1]) >> np.uint64(40) << np.uint64(40)) | (pair >> np.uint64(24))
+def gram_keys(keys: np.ndarray, size: int) -> np.ndarray:
+    """Key of every ``size`` adjacent tokens: 24 bits of the context, 40 of the successor in it."""
+    context, gram = words.window_keys(keys[:-1], size - 1), words.window_keys(keys, size)
+    return (words.mix(context) >> np.uint64(40) << np.uint64(40)) | (gram >> np.uint64(24))
+
+
+def inside(text: np.ndarray, size: int) -> np.ndarray:
+    """Positions from which ``size`` adjacent tokens belong to one text."""
+    return np.flatnonzero(text[size - 1 :] == text[: len(text) - size + 1]) if len(text) >= size else np.zeros(0, dtype=np.int64)
 
 
 def _sum(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +107,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every document row.
 
     The model learns from the rows where ``learn`` is true. ``base_score`` is the
-    text's log10 probability by single words, ``score`` by pairs. Null and empty
+    text's log10 probability by single words, ``score`` by triples. Null and empty
     texts have one token, the end. Repeated rows are learnt from and scored as
     often as they occur.
     """
@@ -117,65 +124,70 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     base = float(total + distinct + 1)
 
     def asked(column) -> tuple[list, np.ndarray, np.ndarray]:
-        """Tokens of a unit with the keys of all its words and of all pairs inside a text, in order."""
+        """Tokens of a unit with the keys of all its words and, pack by pack, of all pairs and triples inside a text."""
         found = list(tokens(column))
         every = np.concatenate([k for _, k, _ in found])
-        return found, every, np.concatenate([pair_keys(k)[t[1:] == t[:-1]] for _, k, t in found])
+        return found, every, np.concatenate([gram_keys(k, n)[inside(t, n)] for _, k, t in found for n in MASS])
 
     def ask(table: pa.Table) -> pa.Table:
-        found, every, pairs = asked(table["text"])
+        found, every, grams = asked(table["text"])
         learn = table["learn"].to_numpy()
-        learnt = np.concatenate([learn[first + t[:-1]][t[1:] == t[:-1]] for first, _, t in found])
-        keys, counts = np.unique(pairs[learnt], return_counts=True)
-        every, pairs = words.distinct(every), words.distinct(pairs)
-        count = np.zeros(len(pairs), dtype=np.int64)
-        count[np.searchsorted(pairs, keys)] = counts
-        w, p = _shares(every, parts), _shares(pairs, parts)
+        learnt = np.concatenate([learn[first + t[inside(t, n)]] for first, _, t in found for n in MASS])
+        keys, counts = np.unique(grams[learnt], return_counts=True)
+        every, grams = words.distinct(every), words.distinct(grams)
+        count = np.zeros(len(grams), dtype=np.int64)
+        count[np.searchsorted(grams, keys)] = counts
+        w, g = _shares(every, parts), _shares(grams, parts)
         return pa.table(
             {
                 "part": pa.array(range(parts), pa.int64()),
                 "unit": pa.array([table["unit"][0].as_py()] * parts, pa.int64()),
                 "words": [every[s].tobytes() for s in w],
-                "pairs": [pairs[s].tobytes() for s in p],
-                "counts": [count[s].astype(np.uint32).tobytes() for s in p],
+                "grams": [grams[s].tobytes() for s in g],
+                "counts": [count[s].astype(np.uint32).tobytes() for s in g],
             }
         )
 
     def answer(table: pa.Table, counted: pa.Table) -> pa.Table:
         keys, counts = _read(counted["keys"], np.uint64), _read(counted["counts"], np.int64)
-        pairs, seen = _sum(_read(table["pairs"], np.uint64), _read(table["counts"], np.uint32).astype(float))
-        trie = PairTrie(pairs[seen > 0], quantise(seen[seen > 0]))
+        grams, seen = _sum(_read(table["grams"], np.uint64), _read(table["counts"], np.uint32).astype(float))
+        trie = PairTrie(grams[seen > 0], quantise(seen[seen > 0]))
         out: dict[str, list] = {"part": table["part"].to_pylist(), "unit": table["unit"].to_pylist(), "counts": [], "codes": []}
-        for own, pair in zip(table["words"].to_pylist(), table["pairs"].to_pylist()):
+        for own, gram in zip(table["words"].to_pylist(), table["grams"].to_pylist()):
             own = np.frombuffer(own, dtype=np.uint64)
             found = np.zeros(len(own), dtype=np.int64)
             if len(keys):
                 at = np.searchsorted(keys, own).clip(max=len(keys) - 1)
                 found = np.where(keys[at] == own, counts[at], 0)
             out["counts"].append(found.tobytes())
-            out["codes"].append(trie.get(np.frombuffer(pair, dtype=np.uint64)).tobytes())
+            out["codes"].append(trie.get(np.frombuffer(gram, dtype=np.uint64)).tobytes())
         return pa.table(out)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        found, every, pairs = asked(table["text"])
+        found, every, grams = asked(table["text"])
         every, word_at = np.unique(every, return_inverse=True)
-        pairs, pair_at = np.unique(pairs, return_inverse=True)
+        grams, gram_at = np.unique(grams, return_inverse=True)
         order = np.argsort(answers["part"].to_numpy())
         answers = answers.take(pa.array(order))
-        count, code = np.zeros(len(every), dtype=np.int64), np.zeros(len(pairs), dtype=np.uint8)
+        count, code = np.zeros(len(every), dtype=np.int64), np.zeros(len(grams), dtype=np.uint8)
         count[np.concatenate(_shares(every, parts))] = _read(answers["counts"], np.int64)
-        code[np.concatenate(_shares(pairs, parts))] = _read(answers["codes"], np.uint8)
+        code[np.concatenate(_shares(grams, parts))] = _read(answers["codes"], np.uint8)
         n, k, b, s = (np.zeros(table.num_rows) for _ in range(4))
-        words_done = pairs_done = 0
+        words_done = grams_done = 0
         for first, keys, text in found:
             c = count[word_at[words_done : words_done + len(keys)]]
             words_done += len(keys)
             alone = (c + 1) / base
             p = alone.copy()
-            inside = np.flatnonzero(text[1:] == text[:-1])
-            met = restore(code[pair_at[pairs_done : pairs_done + len(inside)]])
-            pairs_done += len(inside)
-            p[inside + 1] = (met + MASS * alone[inside + 1]) / (c[inside] + MASS)
+            context = c  # how often the tokens before were followed by any
+            for size, mass in MASS.items():
+                at = inside(text, size)
+                met = np.zeros(len(keys))
+                met[at] = restore(code[gram_at[grams_done : grams_done + len(at)]])
+                grams_done += len(at)
+                last = at + size - 1
+                p[last] = (met[at] + mass * p[last]) / (context[at] + mass)
+                context = met
             row = first + text
             n += np.bincount(row, minlength=len(n))
             k += np.bincount(row, c > 0, len(n))
@@ -184,7 +196,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         return pa.table({"doc_id": table["doc_id"], "n_tokens": n.astype(np.int64), "n_known": k.astype(np.int64), "base_score": b, "score": s})
 
     units = texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("unit"), "doc_id", "learn", "text").groupBy("unit")
-    asks = units.applyInArrow(ask, "part long, unit long, words binary, pairs binary, counts binary")
+    asks = units.applyInArrow(ask, "part long, unit long, words binary, grams binary, counts binary")
     answers = asks.groupBy("part").cogroup(vocabulary.groupBy("part")).applyInArrow(answer, "part long, unit long, counts binary, codes binary")
     scored = units.cogroup(answers.groupBy("unit")).applyInArrow(score, SCORES)
     return scored.withColumn("train_tokens", F.lit(total).cast("long"))
