@@ -106,6 +106,17 @@ def test_similar_groups(docs, rows):
         assert groups[i] == (len(own), min(ids, default=None))
 
 
+def test_similar_groups_link_edited_copies_without_an_id(spark):
+    rows = []
+    for i in range(8):
+        base = [f"w{i}x{k}" for k in range(80 + i)]
+        edited = [*base[:40], "changed", *base[41:]]
+        rows += [(i, " ".join(base)), (None, " ".join(edited)), (None, " ".join(edited))]
+    found = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(j, 76 + i, i) for i in range(8) for j in (i, None, None)]
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=repr) == sorted(want, key=repr)
+
+
 def test_leaked_items(spark, docs, rows):
     text = rows[6][1].split()
     items = [

@@ -148,8 +148,8 @@ def may_link(percent: int) -> Column:
 def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The (src, dst) pairs of nodes whose full sets reach the similarity."""
     ends = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    wanted = ends.join(nodes.select("node", "doc_id"), "node").select("doc_id").distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    wanted = ends.join(nodes.select("node", "row"), "node").select("row")
+    texts = docs.select(row_key().alias("row"), F.col("text").cast("binary"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,7 +159,8 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int)
                 names=["node", "members"],
             )
 
-    members = texts.join(small_side(wanted), "doc_id", "left_semi").mapInArrow(sets, "node long, members binary")
+    members = texts.join(small_side(wanted), "row", "left_semi").mapInArrow(sets, "node long, members binary")
+    members = members.dropDuplicates(["node"])  # repeated rows share their key
     # The end with more partners stays in a task's memory while its partners stream by.
     fans = pairs.groupBy("src").agg(F.ceil(F.count("*") / FAN).cast("int").alias("fans"))
     sent = pairs.join(fans, "src").withColumn("fan", F.pmod(F.xxhash64("dst"), F.col("fans")).cast("int"))
@@ -197,9 +198,10 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Repeated rows are copies of each other.
     """
     every = stored(profiles(docs, percent), "shingle-profiles")
-    nodes = every.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
+    # Any row of a node can stand for its set. It is known by its key, as its id may be missing or shared.
+    nodes = every.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("row"))
     nodes = stored(nodes, "shingle-nodes")
-    own = every.join(nodes.select("node", F.col("doc_id").alias("first")), "node").where("doc_id <=> first")
+    own = every.join(nodes.select("node", "row"), ["node", "row"])
     order = F.pmod("gram", F.lit(ORDERS))
     # Sets of one class differ in length by no more than similar sets do; the borders move with the order.
     length_class = F.floor(F.log("size") / max(math.log(100 / percent), 1e-6) + order / ORDERS)
