@@ -12,7 +12,7 @@ from collections import Counter
 import pytest
 import tiktoken
 
-from wordloom.llm import bwt_dedup, byte_bpe, decontaminate, jaccard_join, licenses, ngram_lm, path_dedup, quality
+from wordloom.llm import bwt_dedup, byte_bpe, decontaminate, jaccard_join, licenses, ngram_lm, path_dedup, quality, stages
 
 WHITE = re.compile(rb"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, node string, row string, rank string"
@@ -117,6 +117,27 @@ def test_similar_groups_link_edited_copies_without_an_id(spark):
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=repr) == sorted(want, key=repr)
 
 
+def test_one_of_similar_documents_stays_whatever_their_ids(spark):
+    def similar(name):
+        base = [f"{name}{k}" for k in range(80)]
+        return " ".join(base), " ".join([*base[:40], "changed", *base[41:]])
+
+    shared, unnamed, mixed, repeated = map(similar, "abcd")
+    groups = [
+        [(1, shared[0]), (1, shared[1])],
+        [(None, unnamed[0]), (None, unnamed[1])],
+        [(None, mixed[0]), (3, mixed[1])],
+        [(None, repeated[0]), (None, repeated[0])],
+        [(1, "other words")],
+        [(5, "")],
+        [(6, None)],
+    ]
+    docs = spark.createDataFrame([row for group in groups for row in group], "doc_id long, text string")
+    kept = [tuple(row) for row in stages.keep_one_of_similar(spark, docs, "").collect()]
+    assert len(kept) == len(groups) and all(len(set(group) & set(kept)) == 1 for group in groups)
+    assert (3, mixed[1]) in kept
+
+
 def test_leaked_items(spark, docs, rows):
     text = rows[6][1].split()
     items = [

@@ -189,13 +189,14 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int)
 
 
 def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(doc_id, row key, n_shingles, component_id) of every document row.
+    """(doc_id, row key, n_shingles, component_id, component) of every document row.
 
     Documents link when their shingle sets have at least ``percent`` per cent of
     their union in common; ``component_id`` is the smallest ``doc_id`` reachable
     by links. A document without words links with nothing. Rows without an id
     take part and pass links on, but never name a component that has an id.
-    Repeated rows are copies of each other.
+    Repeated rows are copies of each other. ``component`` is a key that is never
+    null and differs between components, also where they share an id or have none.
     """
     every = stored(profiles(docs, percent), "shingle-profiles")
     # Any row of a node can stand for its set. It is known by its key, as its id may be missing or shared.
@@ -256,8 +257,14 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         .select("node", "component", "doc_id")
     )
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    linked = named.join(smallest, "component").select("node", "component_id")
-    alone = nodes.join(linked.select("node"), "node", "left_anti").select("node", F.col("doc_id").alias("component_id"))
+    linked = named.join(smallest, "component").select("node", "component", "component_id")
+    alone = nodes.join(linked.select("node"), "node", "left_anti").select(
+        "node", F.col("node").alias("component"), F.col("doc_id").alias("component_id")
+    )
     return every.join(linked.unionAll(alone), "node", "left").select(
-        "doc_id", "row", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id",
+        "row",
+        F.col("size").cast("long").alias("n_shingles"),
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("component", "row").alias("component"),
     )

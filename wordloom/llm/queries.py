@@ -110,7 +110,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the group of near duplicates it belongs to."""
-    return jaccard_join.similar_groups(read(spark, root, "documents")).drop("row")
+    return jaccard_join.similar_groups(read(spark, root, "documents")).drop("row", "component")
 
 
 def passages_removed(spark: SparkSession, root: str) -> DataFrame:

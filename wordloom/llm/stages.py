@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wordloom.llm import bwt_dedup, byte_bpe, decontaminate, jaccard_join, quality
 from wordloom.llm.rows import row_key, without
 from wordloom.operators.joins import small_side
+from wordloom.session import stored
 from wordloom.sources.tables import table_path
 
 # Documents scored lower are rejected.
@@ -29,10 +30,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of every group of near duplicates the document with the smallest id; repeated rows once."""
-    groups = jaccard_join.similar_groups(docs)
-    kept = without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
-    repeated = groups.groupBy("row").count().where("count > 1")
+    """Of every group of near duplicates the document with the smallest id; repeated rows once.
+
+    Among different texts with that id, or where no document of a group has one,
+    the row key decides.
+    """
+    groups = jaccard_join.similar_groups(docs).groupBy("component", "doc_id", "row").count()
+    groups = stored(groups, "similar-rows")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = groups.groupBy("component").agg(F.min(order).alias("first")).select("first.row")
+    kept = without(docs, groups.join(first, "row", "left_anti"))
+    repeated = groups.where("count > 1")
     once = without(kept, repeated)
     more = kept.join(small_side(repeated.select("row")), row_key() == F.col("row"), "left_semi")
     return once.unionAll(more.dropDuplicates(["doc_id", "text"]))
