@@ -12,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import bwt_dedup, byte_bpe, decontaminate, jaccard_join, licenses, ngram_lm, path_dedup, quality, top_k, warc
+from wordloom.llm import (
+    bisector_clusters,
+    bwt_dedup,
+    byte_bpe,
+    decontaminate,
+    jaccard_join,
+    kd_shards,
+    licenses,
+    ngram_lm,
+    path_dedup,
+    quality,
+    top_k,
+    warc,
+)
 from wordloom.session import scratch_path
 from wordloom.sources.tables import table_path
 
@@ -133,3 +146,25 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     return ngram_lm.score_texts(read(spark, root, "documents"), ~held).select(
         "doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in one of 16 shards of equal bytes, kept together by source, language and length."""
+    placed = kd_shards.kd_shards(read(spark, root, "documents"), ["source", "lang", "n_chars"], 16)
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every 64-part vector's cluster among 40, after five rounds, with the sums of squared distances."""
+    vectors = bisector_clusters.whole_vectors(read(spark, root, "embeddings"), 64, 256.0)
+    start = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    first = [r.v for r in vectors.orderBy(start, "v").limit(40).select("v").collect()]
+    return bisector_clusters.clusters(vectors, first, rounds=5).select(
+        "vec_id",
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        sha256(F.array_join(F.col("centroid").cast("array<string>"), ",")).alias("centroid_sha256"),
+    )
