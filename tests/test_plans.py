@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from wordloom.operators.ranking import first_k
+from wordloom.operators.weights import tf_idf
 from wordloom.plans import frequency, lines, ngrams, sentiment
+from wordloom.sources import corpus
 
 
 def _plan(df) -> str:
@@ -20,13 +22,40 @@ def _formatted(df) -> str:
 
 
 def test_tf_idf_reads_only_needed_columns_and_hash_aggregates(spark):
-    df = frequency.tf_idf_by_book(spark, data_dir("sf0.001"))
+    # Tf-idf stores its counts, so the scan stands in the plan of the counts.
+    df = frequency.work_word_counts(corpus.distinct_lines(spark, data_dir("sf0.001")))
     plan = _formatted(df)
     assert "SortAggregate" not in plan
     assert "ReadSchema: struct<line_id:bigint,work_id:bigint,text:string>" in plan
     assert "ingested_at" not in plan
 
 
+def test_tf_idf_splits_the_rows_of_a_term_that_every_document_holds(spark, monkeypatch):
+    """With tables too large to broadcast, adaptive execution must be able to split the hot term."""
+    monkeypatch.setattr("wordloom.operators.weights.small_side", lambda df: df)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        documents = spark.range(200_000).select(F.col("id").alias("d"), F.lit(2).alias("n"))
+        counts = documents.withColumn("t", F.lit("the")).unionAll(documents.withColumn("t", F.col("d").cast("string")))
+        df = tf_idf(counts, "d", "t")
+        assert df.where("t = 'the'").agg(F.count("*"), F.max("tf_idf")).first() == (200_000, 0.0)
+        df.collect()
+        assert "skew=true" in _plan(df)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_line_ordered_queries_read_and_tokenize_the_text_once(spark):
     for query in (lines.corpus_lines, sentiment.sentiment_arc, ngrams.bigram_counts):
         spark.conf.set("spark.sql.adaptive.enabled", "false")  # the static plan shows reused exchanges

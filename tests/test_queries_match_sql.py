@@ -12,7 +12,7 @@ import os
 import pytest
 
 from tests.conftest import assert_same, data_dir, duck_views
-from wordloom.plans import catalogue, frequency, lines, matrix, news, ngrams, pairs, sentiment
+from wordloom.plans import catalogue, frequency, lines, matrix, news, ngrams, pairs, sentiment, token_store
 from wordloom.streaming import jobs as streaming
 
 CASES = [
@@ -23,6 +23,8 @@ CASES = [
     (frequency.tf_idf_by_book, frequency.TF_IDF_BY_BOOK_SQL),
     (frequency.top_tf_idf_per_book, frequency.TOP_TF_IDF_PER_BOOK_SQL),
     (frequency.top_tf_idf_overall, frequency.TOP_TF_IDF_OVERALL_SQL),
+    (frequency.similar_works, frequency.SIMILAR_WORKS_SQL),
+    (token_store.refresh_token_store, token_store.REFRESH_TOKEN_STORE_SQL),
     (frequency.tf_idf_by_author, frequency.TF_IDF_BY_AUTHOR_SQL),
     (frequency.tf_idf_without_noise, frequency.TF_IDF_WITHOUT_NOISE_SQL),
     (frequency.word_cloud_weights, frequency.WORD_CLOUD_WEIGHTS_SQL),

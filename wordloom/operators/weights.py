@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.operators.joins import small_side
+from wordloom.session import stored
+
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "n", weight: str | None = None) -> DataFrame:
     """Rows per key as ``name`` (or the sum of ``weight``); partial aggregation before the shuffle."""
@@ -26,29 +29,23 @@ def tf_idf(
     number of documents present and ``df`` the documents holding the term; no
     smoothing, so a term in every document scores 0.
 
-    Per-document totals and per-term document counts are aggregates joined
-    back, never windows: a window on the term would put every occurrence of a
-    common word in one task, while the aggregate is pre-combined map-side and
-    the join can be split by adaptive execution when a key is hot. ``D`` is a
-    scalar subquery over the (small) totals table.
+    Totals and document counts are joined back, never taken from windows: a window on the
+    term would put every document's row for a common word in one task. They are
+    small enough to broadcast unless there are millions of documents or terms; then
+    both sides of the join come straight from stored tables, so that adaptive
+    execution can split the rows of a hot term.
 
-    Rows with a null document or term could never join back, so they are
-    dropped up front; with that filter and ``n`` used by every branch, the
-    totals, the document counts and ``D`` all read the count table through
-    one identical plan, and Spark computes its exchange once and reuses it.
+    Rows with a null document or term belong to none and are dropped.
     """
     docs = [document] if isinstance(document, str) else list(document)
-    counts = counts.filter(F.col(term).isNotNull())
-    for d in docs:
-        counts = counts.filter(F.col(d).isNotNull())
-    totals = counts.groupBy(*docs).agg(F.sum(n).alias("_doc_total"))
-    doc_freq = counts.groupBy(term).agg(F.count(n).alias("_doc_freq"))
-    n_docs = totals.agg(F.count(F.lit(1))).scalar()
-    return (
-        counts.join(totals, docs)
-        .join(doc_freq, term)
-        .withColumn("tf", F.col(n) / F.col("_doc_total"))
-        .withColumn("idf", F.log(n_docs.cast("double") / F.col("_doc_freq")))
-        .withColumn("tf_idf", F.col("tf") * F.col("idf"))
-        .select(*counts.columns, "tf", "idf", "tf_idf")
-    )
+    counts = stored(counts.dropna(subset=[*docs, term]), "term-counts")
+    totals = stored(counts.groupBy(*docs).agg(F.sum(n).alias("_doc_total")), "document-totals")
+    doc_freq = stored(counts.groupBy(term).agg(F.count(n).alias("_doc_freq")), "document-counts")
+    weighed = counts.join(small_side(totals), docs).withColumn("tf", F.col(n) / F.col("_doc_total"))
+    return with_idf(weighed, doc_freq, term, totals.count()).select(*counts.columns, "tf", "idf", "tf_idf")
+
+
+def with_idf(weighed: DataFrame, doc_freq: DataFrame, term: str, documents: int) -> DataFrame:
+    """Append ``idf`` and ``tf_idf`` to rows with ``tf``; ``doc_freq`` is a stored table (term, ``_doc_freq``)."""
+    idf = F.log(F.lit(float(documents)) / F.col("_doc_freq"))
+    return weighed.join(small_side(doc_freq), term).withColumn("idf", idf).withColumn("tf_idf", F.col("tf") * F.col("idf"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.operators.ranking import dense_index_within, first_k, top_n, top_n_per_group
+from wordloom.operators.similarity import most_similar
 from wordloom.operators.sketches import approx_distinct, heavy_hitters
 from wordloom.operators.tokens import word_tokens
 from wordloom.operators.weights import count_by, tf_idf
@@ -149,6 +150,14 @@ def top_tf_idf_per_book(spark: SparkSession, root: str, k: int = 15) -> DataFram
     return top_n_per_group(book_tf_idf(corpus.distinct_lines(spark, root)), ["work_id"], "tf_idf", k)
 
 
+def similar_works(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """For every work the ``k`` works most similar in distinctive vocabulary, by cosine of tf-idf; ties kept."""
+    scored = book_tf_idf(corpus.distinct_lines(spark, root))
+    return most_similar(scored, "work_id", "word", "tf_idf", k).select(
+        F.col("document").alias("work_id"), F.col("other").alias("similar_work_id"), "similarity"
+    )
+
+
 def top_tf_idf_overall(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The ``k`` highest tf-idf (work, word) rows of the corpus, ties kept."""
     return top_n(book_tf_idf(corpus.distinct_lines(spark, root)), "tf_idf", k)
@@ -275,6 +284,22 @@ TF_IDF_BY_BOOK_SQL = with_ctes(LINES_CTE, WORDS_CTE, COUNTS_CTE, _TF_IDF_CTE) +
 SELECT work_id, word, n, tf, idf, tf * idf AS tf_idf FROM scored
 """
 
+SIMILAR_WORKS_SQL = with_ctes(LINES_CTE, WORDS_CTE, COUNTS_CTE, _TF_IDF_CTE) + """
+, weights AS (SELECT work_id, word, tf * idf AS w FROM scored WHERE tf * idf > 0),
+norms AS (SELECT work_id, sqrt(sum(w * w)) AS norm FROM weights GROUP BY work_id),
+dots AS (
+  SELECT a.work_id, b.work_id AS similar_work_id, sum(a.w * b.w) AS dot
+  FROM weights a JOIN weights b ON a.word = b.word AND a.work_id <> b.work_id
+  GROUP BY a.work_id, b.work_id
+),
+pairs AS (
+  SELECT d.work_id, d.similar_work_id, dot / (x.norm * y.norm) AS similarity
+  FROM dots d JOIN norms x ON d.work_id = x.work_id JOIN norms y ON d.similar_work_id = y.work_id
+)
+SELECT work_id, similar_work_id, similarity FROM pairs
+QUALIFY rank() OVER (PARTITION BY work_id ORDER BY round(similarity, 9) DESC) <= 5
+"""
+
 TOP_TF_IDF_PER_BOOK_SQL = with_ctes(LINES_CTE, WORDS_CTE, COUNTS_CTE, _TF_IDF_CTE) + """
 SELECT work_id, word, n, tf, idf, tf_idf FROM (
   SELECT *, tf * idf AS tf_idf, rank() OVER (PARTITION BY work_id ORDER BY tf * idf DESC) AS r

@@ -14,8 +14,9 @@ from wordloom.operators.tokens import text_segments, word_tokens
 from wordloom.operators.weights import count_by, tf_idf
 from wordloom.plans.ngrams import count_text_bigrams
 from wordloom.plans.reference_sql import WORD_RE
-from wordloom.session import complete_subfolders, scratch_path
+from wordloom.session import scratch_path
 from wordloom.sources import corpus
+from wordloom.sources.bucket_store import BucketStore, buckets_for, new_folder
 from wordloom.sources.lexicons import remove_stop_words
 from wordloom.sources.tables import NEWS_ARTICLES_SCHEMA, read_table
 
@@ -32,45 +33,46 @@ def latest_versions(articles: DataFrame) -> DataFrame:
     """One row per ``article_id``: the version with the latest ``received_at``.
 
     Versions with equal ``received_at`` should be exact copies; when they are
-    not, the one with more filled metadata wins, then the greater text, then the
-    greater topics, so the table never depends on arrival order. ``max_by`` is combined map-side, so
+    not, the one with more filled columns wins, then the greatest by all columns in
+    turn, so the table never depends on arrival order. ``max_by`` is combined map-side, so
     copies never cross the network more than once per task.
     """
-    filled = sum(F.col(c).isNotNull().cast("int") for c in ("heading", "author", "places"))
-    version = F.struct(F.col("received_at"), filled, F.col("text"), F.col("topics"))
+    filled = sum(F.col(c).isNotNull().cast("int") for c in ARTICLE_COLUMNS)
+    ties = ("text", "topics", "heading", "author", "places", "language", "published_at")
+    version = F.struct("received_at", filled, *ties)
     latest = articles.groupBy("article_id").agg(
         F.max_by(F.struct(*[c for c in ARTICLE_COLUMNS if c != "article_id"]), version).alias("_v")
     )
     return latest.select("article_id", "_v.*").select(*ARTICLE_COLUMNS)
 
 
-def upsert_articles_into(spark: SparkSession, batch: DataFrame, table_path: str) -> DataFrame:
+def article_store(spark: SparkSession, path: str, buckets: int = 64) -> BucketStore:
+    """Current articles and quarantined rows below ``path``, in buckets by article."""
+    return BucketStore(spark, path, "article_id", {"articles": NEWS_ARTICLES_SCHEMA, "quarantine": NEWS_ARTICLES_SCHEMA}, buckets)
+
+
+def upsert_articles_into(spark: SparkSession, batch: DataFrame, table_path: str, buckets: int = 64) -> DataFrame:
     """Merge a batch into the current-article table at ``table_path``; return the new table.
 
-    Each merge writes a complete new version folder (``version=N``) from the
-    last committed version plus the batch; a folder counts only once Spark has
-    marked it complete. A merge interrupted half-way leaves no complete folder
-    and is simply redone, and merging the same batch again yields the same
-    rows, because the latest version of every article is already kept.
-    Quarantined rows go to ``_quarantine/version=N``.
+    Only the buckets of articles in the batch are rewritten. A merge that was interrupted leaves the
+    table as it was and is simply redone, and merging the same batch again
+    yields the same rows, because the latest version of every article is already kept. Rows without
+    an id or a text go to the store's table ``quarantine``, each once.
     """
+    store = article_store(spark, table_path, buckets)
     good, bad = split_articles(batch.select(*ARTICLE_COLUMNS))
-    done = complete_subfolders(spark, table_path, "version=")
-    number = int(done[-1].split("=")[1]) + 1 if done else 1
-    merged = good
-    if done:
-        current = spark.read.schema(NEWS_ARTICLES_SCHEMA).parquet(f"{table_path}/{done[-1]}")
-        merged = current.unionByName(good)
-    target = f"{table_path}/version={number:06d}"
-    bad.write.mode("overwrite").parquet(f"{table_path}/_quarantine/version={number:06d}")
-    latest_versions(merged).write.mode("overwrite").parquet(target)
-    return spark.read.schema(NEWS_ARTICLES_SCHEMA).parquet(target)
+    touched = store.touched(batch)
+    folder = new_folder()
+    store.write(folder, "articles", latest_versions(store.read("articles", touched).unionAll(good)))
+    store.write(folder, "quarantine", store.read("quarantine", touched).unionAll(bad).distinct())
+    store.commit(folder, touched)
+    return store.read("articles")
 
 
 def upsert_articles(spark: SparkSession, root: str) -> DataFrame:
     """Build the current article table from ``root``'s articles under the checkpoint root."""
     batch = read_table(spark, root, "news_articles")
-    return upsert_articles_into(spark, batch, scratch_path(spark, "news_articles_current"))
+    return upsert_articles_into(spark, batch, scratch_path(spark, "news_articles_current"), buckets_for(batch.count()))
 
 
 def current_articles(spark: SparkSession, root: str) -> DataFrame:
@@ -139,8 +141,9 @@ WITH cur AS (
   QUALIFY row_number() OVER (
     PARTITION BY article_id
     ORDER BY received_at DESC,
-             (heading IS NOT NULL)::INT + (author IS NOT NULL)::INT + (places IS NOT NULL)::INT DESC,
-             text DESC, topics DESC
+             (heading IS NOT NULL)::INT + (author IS NOT NULL)::INT + (places IS NOT NULL)::INT
+               + (topics IS NOT NULL)::INT + (language IS NOT NULL)::INT + (published_at IS NOT NULL)::INT DESC,
+             text DESC, topics DESC, heading DESC, author DESC, places DESC, language DESC, published_at DESC
   ) = 1
 ),
 aw AS (
