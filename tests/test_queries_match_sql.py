@@ -40,6 +40,7 @@ CASES = [
     (lines.ingest_book_lines, lines.INGEST_BOOK_LINES_SQL),
     (lines.corpus_by_ids, lines.CORPUS_BY_IDS_SQL),
     (lines.search_lines, lines.SEARCH_LINES_SQL),
+    (lines.search_indexed_lines, lines.SEARCH_INDEXED_LINES_SQL),
     (lines.annotated_tokens, lines.ANNOTATED_TOKENS_SQL),
     (lines.sentence_tokens, lines.SENTENCE_TOKENS_SQL),
     (lines.chapter_segments, lines.CHAPTER_SEGMENTS_SQL),

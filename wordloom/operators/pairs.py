@@ -14,6 +14,7 @@ features get one salt and no copies.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -192,3 +193,57 @@ def pairwise_phi(
             "correlation"
         ),
     )
+
+
+def compatible_pairs(
+    pres: DataFrame, per_item: DataFrame, item: str, feature: Sequence[str], n_features: int, threshold: float, chunk: int = PAIR_CHUNK
+) -> DataFrame:
+    """``(feature..., item1, item2)`` of the pairs that are frequent enough alike to reach ``threshold``.
+
+    Phi is highest when the rarer item only occurs beside the other one; even then it stays below
+    the threshold if the items' odds of presence differ by more than ``1 / threshold ** 2``. Items are
+    put into levels of that width, and only the same and neighbouring levels of a feature are joined.
+    """
+    feature = list(feature)
+    reach = -2 * math.log(threshold)
+    log_odds = F.log(F.col("_a") / (n_features - F.col("_a")))
+    odds = per_item.filter(F.col("_a") < n_features).select(item, log_odds.alias("_odds"))
+    placed = pres.join(odds, item).withColumn("_level", F.floor(F.col("_odds") / max(reach, 0.1)))
+    sizes = placed.groupBy(*feature, F.col("_level").alias("_at")).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(chunk))).cast("int").alias("_salts")
+    )
+    keys = [*feature, "_at"]
+    left = placed.withColumn("_at", F.col("_level")).join(sizes, keys).select(
+        *keys,
+        F.pmod(F.xxhash64(item), F.col("_salts")).cast("int").alias("_salt"),
+        F.col(item).alias("_left"),
+        F.col("_odds").alias("_left_odds"),
+    )
+    right = placed.withColumn("_at", F.explode(F.array(F.col("_level"), F.col("_level") - 1))).join(sizes, keys).select(
+        *keys,
+        F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"),
+        F.col(item).alias("_right"),
+        "_odds",
+        "_level",
+    )
+    once = (F.col("_level") > F.col("_at")) | (F.col("_left") < F.col("_right"))
+    near = F.abs(F.col("_odds") - F.col("_left_odds")) <= reach + 1e-9
+    return left.join(right, [*keys, "_salt"]).filter(once & near).select(
+        *feature, F.least("_left", "_right").alias("item1"), F.greatest("_left", "_right").alias("item2")
+    )
+
+
+def correlated_pairs(df: DataFrame, item: str, feature: Sequence[str], threshold: float) -> DataFrame:
+    """``(item1, item2, correlation)``: both orders of all pairs whose phi exceeds a threshold above 0."""
+    if not 0 < threshold < 1:
+        raise ValueError("threshold must lie between 0 and 1")
+    pres = cut_lineage(presence(df, item, feature))
+    n_features = pres.select(*feature).distinct().count()
+    per_item = cut_lineage(pres.groupBy(item).agg(F.count(F.lit(1)).alias("_a")))
+    met = compatible_pairs(pres, per_item, item, feature, n_features, threshold)
+    counted = met.groupBy("item1", "item2").agg(F.count(F.lit(1)).alias("_c"))
+    sides = [per_item.select(F.col(item).alias(f"item{i}"), F.col("_a").alias(f"_a{i}")) for i in (1, 2)]
+    scored = counted.join(sides[0], "item1").join(sides[1], "item2").withColumn(
+        "correlation", phi(F.lit(n_features), F.col("_a1"), F.col("_a2"), F.col("_c"))
+    )
+    return mirror(scored.filter(F.col("correlation") > threshold), "correlation")

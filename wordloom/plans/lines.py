@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import SEGMENT_PATTERN, floor_div
+from wordloom.operators.line_index import search_index, write_line_index
 from wordloom.operators.tokens import (
     chapter_segments as cut_segments,
 )
@@ -114,6 +116,20 @@ def search_lines(spark: SparkSession, root: str, pattern: str = r"eq\.") -> Data
     )
 
 
+def search_indexed_lines(
+    spark: SparkSession, root: str, patterns: Sequence[str] = (r"Chapter \d", r"eq\.", r"3\.5|1,000")
+) -> DataFrame:
+    """Lines matching each of several patterns: ``(pattern, line_id, work_id, linenumber, text)``.
+
+    The lines are indexed once, below the checkpoint root; every search then reads only the
+    blocks of lines that can match.
+    """
+    path = scratch_path(spark, "line-index")
+    write_line_index(corpus.book_lines(spark, root).select("line_id", "work_id", "linenumber", "text"), path)
+    found = [search_index(spark, path, p).select(F.lit(p).alias("pattern"), "*") for p in patterns]
+    return reduce(DataFrame.unionByName, found)
+
+
 def annotated_tokens(spark: SparkSession, root: str) -> DataFrame:
     """One row per word occurrence with its work, line number, chapter and place in the line."""
     lines = corpus.book_lines(spark, root, chapters=True)
@@ -180,6 +196,11 @@ SELECT line_id, work_id, CAST(linenumber AS BIGINT) AS linenumber, text
 FROM lines WHERE regexp_matches(text, 'eq\\.')
 """
 
+SEARCH_INDEXED_LINES_SQL = with_ctes(LINES_CTE) + """
+SELECT pattern, line_id, work_id, CAST(linenumber AS BIGINT) AS linenumber, text
+FROM lines, (VALUES ('Chapter \\d'), ('eq\\.'), ('3\\.5|1,000')) AS p(pattern) WHERE regexp_matches(text, pattern)
+"""
+
 _WHITE = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 
 SENTENCE_TOKENS_SQL = with_ctes(LINES_CTE) + f"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.text import floor_div
 from wordloom.operators.graph import graph_edges, graph_vertices
-from wordloom.operators.pairs import pairs_with, pairwise_count, pairwise_phi
+from wordloom.operators.pairs import correlated_pairs, pairs_with, pairwise_count, pairwise_phi
 from wordloom.operators.ranking import top_n_per_group
 from wordloom.operators.tokens import word_tokens
 from wordloom.plans.reference_sql import LINES_CTE, STOPS_CTE, WORDS_CTE, with_ctes
@@ -95,10 +95,12 @@ def correlation_network(
 ) -> DataFrame:
     """Edges between frequent words whose section-presence correlation exceeds ``threshold``.
 
-    A positive threshold needs only pairs that share a section (others have a
-    negative phi), so no all-pairs product is built.
+    With a positive threshold, pairs too different in frequency to reach it are never
+    counted. Otherwise pairs that share no section matter only below a threshold of 0.
     """
     kept = frequent_section_words(section_words(spark, root), min_count)
+    if 0 < threshold < 1:
+        return graph_edges(correlated_pairs(kept, "word", SECTION, threshold), "item1", "item2", "correlation")
     met_only = threshold >= 0
     scored = pairwise_phi(kept, "word", SECTION, met_only=met_only)
     return graph_edges(scored.filter(F.col("correlation") > threshold), "item1", "item2", "correlation")
