@@ -16,10 +16,12 @@ from wordloom.functions.text import floor_div, words
 from wordloom.operators.joins import small_side
 from wordloom.operators.ranking import first_k, top_n_per_group
 from wordloom.operators.reshape import pivot_wide
+from wordloom.operators.splines import smooth_curves
 from wordloom.operators.tokens import sentences, word_tokens
 from wordloom.operators.weights import count_by
 from wordloom.plans.lines import ANNOTATED_TOKENS_SQL, SENTENCE_TOKENS_SQL
 from wordloom.plans.reference_sql import LINES_CTE, WORD_RE, WORDS_CTE, with_ctes
+from wordloom.session import stored
 from wordloom.sources import corpus
 from wordloom.sources.lexicons import (
     LEXICONS,
@@ -101,6 +103,28 @@ def sentiment_arc(spark: SparkSession, root: str, width: int = BUCKET_LINES) ->
     return polarity_arc(tokens, labels)
 
 
+def line_polarity(spark: SparkSession, root: str) -> DataFrame:
+    """``(work_id, linenumber, y)``: positive minus negative words of every line, most often 0."""
+    lines = stored(corpus.book_lines(spark, root).select("work_id", "linenumber", words("text").alias("words")), "line-words")
+    sign = F.when(F.col("sentiment") == "positive", 1).when(F.col("sentiment") == "negative", -1).otherwise(0)
+    hits = word_tokens(lines, ["work_id", "linenumber"]).join(polarity_words(corpus.lexicon_words(spark, root)), "word")
+    every = lines.select("work_id", "linenumber", F.lit(0).alias("sign"))
+    signs = every.unionAll(hits.select("work_id", "linenumber", sign))
+    return signs.groupBy("work_id", "linenumber").agg(F.sum("sign").alias("y"))
+
+
+def smooth_sentiment_arcs(spark: SparkSession, root: str, min_lines: int = 20) -> DataFrame:
+    """Each work's emotional arc as one smooth curve over its length: ``(work_id, percent, fitted)``.
+
+    A point is a line's positive minus negative words. Works of fewer than ``min_lines`` lines are left out.
+    """
+    points = stored(line_polarity(spark, root), "line-polarity")
+    lengths = points.groupBy("work_id").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") >= min_lines)
+    x = (F.col("linenumber") - 1) / (F.col("lines") - 1)
+    placed = points.join(small_side(lengths), "work_id").select("work_id", x.alias("x"), "y")
+    return smooth_curves(placed, "work_id").withColumnRenamed("step", "percent")
+
+
 def scored_sentiment_arc(spark: SparkSession, root: str, width: int = BUCKET_LINES) -> DataFrame:
     """Sum of word scores per ``width``-line bucket of each work."""
     tokens = bucket_tokens(spark, root, width)
