@@ -8,15 +8,19 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 import regex
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import SENTENCE_PATTERN, WORD_PATTERN_RE2, words
 from wordloom.operators.graph import connected_components
+from wordloom.operators.matrix import sparse_rows, with_vector
 from wordloom.operators.pairs import pairwise_count, pairwise_phi
 from wordloom.operators.ranking import levels_by_value
 from wordloom.operators.scan import block_by, ordered_scan
+from wordloom.operators.sketches import heavy_hitters
 from wordloom.operators.tokens import sentences, sequence_ngrams, text_ngrams, text_segments
 from wordloom.sources.lines import number_lines
 
@@ -249,3 +253,28 @@ def test_levels_by_value_number_all_labels_over_many_partitions(spark):
     got = levels_by_value(labels, "label", "value").orderBy("level").collect()
     assert [r.level for r in got] == list(range(1, 5001))
     assert [(r.value, r.label) for r in got] == sorted((r.value, r.label) for r in got)
+
+
+def test_heavy_hitters_keep_their_bounds_with_few_counters(spark):
+    """Made-up words in batches, most of them rare, so that counters run out again and again."""
+    rng = random.Random(2)
+    made = [f"w{int(rng.paretovariate(0.6))}" for _ in range(60_000)]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    try:
+        df = spark.createDataFrame([(w,) for w in [*made, None]], "word string")
+        got = {r.word: r.n for r in heavy_hitters(df, 10, 0.02).collect()}
+        few = heavy_hitters(spark.createDataFrame([(str(i),) for i in range(5000)], "word string"), 10, 0.1).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    exact, slack = Counter(made), 0.02 * len(made)
+    edge = exact.most_common(10)[-1][1]
+    assert len(got) == 10 == len(few)
+    assert all(exact[w] <= n <= exact[w] + slack and exact[w] >= edge - slack for w, n in got.items())
+    assert all(w in got for w, n in exact.items() if n > edge + slack)
+
+
+def test_sparse_vectors_hold_what_the_arrays_hold(spark):
+    cells = spark.createDataFrame([("a", "x", 2), ("a", "z", 5), ("b", "y", 1)], "document string, term string, count long")
+    got = {r.document: r.vector for r in with_vector(sparse_rows(cells)).collect()}
+    assert got == {"a": SparseVector(3, {0: 2.0, 2: 5.0}), "b": SparseVector(3, {1: 1.0})}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from wordloom.operators.ranking import first_k
+from wordloom.operators.ranking import first_k, top_n
 from wordloom.operators.weights import tf_idf
 from wordloom.plans import frequency, lines, ngrams, sentiment
 from wordloom.sources import corpus
@@ -85,6 +85,15 @@ def test_overall_top_k_limits_each_task_before_the_single_partition(spark):
     assert plan.count("WindowGroupLimit") >= 2
 
 
+def test_top_k_with_ties_needs_no_window_over_all_rows(spark):
+    numbers = spark.range(30_000).select((F.col("id") % 9_000).alias("v")).unionAll(spark.sql("select null"))
+    for descending, kept in ((True, lambda v: v >= 8_333), (False, lambda v: v <= 599)):
+        top = top_n(numbers, "v", 2_000 if descending else 2_400, descending=descending)
+        assert "Window" not in _plan(top)
+        want = sorted(v for v in (i % 9_000 for i in range(30_000)) if kept(v))
+        assert sorted(r.v for r in top.collect()) == want
+
+
 def test_first_k_limits_each_task_for_large_k(spark):
     numbers = spark.range(10_000).select((F.col("id") * 7919 % 10_007).alias("v"))
     top = first_k(numbers, [F.desc("v")], 2000)

@@ -89,6 +89,7 @@ CASES = [
     (news.corpus_tf_idf, news.CORPUS_TF_IDF_SQL),
     (news.corpus_document, news.CORPUS_DOCUMENT_SQL),
     (news.corpus_to_matrix, news.CORPUS_TO_MATRIX_SQL),
+    (news.article_feature_vectors, news.ARTICLE_FEATURE_VECTORS_SQL),
     (catalogue.subject_tf_idf_levels, catalogue.SUBJECT_TF_IDF_LEVELS_SQL),
     (catalogue.work_profiles, catalogue.WORK_PROFILES_SQL),
     (news.article_bigrams, news.ARTICLE_BIGRAMS_SQL),

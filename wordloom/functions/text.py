@@ -44,6 +44,13 @@ def words(text: Column | str) -> Column:
     )
 
 
+def words_and_marks(text: Column | str) -> Column:
+    """Like ``words``, with every other character but white space as an entry of its own."""
+    col = F.col(text) if isinstance(text, str) else text
+    pattern = WORD_PATTERN + r"|[^\p{IsWhite_Space}]"
+    return F.coalesce(F.regexp_extract_all(F.lower(col), F.lit(pattern), F.lit(0)), F.array().cast("array<string>"))
+
+
 def is_heading(text: Column | str) -> Column:
     """True where a line opens a chapter; null text is never a heading."""
     col = F.col(text) if isinstance(text, str) else text

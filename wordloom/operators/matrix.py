@@ -7,8 +7,10 @@ or as ``(size, indices, values)`` arrays, one document per row.
 
 from __future__ import annotations
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wordloom.operators.ranking import dense_index, first_k
 
@@ -62,6 +64,16 @@ def sparse_rows(cells: DataFrame) -> DataFrame:
     )
 
 
+def with_vector(rows: DataFrame, name: str = "vector") -> DataFrame:
+    """Add each row of ``sparse_rows`` as one value of Spark ML's sparse vector type.
+
+    Spark ML builds such values in Python only; reading them from JSON keeps the work in the JVM.
+    """
+    parts = F.struct(F.lit(0).alias("type"), "size", "indices", F.col("values").cast("array<double>").alias("values"))
+    kind = StructType().add("v", VectorUDT())
+    return rows.withColumn(name, F.from_json(F.to_json(F.struct(parts.alias("v"))), kind)["v"])
+
+
 def term_maps(cells: DataFrame) -> DataFrame:
     """``(document, terms)``: each document's map from term to count."""
     return cells.groupBy("document").agg(

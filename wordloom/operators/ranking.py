@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from wordloom.session import stored
 
+# The largest rank for which Spark limits a window's groups before the shuffle.
+WINDOW_LIMIT = 1000
 
 def _order(by: str | Column, descending: bool) -> Column:
     c = F.col(by) if isinstance(by, str) else by
@@ -32,7 +34,15 @@ def top_n_per_group(
 
 
 def top_n(df: DataFrame, by: str, k: int, *, descending: bool = True) -> DataFrame:
-    """Rows whose ``by`` is beaten by fewer than ``k`` rows overall; ties kept."""
+    """Rows whose ``by`` is beaten by fewer than ``k`` rows overall; ties kept.
+
+    Above ``WINDOW_LIMIT`` Spark no longer cuts such a window off early. Then the k-th value is
+    found first, from the first ``k`` values of every task, and compared with all rows.
+    """
+    if k > WINDOW_LIMIT:
+        known = df.filter(F.col(by).isNotNull())
+        edge = known.select(by).orderBy(_order(by, descending)).limit(k).agg((F.min if descending else F.max)(by)).scalar()
+        return known.filter(F.col(by) >= edge if descending else F.col(by) <= edge)
     w = Window.orderBy(_order(by, descending))
     return df.filter(F.col(by).isNotNull()).withColumn("_rank", F.rank().over(w)).filter(
         F.col("_rank") <= k

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.functions.text import words, words_and_marks
+from wordloom.operators.matrix import sparse_rows
 from wordloom.operators.tokens import text_segments, word_tokens
 from wordloom.operators.weights import count_by, tf_idf
 from wordloom.plans.ngrams import count_text_bigrams
 from wordloom.plans.reference_sql import WORD_RE
-from wordloom.session import scratch_path
+from wordloom.session import scratch_path, stored
 from wordloom.sources import corpus
 from wordloom.sources.bucket_store import BucketStore, buckets_for, new_folder
 from wordloom.sources.lexicons import remove_stop_words
@@ -128,10 +130,36 @@ def corpus_document(spark: SparkSession, root: str, i: int = 1) -> DataFrame:
     return current_articles(spark, root).orderBy("article_id").offset(i - 1).limit(1)
 
 
-def corpus_to_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Current article text straight to ``(article_id, term, count)`` rows."""
-    return count_by(article_tokens(spark, root), ["article_id", "word"], name="count").select(
-        "article_id", F.col("word").alias("term"), "count"
+def corpus_to_matrix(spark: SparkSession, root: str, keep_punctuation: bool = False) -> DataFrame:
+    """Current article text straight to ``(article_id, term, count)`` rows.
+
+    With ``keep_punctuation`` every mark that is not part of a word is a term as well.
+    """
+    return article_cells(current_articles(spark, root), keep_punctuation)
+
+
+def article_cells(articles: DataFrame, keep_punctuation: bool) -> DataFrame:
+    cut = words_and_marks("text") if keep_punctuation else words("text")
+    terms = articles.select("article_id", F.explode(cut).alias("term"))
+    return count_by(terms, ["article_id", "term"], name="count")
+
+
+def article_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every current article's words and punctuation marks as a sparse count vector.
+
+    ``(article_id, size, indices, values)``; ``matrix.vocabulary`` of ``corpus_to_matrix`` names the
+    indices, and ``matrix.with_vector`` adds the vector as a single value.
+    """
+    articles = stored(current_articles(spark, root), "current-articles")
+    cells = stored(article_cells(articles, keep_punctuation=True), "article-features")
+    rows = sparse_rows(cells.withColumnRenamed("article_id", "document")).withColumnRenamed("document", "article_id")
+    none = F.array().cast("array<bigint>")
+    size = cells.select("term").distinct().count()
+    return articles.select("article_id").join(rows.drop("size"), "article_id", "left").select(
+        "article_id",
+        F.lit(size).cast("bigint").alias("size"),
+        F.coalesce("indices", none).alias("indices"),
+        F.coalesce("values", none).alias("values"),
     )
 
 
@@ -180,6 +208,20 @@ CORPUS_TO_MATRIX_SQL = _CURRENT_CTE + """
 SELECT article_id, word AS term, CAST(count(*) AS BIGINT) AS count FROM aw GROUP BY 1, 2
 """
 
+# Every character that is Unicode white space, for engines without a class for it.
+_SPACES = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+
+ARTICLE_FEATURE_VECTORS_SQL = _CURRENT_CTE + f""",
+marks AS (SELECT article_id, unnest(regexp_extract_all(lower(text), '{WORD_RE}|[^{_SPACES}]')) AS term FROM cur),
+cells AS (SELECT article_id, term, count(*) AS n FROM marks GROUP BY 1, 2),
+vocab AS (SELECT term, row_number() OVER (ORDER BY term) - 1 AS i FROM (SELECT DISTINCT term FROM cells)),
+vectors AS (
+  SELECT article_id, list(i ORDER BY i) AS indices, list(n ORDER BY i) AS values FROM cells JOIN vocab USING (term) GROUP BY 1
+)
+SELECT article_id, (SELECT count(*) FROM vocab) AS size, coalesce(indices, []) AS indices, coalesce(values, []) AS values
+FROM cur LEFT JOIN vectors USING (article_id)
+"""
+
 CURRENT_ARTICLES_SQL = UPSERT_ARTICLES_SQL
 
 ARTICLE_BIGRAMS_SQL = _CURRENT_CTE + f""",
