@@ -163,7 +163,12 @@ def test_byte_pairs_match_the_tokenizer_library(spark):
     rng = random.Random(3)
     texts = ["", None, "a" * 5000, "Hello, world's  end\n\n 12345 <|endoftext|>", "naïve 漢字 🙂  x", " \t "]
     texts += ["".join(rng.choices("abcdefghijklmnop", k=k)) for k in (63, 64, 65, 300, 1000)]
-    coded = byte_bpe.encode(spark.createDataFrame(list(enumerate(texts)), "token_ids int, text string"), ranks)
+    docs = spark.createDataFrame(list(enumerate(texts)), "token_ids int, text string")
+    both = byte_bpe.recode(docs.withColumnRenamed("token_ids", "i"), ranks).collect()
+    assert {(r.i, tuple(r.token_ids), bytes(r.decoded)) for r in both} == {
+        (i, tuple(known.encode_ordinary(t or "")), (t or "").encode()) for i, t in enumerate(texts)
+    }
+    coded = byte_bpe.encode(docs, ranks)
     for row in byte_bpe.decode(coded, ranks).collect():
         assert row.token_ids == known.encode_ordinary(row.text or "")
         assert bytes(row.decoded) == (row.text or "").encode()

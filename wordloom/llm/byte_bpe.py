@@ -31,11 +31,11 @@ SPLIT_PATTERN = (
     r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 # Distinct pieces a worker remembers before it starts afresh; it only saves work.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 # Pieces above this many bytes contract every occurrence of a pair per step where that is safe.
 LONG_PIECE = 64
-# Tokens decoded per query.
-DECODE_TOKENS = 500_000
+# Pieces or tokens that are encoded and decoded together.
+STEP_TOKENS = 200_000
 
 CONTRACT_SQL = """
 with recursive step(w, ids, live) as (
@@ -117,7 +117,7 @@ class Coder:
 
     def __init__(self, ranks: Ranks) -> None:
         self.ranks = ranks
-        self.con = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.con = duckdb.connect(config={"threads": 1, "memory_limit": "150MB"})
         self.load("merges", ranks.merges)
         size = max(ranks.tokens.values()) + 1
         by_id = dict.fromkeys(range(size), b"") | {i: t for t, i in ranks.tokens.items()}
@@ -148,8 +148,8 @@ class Coder:
                 parts[kind].append((piece, raw))
         self._add([p for p, _ in parts[0]], [1] * len(parts[0]), [self.ranks.tokens[raw] for _, raw in parts[0]])
         for part, sql in zip(parts[1:], (CONTRACT_SQL, CONTRACT_LONG_SQL)):
-            for at in range(0, len(part), 100_000):
-                self._contract(part[at : at + 100_000], sql)
+            for at in range(0, len(part), 20_000):
+                self._contract(part[at : at + 20_000], sql)
 
     def _add(self, pieces: list[str], sizes, tokens) -> None:
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
@@ -202,50 +202,72 @@ def pieces_of(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0))
 
 
-def _with_column(df: DataFrame, source: Column, name: str, kind: DataType, make, ranks: bytes) -> DataFrame:
-    """``df`` plus a column that a worker's ``Coder`` computes from ``source``; the name is replaced if taken."""
-    kept = df.drop(name)
-    sent = df.sparkSession.sparkContext.broadcast(ranks)
-    given = kept.withColumn("__coded", source)
-    names = [*kept.columns, name]
-    schema = StructType([*kept.schema.fields, StructField(name, kind)])
+def _with_columns(
+    docs: DataFrame, source: Column, made: dict[str, DataType], make, ranks: bytes, kept: list[str] | None = None
+) -> DataFrame:
+    """The ``kept`` (or all) columns of ``docs`` plus columns that a worker's ``Coder`` computes from ``source``.
+
+    All of them are made in one step, so that a task needs one Python worker only.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(ranks)
+    given = docs.select(*[c for c in (docs.columns if kept is None else kept) if c not in made], source.alias("__coded"))
+    names = [*given.columns[:-1], *made]
+    schema = StructType([*given.schema.fields[:-1], *[StructField(n, t) for n, t in made.items()]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = worker_coder(sent.value)
         for batch in batches:
             for part in _slices(batch):
-                made = make(coder, part.column(part.num_columns - 1))
-                columns = part.columns[:-1] + [made]
+                columns = part.columns[:-1] + make(coder, part.column(part.num_columns - 1))
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return given.mapInArrow(run, schema)
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about ``DECODE_TOKENS`` list entries, at least one row each."""
+    """Parts of a batch with about ``STEP_TOKENS`` list entries, at least one row each."""
     sizes = np.cumsum(pc.list_value_length(batch.column(batch.num_columns - 1)).to_numpy())
     start = 0
     while start < batch.num_rows:
         before = sizes[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(sizes, before + DECODE_TOKENS, side="right")))
+        end = max(start + 1, int(np.searchsorted(sizes, before + STEP_TOKENS, side="right")))
         yield batch.slice(start, end - start)
         start = end
 
 
-def encode(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
-    """``docs`` with a column ``token_ids`` (array of int); null and empty texts have no tokens."""
+def encode(docs: DataFrame, ranks: bytes, text: str = "text", keep_text: bool = True) -> DataFrame:
+    """``docs`` with a column ``token_ids`` (array of int); null and empty texts have no tokens.
+
+    With ``keep_text=False`` the ids take the text's place and it never reaches Python as a whole.
+    """
+
+    def make(coder: Coder, pieces: pa.Array) -> list[pa.Array]:
+        return [coder.encode(pieces)]
+
+    return _coded(docs, text, keep_text, {"token_ids": ArrayType(IntegerType())}, make, ranks)
+
+
+def recode(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
+    """``docs`` with ``token_ids`` and, decoded from these, ``decoded`` in place of the text."""
+
+    def make(coder: Coder, pieces: pa.Array) -> list[pa.Array]:
+        ids = coder.encode(pieces)
+        return [ids, pa.array(coder.decode(ids), pa.binary())]
+
+    made = {"token_ids": ArrayType(IntegerType()), "decoded": BinaryType()}
+    return _coded(docs, text, False, made, make, ranks)
 
-    def make(coder: Coder, pieces: pa.Array) -> pa.Array:
-        return coder.encode(pieces)
 
-    return _with_column(docs, pieces_of(F.col(text)), "token_ids", ArrayType(IntegerType()), make, ranks)
+def _coded(docs: DataFrame, text: str, keep_text: bool, made: dict[str, DataType], make, ranks: bytes) -> DataFrame:
+    kept = [c for c in docs.columns if keep_text or c != text]
+    return _with_columns(docs, pieces_of(F.col(text)), made, make, ranks, kept)
 
 
 def decode(docs: DataFrame, ranks: bytes, token_ids: str = "token_ids") -> DataFrame:
     """``docs`` with a column ``decoded`` (binary); null and empty id lists give no bytes."""
 
-    def make(coder: Coder, ids: pa.Array) -> pa.Array:
-        return pa.array(coder.decode(ids), pa.binary())
+    def make(coder: Coder, ids: pa.Array) -> list[pa.Array]:
+        return [pa.array(coder.decode(ids), pa.binary())]
 
     ids = F.coalesce(F.col(token_ids), F.array().cast("array<int>"))
-    return _with_column(docs, ids, "decoded", BinaryType(), make, ranks)
+    return _with_columns(docs, ids, {"decoded": BinaryType()}, make, ranks)

@@ -59,8 +59,7 @@ def token_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = No
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
     docs = read(spark, root, "documents").select("doc_id", "text")
-    coded = byte_bpe.encode(docs, ranks).drop("text")
-    return byte_bpe.decode(coded, ranks).select(
+    return byte_bpe.recode(docs, ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         sha256(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),

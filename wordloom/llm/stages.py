@@ -73,5 +73,5 @@ def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
-    coded = byte_bpe.encode(docs, ranks).drop("text")
+    coded = byte_bpe.encode(docs, ranks, keep_text=False)
     return coded.withColumn("n_tokens", F.size("token_ids"))
