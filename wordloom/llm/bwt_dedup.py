@@ -13,7 +13,8 @@ not inserted. They are cut into short overlapping strings, each holding the
 windows that share an anchor (see ``runs``); equal windows have equal anchors, so
 strings are dealt to tasks by anchor and each task builds a transform of its own.
 Anchors of only one document cannot take part in a match and are sorted out
-first. Strings are made distinct before they are sent, so copies do not pile up.
+first. Two strings with a window in common also agree on half of what a window holds beside
+the anchor, before or after it; a string that agrees with no other one there needs no transform. Strings are made distinct before they are sent, so copies do not pile up.
 
 Texts are shuffled once, into units of bounded size, and that shuffle serves all
 three steps that read them.
@@ -32,11 +33,13 @@ from pyspark.sql.types import StructType
 
 from wordloom.llm import words
 from wordloom.llm.path_dedup import identified
-from wordloom.llm.runs import anchored_runs
+from wordloom.llm.runs import Runs, anchored_runs
 
 WINDOW = 50
 # Bytes of the grams among which anchors are chosen.
 GRAM = 16
+# At least this many bytes of a window lie before its anchor, or after it.
+HALF = (WINDOW - GRAM) // 2
 # Text bytes of a unit; also how much of the anchors and strings a task gets to see.
 UNIT_BYTES = 8 << 20
 # Rows of the transform that are in memory at a time.
@@ -145,6 +148,21 @@ def _unit_runs(texts: pa.Table):
         yield pack, runs, text[runs.start] + pack.first
 
 
+def _sides(runs: Runs, own: np.ndarray) -> list[np.ndarray]:
+    """Fingerprints of each string's anchor with the ``HALF`` bytes before it, and after it; 0 where it has fewer."""
+    place, start = runs.place[own], runs.start[own]
+    end = start + runs.count[own] + WINDOW - 1
+    out = []
+    for low, enough in ((place - HALF, place - HALF >= start), (place, place + GRAM + HALF <= end)):
+        at = np.where(enough, low, 0)
+        # Grams at both ends and between them cover all bytes.
+        key = runs.grams[at]
+        for step in (GRAM, HALF):
+            key = words.mix(key * np.uint64(0x9E3779B97F4A7C15) + runs.grams[np.where(enough, at + step, 0)])
+        out.append(np.where(enough, key | np.uint64(1), np.uint64(0)))
+    return out
+
+
 def _blobs(columns: dict[str, list], types: dict[str, pa.DataType]) -> pa.Table:
     return pa.table({n: pa.array(columns[n], t) for n, t in types.items()})
 
@@ -155,7 +173,7 @@ def _joined(table: pa.Table, name: str, kind) -> np.ndarray:
 
 ANCHORS = {"bucket": pa.int64(), "unit": pa.int64(), "keys": pa.binary(), "several": pa.binary()}
 REPEATED = {"unit": pa.int64(), "keys": pa.binary()}
-STRINGS = {"bucket": pa.int64(), "unit": pa.int64(), "keys": pa.binary(), "low": pa.binary(), "high": pa.binary(), "lengths": pa.binary(), "data": pa.binary()}
+STRINGS = {"bucket": pa.int64(), "unit": pa.int64(), "keys": pa.binary(), "before": pa.binary(), "after": pa.binary(), "low": pa.binary(), "high": pa.binary(), "lengths": pa.binary(), "data": pa.binary()}
 HOLDERS = {"unit": pa.int64(), "keys": pa.binary(), "windows": pa.binary(), "least": pa.binary()}
 KEPT = {"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}
 
@@ -221,9 +239,9 @@ def cut_strings(docs: DataFrame, others: Sequence[str] = ()) -> DataFrame:
                 at = np.searchsorted(repeated, runs.anchor).clip(max=len(repeated) - 1)
                 own = np.flatnonzero(repeated[at] == runs.anchor)
                 data = pack.data.tobytes()
-                found.append((runs.key[own], runs.anchor[own], rank[text[own]], [data[s : s + c + WINDOW - 1] for s, c in zip(runs.start[own].tolist(), runs.count[own].tolist())]))
-            keys, anchors, ranks = (np.concatenate(x) for x in list(zip(*found))[:3])
-            strings = [s for x in found for s in x[3]]
+                found.append((runs.key[own], runs.anchor[own], rank[text[own]], *_sides(runs, own), [data[s : s + c + WINDOW - 1] for s, c in zip(runs.start[own].tolist(), runs.count[own].tolist())]))
+            keys, anchors, ranks, before, after = (np.concatenate(x) for x in list(zip(*found))[:5])
+            strings = [s for x in found for s in x[5]]
             order = np.lexsort((ranks, keys))
             first = np.flatnonzero(np.r_[True, keys[order][1:] != keys[order][:-1]][: len(keys)])
             last = order[np.append(first[1:], len(keys))[: len(first)] - 1]
@@ -232,7 +250,7 @@ def cut_strings(docs: DataFrame, others: Sequence[str] = ()) -> DataFrame:
                 a, b = first[part], last[part]
                 own = [strings[i] for i in a.tolist()]
                 lengths = np.array([len(s) for s in own], dtype=np.uint8)
-                row = (bucket, unit, keys[a].tobytes(), ranks[a].tobytes(), ranks[b].tobytes(), lengths.tobytes(), b"".join(own))
+                row = (bucket, unit, keys[a].tobytes(), before[a].tobytes(), after[a].tobytes(), ranks[a].tobytes(), ranks[b].tobytes(), lengths.tobytes(), b"".join(own))
                 for n, x in zip(STRINGS, row):
                     out[n].append(x)
         return _blobs(out, STRINGS)
@@ -243,14 +261,24 @@ def cut_strings(docs: DataFrame, others: Sequence[str] = ()) -> DataFrame:
         distinct, first, place = np.unique(keys, return_index=True, return_inverse=True)
         ranks = np.full(len(distinct), np.iinfo(np.int64).max)
         np.minimum.at(ranks, place, low)
-        width = int(lengths.max())
-        strings = np.zeros((len(distinct), width), dtype=np.uint8)
         start, own = (np.cumsum(lengths) - lengths)[first], lengths[first]
-        row = np.repeat(np.arange(len(distinct)), own)
-        offset = np.arange(len(row)) - np.repeat(np.cumsum(own) - own, own)
-        strings[row, width - own[row] + offset] = data[start[row] + offset]
-        least, ends = earliest_holders(strings, own, ranks)
         windows = own - WINDOW + 1
+        ends = np.cumsum(windows)
+        # A string that shares no window with another one: the first document that holds it holds them first.
+        least = np.repeat(ranks, windows)
+        shared = np.zeros(len(distinct), dtype=bool)
+        for side in ("before", "after"):
+            values = _joined(table, side, np.uint64)[first]
+            _, group, count = np.unique(values, return_inverse=True, return_counts=True)
+            shared |= (values > 0) & (count[group] > 1)
+        mixed = np.flatnonzero(shared)
+        if len(mixed):
+            width, size = int(own[mixed].max()), own[mixed]
+            strings = np.zeros((len(mixed), width), dtype=np.uint8)
+            row = np.repeat(np.arange(len(mixed)), size)
+            offset = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+            strings[row, width - size[row] + offset] = data[start[mixed][row] + offset]
+            least[np.repeat(shared, windows)] = earliest_holders(strings, size, ranks[mixed])[0]
         smallest = np.minimum.reduceat(least, ends - windows)
         out = {n: [] for n in HOLDERS}
         at = 0

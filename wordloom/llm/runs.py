@@ -24,6 +24,7 @@ class Runs(NamedTuple):
     anchor: np.ndarray  # fingerprint that all its windows share
     key: np.ndarray  # fingerprint of everything the run covers
     grams: np.ndarray  # fingerprint of the gram at every place
+    place: np.ndarray  # where the anchor's gram starts
 
 
 def window_at(grams: np.ndarray, at: np.ndarray, window: int, gram: int) -> np.ndarray:
@@ -44,7 +45,7 @@ def anchored_runs(keys: np.ndarray, text: np.ndarray, window: int, gram: int) ->
     at = words.sliding_argmin(grams, window - gram + 1)
     if not len(at):
         none = np.zeros(0, dtype=np.int64)
-        return Runs(none, none, none.astype(np.uint64), none.astype(np.uint64), grams)
+        return Runs(none, none, none.astype(np.uint64), none.astype(np.uint64), grams, none)
     inside = (text[: len(at)] == text[window - 1 :]) & (text[: len(at)] >= 0)
     change = np.ones(len(at), dtype=bool)
     change[1:] = (at[1:] != at[:-1]) | (inside[1:] != inside[:-1]) | (text[1 : len(at)] != text[: len(at) - 1])
@@ -54,4 +55,4 @@ def anchored_runs(keys: np.ndarray, text: np.ndarray, window: int, gram: int) ->
     start, count = start[keep], count[keep]
     ends = window_at(grams, start + count - 1, window, gram)
     key = words.mix(window_at(grams, start, window, gram) + ends * np.uint64(0xD6E8FEB86659FD93) + count.astype(np.uint64))
-    return Runs(start, count, grams[at[start]], key, grams)
+    return Runs(start, count, grams[at[start]], key, grams, at[start])
