@@ -190,14 +190,14 @@ def _split(keys: np.ndarray, buckets: int):
     return [(int(bucket[part[0]]), part) for part in np.split(order, cuts) if len(part)]
 
 
-def cut_strings(docs: DataFrame, others: Sequence[str] = ()) -> DataFrame:
+def cut_strings(docs: DataFrame, others: Sequence[str] = (), whole_characters: bool = False) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) and the ``others`` columns of every document row.
 
     A byte goes when a string of ``WINDOW`` bytes over it also starts in a document
     with a smaller id; ``n_spans`` counts maximal removed runs. Matches never
     cross documents. Null texts are empty; shorter texts lose nothing. Repeated
     rows of one document lose nothing to each other, and rows without an id come
-    after all others.
+    after all others. With ``whole_characters``, a character that would lose some of its bytes goes.
     """
     rest = F.struct(F.lit(0).alias("_"), *others).alias("rest")
     texts = identified(docs, rest)
@@ -312,6 +312,10 @@ def cut_strings(docs: DataFrame, others: Sequence[str] = ()) -> DataFrame:
                 change[: len(pack.data)] += np.bincount(window, minlength=len(pack.data))
                 change -= np.bincount(window + WINDOW, minlength=len(change))
             gone = np.cumsum(change[:-1]) > 0
+            if whole_characters:
+                start = np.flatnonzero((pack.data & 0xC0) != 0x80)  # all bytes but those that continue a character
+                start = start if len(start) and start[0] == 0 else np.append(0, start)
+                gone = np.repeat(np.logical_or.reduceat(gone, start), np.diff(np.append(start, len(gone))))
             begins = gone & ~np.concatenate(([False], gone[:-1]))
             for a, b in zip(pack.bounds[:-1].tolist(), (pack.bounds[1:] - 1).tolist()):
                 out["n_bytes"].append(b - a)

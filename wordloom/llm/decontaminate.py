@@ -4,14 +4,11 @@ An item counts as leaked when at least ``threshold`` of its distinct word
 shingles occur anywhere in a document. Comparing whole-document MinHash
 signatures cannot see this, because a short item hardly moves the signature of
 a long document. So the roles are split by size: items are partitioned by their
-number of shingles, each item keeps a MinHash (bottom-s) signature whose length
-follows from its size class, and a document is a candidate for an item when it
-holds enough of that signature. Up to ``SIGNATURE / (1 - threshold)`` shingles
-the signature is longer than the number of shingles a leaked item may miss, so
-no leak can be overlooked; beyond, a leak is overlooked only if every one of the
-``SIGNATURE`` signature shingles is among the missing ones, with a probability
-below ``(1 - threshold) ** SIGNATURE``. Candidates are then verified by counting
-all shingles of the item in the document.
+number of shingles, each partition with its own length of MinHash (bottom-s)
+signature, and a document is a candidate for an item when it holds any part of that
+signature. Signatures are longer than the number of shingles that a leaked item may
+miss, so no leak can be overlooked. Candidates are then verified by counting all
+shingles of the item in the document.
 
 The documents are read once and never shuffled. Items are handled in blocks of
 bounded size that are sent to the tasks, so any number of items can be searched.
@@ -21,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +30,21 @@ from wordloom.llm.rows import row_key, without
 
 SHINGLE = 5
 THRESHOLD = 0.8
-SIGNATURE = 64
 # Text bytes of items in one block; a task holds about ten times as much.
 BLOCK_BYTES = 16 << 20
 
 LEAK_SCHEMA = "doc_id long, item_id long, item_shingles int, found_shingles int, containment double"
 
 
+class Partition(NamedTuple):
+    """Signatures of items of similar size, as sorted keys with their items."""
+
+    words: int  # words per shingle
+    owner: np.ndarray
+    key: np.ndarray
+    seen: np.ndarray  # which low bits occur among the keys
+
+
 class ItemIndex:
     """Shingles and signatures of one block of items, ready to probe with documents."""
 
@@ -52,22 +58,22 @@ class ItemIndex:
             size = min(SHINGLE, len(keys))
             self.sizes.append(size)
             self.sets.append(np.unique(words.window_keys(keys, size)) if size else keys)
-        self.signatures = {}
-        for size in sorted(set(self.sizes) - {0}):
-            owner, key = [], []
-            for i, own in enumerate(self.sets):
-                if self.sizes[i] == size:
-                    may_miss = len(own) - self.needed(i)
-                    # Set members come sorted by key, and keys are uniform, so
-                    # the first ones are the set's bottom-s MinHash sketch.
-                    part = own[: min(may_miss + 1, SIGNATURE)]
-                    owner.append(np.full(len(part), i))
-                    key.append(part)
-            owner, key = np.concatenate(owner), np.concatenate(key)
-            order = np.argsort(key, kind="stable")
-            seen = np.zeros(1 << 20, dtype=bool)
-            seen[(key & np.uint64(0xFFFFF)).astype(np.int64)] = True
-            self.signatures[size] = (owner[order], key[order], seen)
+        members: dict[tuple[int, int], list[int]] = {}
+        for i, own in enumerate(self.sets):
+            if len(own):  # sizes that differ by less than a factor of two share a partition
+                members.setdefault((self.sizes[i], len(own).bit_length()), []).append(i)
+        self.partitions = [self._partition(size, items) for (size, _), items in sorted(members.items())]
+
+    def _partition(self, size: int, items: list[int]) -> Partition:
+        length = 1 + max(len(self.sets[i]) - self.needed(i) for i in items)
+        # Set members come sorted by key, and keys are uniform, so the first ones
+        # are the set's bottom-s MinHash sketch.
+        parts = [self.sets[i][:length] for i in items]
+        key, owner = np.concatenate(parts), np.repeat(items, [len(p) for p in parts])
+        order = np.argsort(key, kind="stable")
+        seen = np.zeros(1 << 20, dtype=bool)
+        seen[(key & np.uint64(0xFFFFF)).astype(np.int64)] = True
+        return Partition(size, owner[order], key[order], seen)
 
     def needed(self, item: int) -> int:
         """Fewest shingles a document must share with the item."""
@@ -76,14 +82,13 @@ class ItemIndex:
     def leaks(self, pack: words.Pack) -> Iterator[tuple[int, int, int]]:
         """(text index, item index, shingles found) of every leak in a pack."""
         found = words.split_words(pack, words.lower_ascii(pack.data))
-        for size, (owner, key, seen) in self.signatures.items():
-            shingles = words.window_keys(found.keys, size)
-            if not len(shingles):
-                continue
-            text = found.text[: len(shingles)]
-            whole = text == found.text[size - 1 :]
-            if size < SHINGLE:  # a text this short is one shingle, found only in texts of that length
-                whole &= np.bincount(found.text)[text] == size
+        known = 0
+        for size, owner, key, seen in self.partitions:
+            if size != known:
+                known, own = size, {}
+                shingles = words.window_keys(found.keys, size)
+                text = found.text[: len(shingles)]
+                whole = text == found.text[size - 1 :] if len(shingles) else text == 0
             maybe = np.flatnonzero(seen[(shingles & np.uint64(0xFFFFF)).astype(np.int64)] & whole)
             low = np.searchsorted(key, shingles[maybe], side="left")
             high = np.searchsorted(key, shingles[maybe], side="right")
@@ -93,7 +98,6 @@ class ItemIndex:
                 for t, a, b in zip(text[maybe[hit]].tolist(), low[hit], high[hit])
                 for i in owner[a:b]
             }
-            own: dict[int, np.ndarray] = {}
             for t, i in sorted(pairs):
                 if t not in own:
                     a, b = np.searchsorted(text, [t, t + 1])
@@ -122,8 +126,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD)
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and
     ``text``; further columns are ignored. Null or blank texts hold nothing and
-    are held by nothing. A text of fewer than five words is one
-    shingle, so such an item is found only in documents of exactly its words. Repeated document or item rows give repeated result rows.
+    are held by nothing. An item of fewer than five words is one shingle and is found
+    wherever these words follow each other. Repeated document or item rows give repeated result rows.
     Letters A-Z are compared in lower case.
     """
     spark = docs.sparkSession

@@ -42,22 +42,22 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> Data
     kept = without(docs, groups.join(first, "row", "left_anti"))
     repeated = groups.where("count > 1")
     once = without(kept, repeated)
-    more = kept.join(small_side(repeated.select("row")), row_key() == F.col("row"), "left_semi")
+    listed = small_side(repeated.select(F.col("row").alias("__repeated")))
+    more = kept.join(listed, row_key() == F.col("__repeated"), "left_semi")
     return once.unionAll(more.dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the passages of an earlier one; those with nothing left go."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cut = bwt_dedup.cut_strings(docs, others)
-    # A cut can fall inside a character; what is left of it goes as well.
-    text = F.when(F.col("n_removed") == 0, F.col("kept").cast("string")).otherwise(
-        F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    )
-    left = cut.where((F.col("n_removed") < F.col("n_bytes")) | (F.col("n_bytes") == 0)).withColumn("text", text)
+    # The other columns travel as one, so that none can have the name of a result.
+    others = F.struct(F.lit(0).alias("__none"), *[c for c in docs.columns if c not in ("doc_id", "text")]).alias("others")
+    cut = bwt_dedup.cut_strings(docs.select("doc_id", "text", others), ["others"], whole_characters=True)
+    left = cut.where((F.col("n_removed") < F.col("n_bytes")) | (F.col("n_bytes") == 0))
+    text = F.col("kept").cast("string")
+    changed = {"doc_id": F.col("doc_id"), "text": text}
     if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(*docs.columns)
+        changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return left.select(*[changed.get(c, F.col("others").getField(c)).alias(c) for c in docs.columns])
 
 
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
