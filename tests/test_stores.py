@@ -95,4 +95,4 @@ def test_most_similar_equals_brute_force_and_skips_pairs(spark):
         scores = {b: round(x, 9) for b, x in scores.items() if x > 0}
         want |= {(a, b, x) for b, x in scores.items() if sum(y > x for y in scores.values()) < 3}
     assert {(a, b, round(x, 9)) for a, b, x in most_similar(weights, "d", "t", "w", 3).collect()} == want
-    assert similarity_candidates(unit_vectors(weights, "d", "t", "w"), 3).count() < 60 * 20
+    assert similarity_candidates(unit_vectors(weights, "d", "t", "w"), 3)[0].count() < 60 * 20
