@@ -45,7 +45,11 @@ UNIT_BYTES = 8 << 20
 # Rows of the transform that are in memory at a time.
 BLOCK = 1 << 19
 
-ROW = np.dtype([("symbol", "<u2"), ("owner", "<i4"), ("length", "u1")])
+# Text bytes that are searched for anchors together.
+PACK_BYTES = 1 << 18
+
+SYMBOL = np.dtype("<u2")
+SUFFIX = np.dtype([("owner", "<i4"), ("length", "u1")])
 
 
 def _ranks(table, blocks: list[int], at: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -54,7 +58,7 @@ def _ranks(table, blocks: list[int], at: np.ndarray, symbols: np.ndarray) -> np.
     out = np.empty(len(at), dtype=np.int64)
     start = 0
     for size in blocks:
-        symbol = np.fromfile(table, dtype=ROW, count=size)["symbol"]
+        symbol = np.fromfile(table, dtype=SYMBOL, count=size)
         a, b = np.searchsorted(at, [start, start + size])
         order = np.argsort(symbol, kind="stable")
         place = np.empty(size, dtype=np.int64)
@@ -67,11 +71,24 @@ def _ranks(table, blocks: list[int], at: np.ndarray, symbols: np.ndarray) -> np.
     return out + (np.cumsum(before) - before - before[0])[symbols]
 
 
+def _grown(table, kind: np.dtype, blocks: list[int], gap: np.ndarray, new: np.ndarray, folder: str | None):
+    """A file with the rows of ``table`` and new ones, each before the old row that ``gap`` names."""
+    table.seek(0)
+    grown, start = tempfile.TemporaryFile(dir=folder), 0
+    for i, size in enumerate(blocks):
+        a = np.searchsorted(gap, start)
+        b = len(gap) if i == len(blocks) - 1 else np.searchsorted(gap, start + size)
+        np.insert(np.fromfile(table, dtype=kind, count=size), gap[a:b] - start, new[a:b]).tofile(grown)
+        start += size
+    table.close()
+    return grown
+
+
 def collection_order(strings: np.ndarray, lengths: np.ndarray, folder: str | None = None) -> np.ndarray:
-    """All suffixes of the strings in order, as (symbol before, owner, length) rows.
+    """The suffixes of at least ``WINDOW`` bytes in order, as (owner, length) rows.
 
-    ``strings`` is a byte matrix with the strings flush right. The returned rows
-    are those of suffixes of at least ``WINDOW`` bytes.
+    ``strings`` is a byte matrix with the strings flush right. The transform itself holds symbols
+    only; which suffix a row belongs to is kept from the first suffix of ``WINDOW`` bytes on.
     """
     count, width = strings.shape
 
@@ -82,10 +99,8 @@ def collection_order(strings: np.ndarray, lengths: np.ndarray, folder: str | Non
         return np.where(lengths[own] > length, strings[own, width - length - 1].astype(np.int64) + 1, 0)
 
     own = np.arange(count)
-    rows = np.zeros(count, dtype=ROW)
-    rows["owner"], rows["symbol"] = own, symbol_before(own, 0)
-    table = tempfile.TemporaryFile(dir=folder)
-    rows.tofile(table)
+    table, suffixes = tempfile.TemporaryFile(dir=folder), tempfile.TemporaryFile(dir=folder)
+    symbol_before(own, 0).astype(SYMBOL).tofile(table)
     at, total = own, count
     for length in range(1, int(lengths.max()) + 1):
         going = lengths[own] >= length
@@ -95,26 +110,24 @@ def collection_order(strings: np.ndarray, lengths: np.ndarray, folder: str | Non
         at = count + _ranks(table, blocks, at, symbol_before(own, length - 1))
         order = np.argsort(at)
         own, at = own[order], at[order]
-        rows = np.zeros(len(own), dtype=ROW)
-        rows["owner"], rows["length"], rows["symbol"] = own, length, symbol_before(own, length)
         # Row k is inserted before the old row at[k] - k.
         gap = at - np.arange(len(at))
-        table.seek(0)
-        grown = tempfile.TemporaryFile(dir=folder)
-        start = 0
-        for i, size in enumerate(blocks):
-            a = np.searchsorted(gap, start)
-            b = len(gap) if i == len(blocks) - 1 else np.searchsorted(gap, start + size)
-            np.insert(np.fromfile(table, dtype=ROW, count=size), gap[a:b] - start, rows[a:b]).tofile(grown)
-            start += size
-        table.close()
-        table, total = grown, total + len(own)
-    table.seek(0)
+        table = _grown(table, SYMBOL, blocks, gap, symbol_before(own, length).astype(SYMBOL), folder)
+        if length == WINDOW:
+            for size in blocks:  # shorter suffixes have no row of their own to tell
+                np.zeros(size, dtype=SUFFIX).tofile(suffixes)
+        if length >= WINDOW:
+            new = np.zeros(len(own), dtype=SUFFIX)
+            new["owner"], new["length"] = own, length
+            suffixes = _grown(suffixes, SUFFIX, blocks, gap, new, folder)
+        total += len(own)
+    suffixes.seek(0)
     parts = []
     for start in range(0, total, BLOCK):
-        part = np.fromfile(table, dtype=ROW, count=min(BLOCK, total - start))
+        part = np.fromfile(suffixes, dtype=SUFFIX, count=min(BLOCK, total - start))
         parts.append(part[part["length"] >= WINDOW])
     table.close()
+    suffixes.close()
     return np.concatenate(parts)
 
 
@@ -141,7 +154,7 @@ def earliest_holders(strings: np.ndarray, lengths: np.ndarray, ranks: np.ndarray
 
 def _unit_runs(texts: pa.Table):
     """(pack, runs, text of each run) for the packs of a unit."""
-    for pack in words.packs(words.ascii_bytes(texts["text"])):
+    for pack in words.packs(words.ascii_bytes(texts["text"]), PACK_BYTES):
         text = np.repeat(np.arange(len(pack.bounds) - 1), np.diff(pack.bounds))
         text[pack.bounds[1:] - 1] = -1  # the blank between texts
         runs = anchored_runs(words.byte_keys(pack.data), text, WINDOW, GRAM)
