@@ -247,6 +247,45 @@ def test_text_scores_use_two_words_of_context(spark):
     assert scores[len(learn)] > scores[len(learn) + 1] + 0.1
 
 
+def test_probabilities_never_exceed_one(spark):
+    """A pair that always stands together and is frequent enough for its count to be rounded up."""
+    docs = spark.createDataFrame([(1, "alpha beta " * 51_000), (2, "alpha beta"), (3, None)], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in ngram_lm.score_texts(docs, docs.doc_id == 1).collect()}
+    assert all(score < 0 for score in scores.values())
+
+
+def test_text_scores_match_counts_of_every_gram(spark, docs, rows):
+    """All columns against plain counting; pairs and triples up to 16 are kept exactly, others within an eighth."""
+    def learnt(i):
+        return i is not None and i % 3 > 0
+
+    def split(text):
+        return [*WHITE.findall((text or "").encode().lower()), None]
+
+    grams = Counter()
+    for i, text in rows:
+        own = split(text) if learnt(i) else []
+        grams.update(tuple(own[k : k + n]) for n in (1, 2, 3) for k in range(len(own) - n + 1))
+    total, distinct = (f(c for g, c in grams.items() if len(g) == 1) for f in (sum, lambda x: len(list(x))))
+
+    def probability(gram):
+        if len(gram) == 1:
+            return (grams[gram] + 1) / (total + distinct + 1)
+        mass = ngram_lm.MASS[len(gram)]
+        return (grams[gram] + mass * probability(gram[1:])) / (grams[gram[:-1]] + mass)
+
+    want = []
+    for i, text in rows:
+        own = split(text)
+        base = sum(math.log10(probability((w,))) for w in own)
+        score = sum(math.log10(probability(tuple(own[max(0, k - 2) : k + 1]))) for k in range(len(own)))
+        want.append((-1 if i is None else i, len(own), sum(grams[(w,)] > 0 for w in own), total, base, score))
+    got = ngram_lm.score_texts(docs, docs.doc_id % 3 > 0).collect()
+    got = sorted((-1 if r.doc_id is None else r.doc_id, r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in got)
+    for mine, other in zip(got, sorted(want), strict=True):
+        assert mine[:4] == other[:4] and mine[4] == pytest.approx(other[4]) and mine[5] == pytest.approx(other[5], abs=0.02 * mine[1])
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")

@@ -7,6 +7,34 @@ import tempfile
 import numpy as np
 
 
+def _integers(rows: np.ndarray) -> np.ndarray:
+    """Rows of up to eight bytes, lowest first, as integers."""
+    out = np.zeros((len(rows), 8), dtype=np.uint8)
+    out[:, : rows.shape[1]] = rows
+    return out.view(np.uint64).ravel()
+
+
+def _find(rows: np.ndarray, begin: np.ndarray, end: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Position of each value in its own sorted range of ``rows``, or -1."""
+    if not len(rows):
+        return np.full(len(values), -1)
+    last = end
+    while (begin < end).any():
+        middle = (begin + end) // 2
+        less = (begin < end) & (_integers(rows[np.minimum(middle, len(rows) - 1)]) < values)
+        begin, end = np.where(less, middle + 1, begin), np.where(less, end, np.minimum(end, middle))
+    hit = (begin < last) & (_integers(rows[np.minimum(begin, len(rows) - 1)]) == values)
+    return np.where(hit, begin, -1)
+
+
+def _mapped(part: np.ndarray, file) -> np.ndarray:
+    """A copy of an array at the end of an open file, mapped from there."""
+    at = file.seek(0, 2)
+    file.write(part.tobytes())
+    file.flush()
+    return np.memmap(file, dtype=part.dtype, mode="r", offset=at, shape=part.shape)
+
+
 class EliasFano:
     """A non-decreasing sequence of integers: high parts in unary, low parts in whole bytes.
 
@@ -36,10 +64,7 @@ class EliasFano:
         for name in ("low", "unary"):
             part = getattr(self, name)
             if part.size:
-                at = file.seek(0, 2)
-                file.write(part.tobytes())
-                file.flush()
-                setattr(self, name, np.memmap(file, dtype=part.dtype, mode="r", offset=at, shape=part.shape))
+                setattr(self, name, _mapped(part, file))
 
     def _select(self, rank: np.ndarray, bit: int) -> np.ndarray:
         """Position of the bit with the given number (from 0) among equal bits."""
@@ -58,15 +83,10 @@ class EliasFano:
             at += right * width
         return word * 64 + at
 
-    def _low_at(self, at: np.ndarray) -> np.ndarray:
-        out = np.zeros((len(at), 8), dtype=np.uint8)
-        out[:, : self.bytes] = self.low[at]
-        return out.view(np.uint64).ravel()
-
     def get(self, at: np.ndarray) -> np.ndarray:
         """Values at the given positions."""
         high = (self._select(at, 1) - at).astype(np.uint64)
-        return self._low_at(at) + (high << np.uint64(8 * self.bytes) if self.bytes < 8 else np.uint64(0))
+        return _integers(self.low[at]) + (high << np.uint64(8 * self.bytes) if self.bytes < 8 else np.uint64(0))
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """Position of each value, or -1."""
@@ -77,52 +97,39 @@ class EliasFano:
         high, own = high[there], values[there]
         begin = np.where(high > 0, self._select(np.maximum(high - 1, 0), 0) - high + 1, 0)
         end = self._select(high, 0) - high
-        low = own & np.uint64((1 << 8 * self.bytes) - 1)
-        last = end.copy()
-        while len(own) and (begin < end).any():
-            middle = (begin + end) // 2
-            less = (begin < end) & (self._low_at(np.minimum(middle, self.size - 1)) < low)
-            begin, end = np.where(less, middle + 1, begin), np.where(less, end, np.minimum(end, middle))
-        hit = (begin < last) & (self._low_at(np.minimum(begin, self.size - 1)) == low) if len(own) else begin > 0
-        out[there] = np.where(hit, begin, -1)
+        out[there] = _find(self.low, begin, end, own & np.uint64((1 << 8 * self.bytes) - 1))
         return out
 
 
-class PairTrie:
-    """Two levels of a trie: contexts, and the successors of each context with a one-byte value.
+class SuccessorTrie:
+    """Contexts, and the successors of each context with a one-byte value.
 
-    Successors are found relative to their context: the pointer of the context
-    gives its range, whose number is the high part of every successor in it.
+    The pointer of a context gives the range of its successors, and a successor is
+    searched for in that range alone.
     """
 
-    SUCCESSOR_BITS = 40
-
-    def __init__(self, keys: np.ndarray, codes: np.ndarray) -> None:
-        """``keys`` are distinct, sorted, and hold the context above the successor bits."""
-        shift = np.uint64(self.SUCCESSOR_BITS)
-        contexts, first = np.unique(keys >> shift, return_index=True)
-        number = np.searchsorted(first, np.arange(len(keys)), side="right") - 1
+    def __init__(self, keys: np.ndarray, codes: np.ndarray, bits: int) -> None:
+        """``keys`` are distinct, sorted, and hold the context above ``bits`` bits of the successor."""
+        self.bits = np.uint64(bits)
+        contexts, first = np.unique(keys >> self.bits, return_index=True)
         self.contexts = EliasFano(contexts)
         self.pointers = EliasFano(np.append(first, len(keys)))
-        self.successors = EliasFano((number.astype(np.uint64) << shift) | self._successor(keys))
         self.file = tempfile.TemporaryFile()
-        for level in (self.contexts, self.pointers, self.successors):
-            level.save(self.file)
+        self.contexts.save(self.file)
+        self.pointers.save(self.file)
+        successors = self._successor(keys).view(np.uint8).reshape(-1, 8)[:, : -(-bits // 8)]
+        self.successors = _mapped(successors, self.file) if len(keys) else successors
         self.codes = codes
 
     def _successor(self, keys: np.ndarray) -> np.ndarray:
-        return keys & np.uint64((1 << self.SUCCESSOR_BITS) - 1)
+        return keys & ((np.uint64(1) << self.bits) - np.uint64(1))
 
     def get(self, keys: np.ndarray) -> np.ndarray:
         """The value of each key, 0 if it is not in the trie."""
         out = np.zeros(len(keys), dtype=np.uint8)
-        context = self.contexts.find(keys >> np.uint64(self.SUCCESSOR_BITS))
+        context = self.contexts.find(keys >> self.bits)
         known = np.flatnonzero(context >= 0)
-        context = context[known]
-        at = self.successors.find((context.astype(np.uint64) << np.uint64(self.SUCCESSOR_BITS)) | self._successor(keys[known]))
-        inside = at >= 0
-        if inside.any():
-            begin, end = self.pointers.get(context[inside]), self.pointers.get(context[inside] + 1)
-            own = at[inside]
-            out[known[inside]] = np.where((own >= begin) & (own < end), self.codes[own], 0)
+        begin, end = self.pointers.get(context[known]), self.pointers.get(context[known] + 1)
+        at = _find(self.successors, begin.astype(np.int64), end.astype(np.int64), self._successor(keys[known]))
+        out[known[at >= 0]] = self.codes[at[at >= 0]]
         return out

@@ -2,14 +2,16 @@
 
 Tokens are the lower-cased words of a text and one end. Counts of words, pairs and
 triples are dealt to tasks by key, so no task holds the vocabulary and frequent
-words do not pile up: each task keeps its share of the pairs and triples in an
-Elias-Fano trie with counts quantised to one byte. Texts are shuffled once into
+words do not pile up: each task keeps its share of the pairs and of the triples in
+Elias-Fano tries with counts quantised to one byte. Texts are shuffled once into
 units; a unit asks for its distinct words, pairs and triples and puts the scores of
 its texts together:
 
     p(w | u, v) = (triples(u, v, w) + MASS[3] * p(w | v)) / (pairs(u, v) + MASS[3])
     p(w | v) = (pairs(v, w) + MASS[2] * p(w)) / (count(v) + MASS[2])
     p(w) = (count(w) + 1) / (tokens + vocabulary + 1)
+
+No count is taken for more than the count of its context, so no probability exceeds 1.
 """
 
 from __future__ import annotations
@@ -18,31 +20,48 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm import words
-from wordloom.llm.elias_fano import PairTrie
+from wordloom.llm.elias_fano import SuccessorTrie
 from wordloom.session import stored
 
 # For pairs and triples: weight of the next shorter context's probability beside a context's own counts, in tokens.
 MASS = {2: 1000.0, 3: 10.0}
 UNIT_BYTES = 8 << 20
 END = np.uint64(0x5851F42D4C957F2D)
-# Codes 1 to 255 stand for counts that grow by this factor.
-STEP = 1.09
+# Bits of a gram's key that tell its context. Contexts that agree in them only share a
+# range to search: the other bits come from the whole gram.
+CONTEXT_BITS = 20
+
+
+def _levels() -> np.ndarray:
+    """The 256 counts that a byte can stand for: every one up to 16, then steps of an eighth, up to 10 ** 13."""
+    levels = [0]
+    while len(levels) < 256:
+        levels.append(max(levels[-1] + 1, levels[-1] * 9 // 8))
+    return np.array(levels, dtype=np.int64)
+
+
+LEVELS = _levels()
 
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 def quantise(counts: np.ndarray) -> np.ndarray:
-    """One-byte code of a count; 0 for 0."""
-    code = np.rint(np.log(np.maximum(counts, 1)) / np.log(STEP)) + 1
-    return np.where(counts > 0, np.minimum(code, 255), 0).astype(np.uint8)
+    """One-byte code of the level nearest to each count; 0 for 0 alone."""
+    return np.searchsorted((LEVELS[1:] + LEVELS[:-1]) // 2, counts, side="left").astype(np.uint8)
+
 
+def successor_bits(vocabulary: int) -> int:
+    """Bits that tell a context's successors apart.
 
-def restore(codes: np.ndarray) -> np.ndarray:
-    return np.where(codes > 0, STEP ** (codes.astype(float) - 1), 0.0)
+    A context has no more successors than there are words, so one that was never
+    seen passes for a seen one at most once in some 4,096 times.
+    """
+    return min(64 - CONTEXT_BITS, vocabulary.bit_length() + 12)
 
 
 def tokens(column) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -53,10 +72,10 @@ def tokens(column) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield pack.first, np.insert(found.keys, ends, END), np.insert(found.text, ends, np.arange(len(ends)))
 
 
-def gram_keys(keys: np.ndarray, size: int) -> np.ndarray:
-    """Key of every ``size`` adjacent tokens: 24 bits of the context, 40 of the successor in it."""
+def gram_keys(keys: np.ndarray, size: int, bits: int) -> np.ndarray:
+    """Key of every ``size`` adjacent tokens: the context, then the gram in ``bits`` bits."""
     context, gram = words.window_keys(keys[:-1], size - 1), words.window_keys(keys, size)
-    return (words.mix(context) >> np.uint64(40) << np.uint64(40)) | (gram >> np.uint64(24))
+    return (words.mix(context) >> np.uint64(64 - CONTEXT_BITS) << np.uint64(bits)) | (gram >> np.uint64(64 - bits))
 
 
 def inside(text: np.ndarray, size: int) -> np.ndarray:
@@ -79,6 +98,30 @@ def _read(column, kind) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys as compressed differences, bytes of equal places together."""
+    steps = np.diff(keys, prepend=np.uint64(0))
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack_keys(data: bytes) -> np.ndarray:
+    places = np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(places.T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def pack_counts(counts: np.ndarray) -> bytes:
+    """A byte for each count, then those of 255 and more in full; compressed."""
+    small, large = np.minimum(counts, 255).astype(np.uint8), counts[counts >= 255].astype(np.int64)
+    return zstandard.compress(small.tobytes() + large.tobytes(), 1)
+
+
+def unpack_counts(data: bytes, size: int) -> np.ndarray:
+    data = zstandard.decompress(data)
+    counts = np.frombuffer(data, dtype=np.uint8, count=size).astype(np.int64)
+    counts[counts == 255] = np.frombuffer(data[size:], dtype=np.int64)
+    return counts
+
+
 def word_counts(texts: DataFrame, parts: int) -> DataFrame:
     """(part, keys, counts) of the tokens in the texts marked ``learn``, each token in one part."""
 
@@ -91,12 +134,14 @@ def word_counts(texts: DataFrame, parts: int) -> DataFrame:
                 keys, counts = keys[counts > 0], counts[counts > 0]
                 shares = _shares(keys, parts)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(parts), pa.int64()), pa.array([keys[s].tobytes() for s in shares]), pa.array([counts[s].tobytes() for s in shares])],
+                    [pa.array(range(parts), pa.int64()), pa.array([pack_keys(keys[s]) for s in shares]), pa.array([pack_counts(counts[s]) for s in shares])],
                     names=["part", "keys", "counts"],
                 )
 
     def add(table: pa.Table) -> pa.Table:
-        keys, counts = _sum(_read(table["keys"], np.uint64), _read(table["counts"], np.int64).astype(float))
+        keys = [unpack_keys(x) for x in table["keys"].to_pylist()]
+        counts = [unpack_counts(x, len(own)) for x, own in zip(table["counts"].to_pylist(), keys)]
+        keys, counts = _sum(np.concatenate(keys), np.concatenate(counts).astype(float))
         return pa.table({"part": table["part"][:1], "keys": [keys.tobytes()], "counts": [counts.tobytes()]})
 
     schema = "part long, keys binary, counts binary"
@@ -122,58 +167,68 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     distinct = (vocabulary.agg(F.sum(F.length("keys"))).first()[0] or 0) // 8
     total = _total_tokens(vocabulary)
     base = float(total + distinct + 1)
+    bits = successor_bits(distinct)
 
-    def asked(column) -> tuple[list, np.ndarray, np.ndarray]:
-        """Tokens of a unit with the keys of all its words and, pack by pack, of all pairs and triples inside a text."""
+    def asked(column) -> tuple[list, np.ndarray, dict[int, np.ndarray]]:
+        """Tokens of a unit with the keys of all its words and, by size, of all pairs and triples inside a text."""
         found = list(tokens(column))
-        every = np.concatenate([k for _, k, _ in found])
-        return found, every, np.concatenate([gram_keys(k, n)[inside(t, n)] for _, k, t in found for n in MASS])
+        grams = {n: np.concatenate([gram_keys(k, n, bits)[inside(t, n)] for _, k, t in found]) for n in MASS}
+        return found, np.concatenate([k for _, k, _ in found]), grams
 
     def ask(table: pa.Table) -> pa.Table:
         found, every, grams = asked(table["text"])
         learn = table["learn"].to_numpy()
-        learnt = np.concatenate([learn[first + t[inside(t, n)]] for first, _, t in found for n in MASS])
-        keys, counts = np.unique(grams[learnt], return_counts=True)
-        every, grams = words.distinct(every), words.distinct(grams)
-        count = np.zeros(len(grams), dtype=np.int64)
-        count[np.searchsorted(grams, keys)] = counts
-        w, g = _shares(every, parts), _shares(grams, parts)
-        return pa.table(
-            {
-                "part": pa.array(range(parts), pa.int64()),
-                "unit": pa.array([table["unit"][0].as_py()] * parts, pa.int64()),
-                "words": [every[s].tobytes() for s in w],
-                "grams": [grams[s].tobytes() for s in g],
-                "counts": [count[s].astype(np.uint32).tobytes() for s in g],
-            }
-        )
+        every = words.distinct(every)
+        out = {
+            "part": pa.array(range(parts), pa.int64()),
+            "unit": pa.array([table["unit"][0].as_py()] * parts, pa.int64()),
+            "words": [pack_keys(every[s]) for s in _shares(every, parts)],
+        }
+        for n, keys in grams.items():
+            learnt = np.concatenate([learn[first + t[inside(t, n)]] for first, _, t in found])
+            seen, counts = np.unique(keys[learnt], return_counts=True)
+            keys = words.distinct(keys)
+            count = np.zeros(len(keys), dtype=np.int64)
+            count[np.searchsorted(keys, seen)] = counts
+            shares = _shares(keys, parts)
+            out[f"grams_{n}"] = [pack_keys(keys[s] // np.uint64(parts)) for s in shares]
+            out[f"counts_{n}"] = [pack_counts(count[s]) for s in shares]
+        return pa.table(out)
 
     def answer(table: pa.Table, counted: pa.Table) -> pa.Table:
+        out: dict[str, list] = {"part": table["part"].to_pylist(), "unit": table["unit"].to_pylist(), "counts": []}
         keys, counts = _read(counted["keys"], np.uint64), _read(counted["counts"], np.int64)
-        grams, seen = _sum(_read(table["grams"], np.uint64), _read(table["counts"], np.uint32).astype(float))
-        trie = PairTrie(grams[seen > 0], quantise(seen[seen > 0]))
-        out: dict[str, list] = {"part": table["part"].to_pylist(), "unit": table["unit"].to_pylist(), "counts": [], "codes": []}
-        for own, gram in zip(table["words"].to_pylist(), table["grams"].to_pylist()):
-            own = np.frombuffer(own, dtype=np.uint64)
+        for own in map(unpack_keys, table["words"].to_pylist()):
             found = np.zeros(len(own), dtype=np.int64)
             if len(keys):
                 at = np.searchsorted(keys, own).clip(max=len(keys) - 1)
                 found = np.where(keys[at] == own, counts[at], 0)
-            out["counts"].append(found.tobytes())
-            out["codes"].append(trie.get(np.frombuffer(gram, dtype=np.uint64)).tobytes())
+            out["counts"].append(pack_counts(found))
+        for n in MASS:
+            grams = [unpack_keys(x) for x in table[f"grams_{n}"].to_pylist()]
+            seen = [unpack_counts(x, len(own)) for x, own in zip(table[f"counts_{n}"].to_pylist(), grams)]
+            keys, counts = _sum(np.concatenate(grams), np.concatenate(seen).astype(float))
+            # Grams of one part leave the same remainder, so what the units sent tells them apart.
+            full = np.uint64(parts), np.uint64(out["part"][0])
+            trie = SuccessorTrie(keys[counts > 0] * full[0] + full[1], quantise(counts[counts > 0]), bits)
+            out[f"codes_{n}"] = [zstandard.compress(trie.get(own * full[0] + full[1]).tobytes(), 1) for own in grams]
         return pa.table(out)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         found, every, grams = asked(table["text"])
+        answers = answers.take(pa.array(np.argsort(answers["part"].to_numpy())))
         every, word_at = np.unique(every, return_inverse=True)
-        grams, gram_at = np.unique(grams, return_inverse=True)
-        order = np.argsort(answers["part"].to_numpy())
-        answers = answers.take(pa.array(order))
-        count, code = np.zeros(len(every), dtype=np.int64), np.zeros(len(grams), dtype=np.uint8)
-        count[np.concatenate(_shares(every, parts))] = _read(answers["counts"], np.int64)
-        code[np.concatenate(_shares(grams, parts))] = _read(answers["codes"], np.uint8)
+        count = np.zeros(len(every), dtype=np.int64)
+        for own, packed in zip(_shares(every, parts), answers["counts"].to_pylist()):
+            count[own] = unpack_counts(packed, len(own))
+        met_by_size = {}
+        for size, keys in grams.items():
+            keys, at = np.unique(keys, return_inverse=True)
+            code = np.zeros(len(keys), dtype=np.uint8)
+            code[np.concatenate(_shares(keys, parts))] = np.frombuffer(b"".join(map(zstandard.decompress, answers[f"codes_{size}"].to_pylist())), np.uint8)
+            met_by_size[size] = code[at]
         n, k, b, s = (np.zeros(table.num_rows) for _ in range(4))
-        words_done = grams_done = 0
+        words_done, grams_done = 0, dict.fromkeys(MASS, 0)
         for first, keys, text in found:
             c = count[word_at[words_done : words_done + len(keys)]]
             words_done += len(keys)
@@ -183,8 +238,9 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
             for size, mass in MASS.items():
                 at = inside(text, size)
                 met = np.zeros(len(keys))
-                met[at] = restore(code[gram_at[grams_done : grams_done + len(at)]])
-                grams_done += len(at)
+                met[at] = LEVELS[met_by_size[size][grams_done[size] : grams_done[size] + len(at)]]
+                met[at] = np.minimum(met[at], context[at])
+                grams_done[size] += len(at)
                 last = at + size - 1
                 p[last] = (met[at] + mass * p[last]) / (context[at] + mass)
                 context = met
@@ -196,8 +252,9 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         return pa.table({"doc_id": table["doc_id"], "n_tokens": n.astype(np.int64), "n_known": k.astype(np.int64), "base_score": b, "score": s})
 
     units = texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("unit"), "doc_id", "learn", "text").groupBy("unit")
-    asks = units.applyInArrow(ask, "part long, unit long, words binary, grams binary, counts binary")
-    answers = asks.groupBy("part").cogroup(vocabulary.groupBy("part")).applyInArrow(answer, "part long, unit long, counts binary, codes binary")
+    asks = units.applyInArrow(ask, "part long, unit long, words binary" + "".join(f", grams_{n} binary, counts_{n} binary" for n in MASS))
+    answered = "part long, unit long, counts binary" + "".join(f", codes_{n} binary" for n in MASS)
+    answers = asks.groupBy("part").cogroup(vocabulary.groupBy("part")).applyInArrow(answer, answered)
     scored = units.cogroup(answers.groupBy("unit")).applyInArrow(score, SCORES)
     return scored.withColumn("train_tokens", F.lit(total).cast("long"))
 
