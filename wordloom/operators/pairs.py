@@ -3,13 +3,9 @@
 Both operators use presence, not frequency: a word counts once per feature.
 Pair tables hold both orders of every pair and no self-pairs.
 
-Emitting pairs is quadratic in the words of a feature, and one feature (a
-section with a very long line) can hold thousands of words. AQE cannot see
-that skew, because the input of the self-join is small and only its output
-explodes. So features are measured first and a large one is split: its left
-rows are spread over ``ceil(size / chunk)`` salts and its right rows are copied
-to each salt, giving tasks of at most ``chunk`` left rows each. Ordinary
-features get one salt and no copies.
+Pairs of all items are counted by blocks of items (see ``operators.pair_counts``), so
+neither a feature with thousands of items nor a vocabulary whose items nearly all
+meet makes the pairs themselves travel. Items get their names back at the end.
 """
 
 from __future__ import annotations
@@ -20,10 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.operators.joins import small_side
+from wordloom.operators.pair_counts import count_pairs
 from wordloom.operators.ranking import dense_index
-from wordloom.session import cut_lineage
+from wordloom.session import stored
 
-PAIR_CHUNK = 256
+# Items per block. A task counts the pairs of two blocks in a matrix of this width.
+PAIR_CHUNK = 4096
 
 
 def presence(df: DataFrame, item: str, feature: Sequence[str]) -> DataFrame:
@@ -31,49 +30,37 @@ def presence(df: DataFrame, item: str, feature: Sequence[str]) -> DataFrame:
     return df.select(*feature, item).distinct()
 
 
-def _half_pairs(pres: DataFrame, item: str, feature: Sequence[str], chunk: int) -> DataFrame:
-    """``(feature..., item1, item2)`` with item1 < item2, hot features split by salting."""
-    feature = list(feature)
-    sizes = pres.groupBy(*feature).agg(F.count(F.lit(1)).alias("_size"))
-    salted = pres.join(sizes, feature).withColumn(
-        "_salts", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(chunk))).cast("int")
-    )
-    left = salted.select(
-        *feature,
-        F.col(item).alias("item1"),
-        F.pmod(F.xxhash64(F.col(item)), F.col("_salts")).cast("int").alias("_salt"),
-    )
-    right = salted.select(
-        *feature,
-        F.col(item).alias("item2"),
-        F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"),
-    )
-    return (
-        left.join(right, [*feature, "_salt"])
-        .filter(F.col("item1") < F.col("item2"))
-        .select(*feature, "item1", "item2")
-    )
+def numbered_pairs(
+    pres: DataFrame, per_item: DataFrame, item: str, feature: Sequence[str], chunk: int, *, unmet: bool = False, once: bool = False
+) -> DataFrame:
+    """``(item1, item2, _a1, _a2, _c)`` of all pairs that share a feature, or of all pairs at all.
+
+    Both orders of a pair are returned, or ``once`` only that with item1 < item2.
+    ``per_item`` holds each item's number of features ``_a``; ``_c`` counts those of both items.
+    """
+    numbered = stored(dense_index(per_item.dropna(subset=[item]), [F.col(item)], item, name="_i").select(item, F.col("_i").cast("int"), "_a"), "items")
+    names = small_side(numbered)
+    placed = pres.dropna(subset=list(feature)).join(names, item).select(*feature, "_i")
+    counted = count_pairs(placed, "_i", feature, numbered.count(), chunk, unmet=unmet)
+    if once:
+        counted = counted.where("i < j")
+    sides = [names.select(F.col("_i").alias(at), F.col(item).alias(f"item{k}"), F.col("_a").alias(f"_a{k}")) for k, at in ((1, "i"), (2, "j"))]
+    return counted.join(sides[0], "i").join(sides[1], "j").select("item1", "item2", "_a1", "_a2", F.col("n").alias("_c"))
 
 
 def mirror(pairs: DataFrame, *values: str) -> DataFrame:
-    """Both orders of every pair in a table holding one order."""
-    flipped = pairs.select(
-        F.col("item2").alias("item1"), F.col("item1").alias("item2"), *values
-    )
-    return pairs.select("item1", "item2", *values).unionByName(flipped)
+    """Both orders of every pair in a table holding one order, which is read only once."""
+    orders = F.array(*[F.struct(F.col(a).alias("item1"), F.col(b).alias("item2"), *values) for a, b in (("item1", "item2"), ("item2", "item1"))])
+    return pairs.select(F.inline(orders))
 
 
 def pairwise_count(
     df: DataFrame, item: str, feature: Sequence[str], *, chunk: int = PAIR_CHUNK
 ) -> DataFrame:
-    """``(item1, item2, n)``: features holding both items, both orders, no self-pairs.
-
-    Each unordered pair is emitted once per feature, counted (combined
-    map-side before the shuffle), and mirrored at the end.
-    """
-    half = _half_pairs(presence(df, item, feature), item, feature, chunk)
-    counted = half.groupBy("item1", "item2").agg(F.count(F.lit(1)).alias("n"))
-    return mirror(counted, "n")
+    """``(item1, item2, n)``: features holding both items, both orders, no self-pairs."""
+    pres = stored(presence(df, item, feature), "presence")
+    per_item = pres.groupBy(item).agg(F.count(F.lit(1)).alias("_a"))
+    return numbered_pairs(pres, per_item, item, feature, chunk).select("item1", "item2", F.col("_c").alias("n"))
 
 
 def pairs_with(
@@ -125,125 +112,47 @@ def pairwise_phi(
     ``items1`` only pairs whose first item is listed are returned; with
     ``met_only`` only pairs sharing a feature (enough for a positive
     threshold, and far fewer).
-
-    All pairs are generated by numbering the items 0..K-1: the met pairs come
-    from the pair counts, and the partners an item never meets are the
-    numbers 0..K-1 minus its met ones, exploded where they are consumed. Item
-    names come from an equi-join on the partner number against the K-row item
-    table. Only met pairs and K-row tables are shuffled before the output.
     """
     feature = list(feature)
     # The presence table feeds every branch below; store it once.
-    pres = cut_lineage(presence(df, item, feature))
-    n_features = pres.select(*feature).distinct().agg(F.count(F.lit(1))).scalar()
+    pres = stored(presence(df, item, feature), "presence")
+    n_features = pres.select(*feature).distinct().count()
     per_item = pres.groupBy(item).agg(F.count(F.lit(1)).alias("_a"))
-
-    if items1 is not None:
-        targets = items1.select(item).distinct()
-        met = pairs_with(pres, item, feature, targets).withColumnRenamed("n", "_c")
+    if items1 is None:
+        pairs = numbered_pairs(pres, per_item, item, feature, chunk, unmet=not met_only)
     else:
-        half = _half_pairs(pres, item, feature, chunk)
-        met = mirror(half.groupBy("item1", "item2").agg(F.count(F.lit(1)).alias("_c")), "_c")
-
-    a_side = per_item.select(F.col(item).alias("item1"), F.col("_a").alias("_a1"))
-    b_side = per_item.select(F.col(item).alias("item2"), F.col("_a").alias("_a2"))
-    if met_only:
-        pairs = met.join(a_side, "item1").join(b_side, "item2")
-    else:
-        numbered = dense_index(per_item, [F.col(item)], item, name="_i")
-        k = numbered.agg(F.count(F.lit(1))).scalar()
-        ids1 = numbered.select(F.col(item).alias("item1"), "_i")
-        ids2 = numbered.select(F.col(item).alias("item2"), F.col("_i").alias("_j"))
-        met_ij = met.join(ids1, "item1").join(ids2, "item2").select("_i", "_j", "_c")
-        # The partner numbers each item meets; the rest of 0..K-1 are pairs
-        # with no shared feature. ``array_except`` works with a hash set, so
-        # finding them is linear in K per item.
-        partners = met_ij.groupBy("_i").agg(F.collect_list("_j").alias("_met"))
-        left = numbered
-        if items1 is not None:
-            # A caller's word list or a top-k result: bounded by construction.
-            left = left.join(F.broadcast(items1.select(item).distinct()), item, "left_semi")
-        # The item table is tiny and would be coalesced into one task; spread
-        # it so that the K^2 explode runs on every core.
-        spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        seen = F.array_union(F.coalesce(F.col("_met"), F.array().cast("array<bigint>")), F.array("_i"))
-        unmet = (
-            left.join(partners, "_i", "left")
-            .repartition(spread, "_i")
-            .select(
-                F.col(item).alias("item1"),
-                F.col("_a").alias("_a1"),
-                F.explode(
-                    F.array_except(F.sequence(F.lit(0).cast("bigint"), k - 1), seen)
-                ).alias("_j"),
-                F.lit(0).cast("bigint").alias("_c"),
-            )
-        )
-        met_rows = met_ij.join(
-            left.select(F.col(item).alias("item1"), F.col("_a").alias("_a1"), "_i"), "_i"
-        ).select("item1", "_a1", "_j", "_c")
-        right = numbered.select(
-            F.col(item).alias("item2"), F.col("_a").alias("_a2"), F.col("_i").alias("_j")
-        )
-        pairs = unmet.unionByName(met_rows).join(right, "_j")
-    return pairs.select(
-        "item1",
-        "item2",
-        phi(n_features, F.col("_a1"), F.col("_a2"), F.coalesce(F.col("_c"), F.lit(0))).alias(
-            "correlation"
-        ),
-    )
+        per_item = stored(per_item, "item-counts")
+        # A caller's word list or a top-k result: bounded by construction.
+        given = F.broadcast(per_item.join(F.broadcast(items1.select(item).distinct()), item, "left_semi"))
+        met = pairs_with(pres, item, feature, items1).withColumnRenamed("n", "_c")
+        first = given.select(F.col(item).alias("item1"), F.col("_a").alias("_a1"))
+        every = per_item.select(F.col(item).alias("item2"), F.col("_a").alias("_a2")).join(first, F.col("item1") != F.col("item2"))
+        pairs = every.join(met, ["item1", "item2"], "inner" if met_only else "left")
+    correlation = phi(F.lit(n_features), F.col("_a1"), F.col("_a2"), F.coalesce(F.col("_c"), F.lit(0)))
+    return pairs.select("item1", "item2", correlation.alias("correlation"))
 
 
 def compatible_pairs(
     pres: DataFrame, per_item: DataFrame, item: str, feature: Sequence[str], n_features: int, threshold: float, chunk: int = PAIR_CHUNK
 ) -> DataFrame:
-    """``(feature..., item1, item2)`` of the pairs that are frequent enough alike to reach ``threshold``.
+    """The pairs of ``numbered_pairs``, once each, whose items are frequent enough alike to reach ``threshold``.
 
     Phi is highest when the rarer item only occurs beside the other one; even then it stays below
-    the threshold if the items' odds of presence differ by more than ``1 / threshold ** 2``. Items are
-    put into levels of that width, and only the same and neighbouring levels of a feature are joined.
+    the threshold if the items' odds of presence differ by more than ``1 / threshold ** 2``.
     """
-    feature = list(feature)
-    reach = -2 * math.log(threshold)
-    log_odds = F.log(F.col("_a") / (n_features - F.col("_a")))
-    odds = per_item.filter(F.col("_a") < n_features).select(item, log_odds.alias("_odds"))
-    placed = pres.join(odds, item).withColumn("_level", F.floor(F.col("_odds") / max(reach, 0.1)))
-    sizes = placed.groupBy(*feature, F.col("_level").alias("_at")).agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(chunk))).cast("int").alias("_salts")
-    )
-    keys = [*feature, "_at"]
-    left = placed.withColumn("_at", F.col("_level")).join(sizes, keys).select(
-        *keys,
-        F.pmod(F.xxhash64(item), F.col("_salts")).cast("int").alias("_salt"),
-        F.col(item).alias("_left"),
-        F.col("_odds").alias("_left_odds"),
-    )
-    right = placed.withColumn("_at", F.explode(F.array(F.col("_level"), F.col("_level") - 1))).join(sizes, keys).select(
-        *keys,
-        F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"),
-        F.col(item).alias("_right"),
-        "_odds",
-        "_level",
-    )
-    once = (F.col("_level") > F.col("_at")) | (F.col("_left") < F.col("_right"))
-    near = F.abs(F.col("_odds") - F.col("_left_odds")) <= reach + 1e-9
-    return left.join(right, [*keys, "_salt"]).filter(once & near).select(
-        *feature, F.least("_left", "_right").alias("item1"), F.greatest("_left", "_right").alias("item2")
-    )
+    reach = -2 * math.log(threshold) + 1e-9
+    pairs = numbered_pairs(pres, per_item.where(F.col("_a") < n_features), item, feature, chunk, once=True)
+    odds = [F.log(F.col(a) / (n_features - F.col(a))) for a in ("_a1", "_a2")]
+    return pairs.where(F.abs(odds[0] - odds[1]) <= reach)
 
 
 def correlated_pairs(df: DataFrame, item: str, feature: Sequence[str], threshold: float) -> DataFrame:
     """``(item1, item2, correlation)``: both orders of all pairs whose phi exceeds a threshold above 0."""
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
-    pres = cut_lineage(presence(df, item, feature))
+    pres = stored(presence(df, item, feature), "presence")
     n_features = pres.select(*feature).distinct().count()
-    per_item = cut_lineage(pres.groupBy(item).agg(F.count(F.lit(1)).alias("_a")))
-    met = compatible_pairs(pres, per_item, item, feature, n_features, threshold)
-    counted = met.groupBy("item1", "item2").agg(F.count(F.lit(1)).alias("_c"))
-    sides = [per_item.select(F.col(item).alias(f"item{i}"), F.col("_a").alias(f"_a{i}")) for i in (1, 2)]
-    scored = counted.join(sides[0], "item1").join(sides[1], "item2").withColumn(
-        "correlation", phi(F.lit(n_features), F.col("_a1"), F.col("_a2"), F.col("_c"))
-    )
-    return mirror(scored.filter(F.col("correlation") > threshold), "correlation")
+    per_item = pres.groupBy(item).agg(F.count(F.lit(1)).alias("_a"))
+    pairs = compatible_pairs(pres, per_item, item, feature, n_features, threshold)
+    correlation = phi(F.lit(n_features), F.col("_a1"), F.col("_a2"), F.col("_c"))
+    return mirror(pairs.withColumn("correlation", correlation).where(F.col("correlation") > threshold), "correlation")
