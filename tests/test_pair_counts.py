@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from wordloom.operators.pairs import correlated_pairs
+from wordloom.operators.pairs import correlated_pairs, pairwise_count
 
 
 def _sections(spark, n=300, words=40):
@@ -22,3 +22,9 @@ def test_correlated_pairs_are_not_exchanged(spark):
     found = correlated_pairs(_sections(spark), "word", ["section"], 0.05)
     assert found.count() > 0
     assert "item1" not in _exchanges(found)
+
+
+def test_counts_of_pairs_are_not_exchanged(spark):
+    counted = pairwise_count(_sections(spark), "word", ["section"])
+    assert counted.count() == 40 * 39
+    assert "item1" not in _exchanges(counted)
