@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from wordloom.operators.pairs import correlated_pairs, pairwise_count
+from wordloom.operators.pairs import correlated_pairs, pairwise_count, pairwise_phi
 
 
 def _sections(spark, n=300, words=40):
@@ -28,3 +28,12 @@ def test_counts_of_pairs_are_not_exchanged(spark):
     counted = pairwise_count(_sections(spark), "word", ["section"])
     assert counted.count() == 40 * 39
     assert "item1" not in _exchanges(counted)
+
+
+def test_correlations_of_all_pairs_are_not_exchanged(spark):
+    """Two words that never meet are a pair as well."""
+    apart = spark.createDataFrame([(-1, "alone"), (-2, "lonely")], "section long, word string")
+    scored = pairwise_phi(_sections(spark).unionAll(apart), "word", ["section"])
+    assert scored.count() == 42 * 41
+    assert "hashpartitioning(_i" not in _exchanges(scored)
+    assert "item1" not in _exchanges(scored)
