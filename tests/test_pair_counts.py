@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from wordloom.operators.graph import graph_edges, graph_vertices
 from wordloom.operators.pairs import correlated_pairs, pairwise_count, pairwise_phi
 
 
@@ -37,3 +38,10 @@ def test_correlations_of_all_pairs_are_not_exchanged(spark):
     assert scored.count() == 42 * 41
     assert "hashpartitioning(_i" not in _exchanges(scored)
     assert "item1" not in _exchanges(scored)
+
+
+def test_ends_of_correlated_pairs_come_from_counts_that_are_not_exchanged(spark):
+    edges = graph_edges(correlated_pairs(_sections(spark), "word", ["section"], 0.05), "item1", "item2", "correlation")
+    vertices = graph_vertices(edges)
+    assert vertices.count() > 0
+    assert "item1" not in _exchanges(vertices)
