@@ -122,3 +122,13 @@ def test_small_side_broadcasts_only_below_its_bound(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in hinted
     assert "BroadcastHashJoin" not in unhinted
+
+
+def test_repeated_lines_are_dropped_in_tasks_of_bounded_size(spark, monkeypatch):
+    root = data_dir("sf0.001")
+    rows = spark.read.parquet(f"{root}/book_lines.parquet").count()
+    monkeypatch.setattr(corpus, "LINES_PER_TASK", 100)
+    distinct = corpus.distinct_lines(spark, root)
+    before_exchange = _plan(distinct).split("Exchange hashpartitioning")[1]
+    assert "HashAggregate" not in before_exchange
+    assert distinct.rdd.getNumPartitions() == -(-rows // 100)

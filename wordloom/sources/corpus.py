@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.operators.scan import block_by
 from wordloom.sources.lines import number_lines
 from wordloom.sources.tables import read_table
 
+# Most lines that one task removes copies from, and fewest for which another task is worth it.
+LINES_PER_TASK = 250_000
+FEWEST_LINES = 10_000
+
 
 def book_lines(
     spark: SparkSession,
@@ -30,12 +35,16 @@ def distinct_lines(spark: SparkSession, root: str) -> DataFrame:
     """One row per ``line_id`` of ``root``'s ``book_lines``, unordered.
 
     For analyses that need no line order (counts, tf-idf) this is one shuffle
-    of the lines, with partial de-duplication before it. Rows repeating a
-    ``line_id`` are exact copies, so a distinct over the columns the counts
-    need is the same de-duplication, and it runs as a hash aggregate rather
-    than the sort that ``dropDuplicates`` needs for its string columns.
+    of the lines. Rows repeating a ``line_id`` are exact copies, so a distinct
+    over the columns the counts need is the same de-duplication. Copies are
+    rare, so looking for them before the shuffle would only hold every text in memory. The number of
+    tasks follows the number of lines, so that a task's memory does not, and neighbouring
+    lines of a work stay together, so that their words are counted together.
     """
-    return read_table(spark, root, "book_lines").select("line_id", "work_id", "text").distinct()
+    raw = read_table(spark, root, "book_lines").select("line_id", "work_id", "text")
+    rows = raw.count()
+    tasks = max(-(-rows // LINES_PER_TASK), min(spark.sparkContext.defaultParallelism, -(-rows // FEWEST_LINES)), 1)
+    return raw.withColumn("_block", block_by("line_id")).repartition(tasks, "work_id", "_block").distinct().drop("_block")
 
 
 def works(spark: SparkSession, root: str) -> DataFrame:
