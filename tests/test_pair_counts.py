@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from wordloom.operators import pair_counts, pairs
 from wordloom.operators.graph import graph_edges, graph_vertices
-from wordloom.operators.pairs import correlated_pairs, pairwise_count, pairwise_phi
+from wordloom.operators.pairs import correlated_pairs, pairs_with, pairwise_count, pairwise_phi
 
 
 def _sections(spark, n=300, words=40):
@@ -45,3 +48,27 @@ def test_ends_of_correlated_pairs_come_from_counts_that_are_not_exchanged(spark)
     vertices = graph_vertices(edges)
     assert vertices.count() > 0
     assert "item1" not in _exchanges(vertices)
+
+
+def test_items_take_less_than_two_bytes_each_time_they_are_sent():
+    """Made-up sections of 50 words out of 30,000, in 8 blocks that each meet all others."""
+    blocks, sections = 8, np.random.default_rng(1).zipf(1.3, (2000, 50)) % 30_000
+    batch = pa.RecordBatch.from_arrays([pa.array(list(sections.astype(np.int32)))], ["items"])
+    rows = [r for b in pair_counts._pack(blocks)(iter([batch])) for r in b.to_pylist()]
+    assert len(rows) == blocks * (blocks + 1) // 2
+    assert sum(len(r[name]) for r in rows for name in pair_counts.SIDES) < 2 * sections.size * (blocks + 1)
+
+
+def test_blocks_are_counted_in_tasks_of_their_own(spark):
+    scored = pairwise_phi(_sections(spark), "word", ["section"])
+    blocks = pair_counts.blocks_for(40, pairs.PAIR_CHUNK)
+    assert "second#" in _exchanges(scored) and f", {blocks * (blocks + 1)})" in _exchanges(scored)
+
+
+def test_tasks_that_pair_given_words_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "ROWS_PER_TASK", 100)
+    rows = _sections(spark)
+    given = spark.createDataFrame([("w1",)], "word string")
+    found = pairs_with(rows, "word", ["section"], given)
+    assert f", {-(-rows.count() // 100)})" in _exchanges(found)
+    assert found.count() == 39

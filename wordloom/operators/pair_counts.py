@@ -4,6 +4,7 @@ Pairs are quadratic in the items of a feature, so they are never written down on
 Items are numbered and dealt into blocks. For every two blocks, the features that hold items of
 both are sent to one task as packed numbers, and that task counts the pairs in a matrix
 of fixed size. What is exchanged grows with the items of the features, not with their pairs.
+Counts leave a task as rows of its matrix, so that pairs only come apart where they are used.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +21,10 @@ from pyspark.sql import functions as F
 LEAST_BLOCKS = 8
 # Items of features that are packed together.
 PACKED_ITEMS = 4_000_000
-# Pairs listed, and rows returned, at a time.
+# Pairs listed, and counts returned, at a time.
 STEP = 2_000_000
+# Most items of a block, so that two bytes hold an item's place in it and the number of items.
+LARGEST_BLOCK = (1 << 16) - 1
 
 # Numbers of items per feature, and the items, of the first and the second block.
 SIDES = ("first_sizes", "first_items", "second_sizes", "second_items")
@@ -36,14 +40,14 @@ def _pack(blocks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
         order = np.argsort(items % blocks, kind="stable")
         ends = np.cumsum(np.bincount(items % blocks, minlength=blocks))[:-1]
         features = np.split(np.repeat(np.arange(len(sizes)), sizes)[order], ends)
-        own = [np.bincount(x, minlength=len(sizes)).astype(np.int32) for x in features]
-        places = np.split((items[order] // blocks).astype(np.int32), ends)
+        own = [np.bincount(x, minlength=len(sizes)).astype(np.uint16) for x in features]
+        places = np.split((items[order] // blocks).astype(np.uint16), ends)
         for first in range(blocks):
             for second in range(first, blocks):
                 both = (own[first] > 0) & (own[second] > 0)
                 if both.any():
                     sides = [(own[b][both], places[b][np.repeat(both, own[b])]) for b in (first, second)]
-                    values = [[first], [second], *([part.tobytes()] for side in sides for part in side)]
+                    values = [[first], [second], *([zstandard.compress(part.tobytes(), 1)] for side in sides for part in side)]
                     yield pa.RecordBatch.from_arrays(list(map(pa.array, values, TYPES)), ["first", "second", *SIDES])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +66,7 @@ def _pack(blocks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
 
 def _pairs(row: dict[str, bytes], width: int) -> Iterator[np.ndarray]:
     """Cells of all pairs of a packed row, some at a time."""
-    first_sizes, first, second_sizes, second = (np.frombuffer(row[name], np.int32) for name in SIDES)
+    first_sizes, first, second_sizes, second = (np.frombuffer(zstandard.decompress(row[name]), np.uint16) for name in SIDES)
     partners = np.repeat(second_sizes, first_sizes).astype(np.int64)
     starts = np.repeat(np.cumsum(second_sizes, dtype=np.int64) - second_sizes, first_sizes)
     ends = np.cumsum(partners)
@@ -76,16 +80,29 @@ def _pairs(row: dict[str, bytes], width: int) -> Iterator[np.ndarray]:
         at = upto
 
 
-def _count(blocks: int, items: int, unmet: bool) -> Callable[[tuple, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count the pairs of two blocks and return them in both orders."""
+def _count(blocks: int, items: int, unmet: bool, once: bool) -> Callable[[tuple, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count the pairs of two blocks and return the rows of their matrix, and its columns unless ``once``."""
     width = -(-items // blocks)
 
+    def lines(counts: np.ndarray, own: int, other: int) -> Iterator[pa.RecordBatch]:
+        counts = counts[: len(range(own, items, blocks)), : len(range(other, items, blocks))]
+        step = max(1, STEP // width)
+        for start in range(0, len(counts), step):
+            part = counts[start : start + step]
+            at = np.arange(len(part)) if unmet else np.flatnonzero(part.any(1))
+            ends = np.arange(len(at) + 1, dtype=np.int32) * part.shape[1]
+            columns = [(at + start) * blocks + own, np.full(len(at), other)]
+            shared = pa.ListArray.from_arrays(pa.array(ends), pa.array(part[at].ravel()))
+            yield pa.RecordBatch.from_arrays([*(pa.array(x.astype(np.int32)) for x in columns), shared], ["i", "block", "shared"])
+
     def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = (part.as_py() for part in key)
         counts = np.zeros(width * width, np.int64)
         waiting, held = [], 0
         for batch in batches:
             for row in batch.select(SIDES).to_pylist():
+                if not row[SIDES[0]]:
+                    continue
                 for cells in _pairs(row, width):
                     waiting.append(cells)
                     held += len(cells)
@@ -95,29 +112,28 @@ def _count(blocks: int, items: int, unmet: bool) -> Callable[[tuple, Iterator[pa
         if held:
             counts += np.bincount(np.concatenate(waiting), minlength=len(counts))
         del waiting
-        for start in range(0, len(counts), STEP):
-            part = counts[start : start + STEP]
-            cells = np.arange(len(part)) if unmet else np.flatnonzero(part)
-            one = (cells + start) // width * blocks + first
-            other = (cells + start) % width * blocks + second
-            real = (one != other) & (one < items) & (other < items)
-            columns = [one[real], other[real], part[cells[real]]]
-            if first != second:
-                columns = [np.concatenate(x) for x in ((columns[0], columns[1]), (columns[1], columns[0]), (columns[2], columns[2]))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0].astype(np.int32)), pa.array(columns[1].astype(np.int32)), pa.array(columns[2])], ["i", "j", "n"]
-            )
+        counts = counts.reshape(width, width)
+        yield from lines(counts, first, second)
+        if first != second and not once:
+            yield from lines(counts.T, second, first)
 
     return run
 
 
-def count_pairs(placed: DataFrame, number: str, feature: Sequence[str], items: int, block: int, *, unmet: bool = False) -> DataFrame:
-    """``(i, j, n)``: the features holding both items, for both orders of every pair.
+def blocks_for(items: int, block: int) -> int:
+    """How many blocks of at most ``block`` items there are; item ``i`` is in block ``i % blocks``."""
+    return max(LEAST_BLOCKS, -(-items // min(block, LARGEST_BLOCK)))
+
+
+def count_pairs(
+    placed: DataFrame, number: str, feature: Sequence[str], items: int, blocks: int, *, unmet: bool = False, once: bool = False
+) -> DataFrame:
+    """``(i, block, shared)``: how many features an item shares with each item of a block, in their order.
 
-    ``placed`` has one row per feature and item, whose ``number`` is 0 to ``items - 1``. A block has at
-    most ``block`` items. With ``unmet`` pairs that share no feature are returned too, with 0.
+    ``placed`` has one row per feature and item, whose ``number`` is 0 to ``items - 1``. An item's place in its
+    own block counts its features. With ``unmet`` there is a row for every item and block, also without a
+    shared feature. With ``once`` two different blocks are compared in one direction only.
     """
-    blocks = max(LEAST_BLOCKS, -(-items // block))
     lists = placed.groupBy(*feature).agg(F.collect_list(F.col(number).cast("int")).alias("items")).select("items")
     packed = lists.mapInArrow(_pack(blocks), "first int, second int, " + ", ".join(f"{name} binary" for name in SIDES))
     if unmet:
@@ -125,4 +141,6 @@ def count_pairs(placed: DataFrame, number: str, feature: Sequence[str], items: i
         every = numbers.join(numbers.withColumnRenamed("first", "second"), F.col("first") <= F.col("second"))
         none = F.lit(b"")
         packed = packed.unionAll(every.select("first", "second", *[none.alias(name) for name in SIDES]))
-    return packed.groupBy("first", "second").applyInArrow(_count(blocks, items, unmet), "i int, j int, n long")
+    # Few bytes are a lot of work here, so small partitions must not be merged.
+    dealt = packed.repartition(blocks * (blocks + 1), "first", "second")
+    return dealt.groupBy("first", "second").applyInArrow(_count(blocks, items, unmet, once), "i int, block int, shared array<long>")

@@ -16,13 +16,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.operators.joins import small_side
-from wordloom.operators.pair_counts import count_pairs
+from wordloom.operators.joins import MAX_BROADCAST_ROWS, small_side
+from wordloom.operators.pair_counts import blocks_for, count_pairs
 from wordloom.operators.ranking import dense_index
 from wordloom.session import stored
 
 # Items per block. A task counts the pairs of two blocks in a matrix of this width.
 PAIR_CHUNK = 4096
+# Rows of features and their items that one task joins.
+ROWS_PER_TASK = 2_000_000
 
 
 def presence(df: DataFrame, item: str, feature: Sequence[str]) -> DataFrame:
@@ -30,22 +32,37 @@ def presence(df: DataFrame, item: str, feature: Sequence[str]) -> DataFrame:
     return df.select(*feature, item).distinct()
 
 
+def _stored_presence(df: DataFrame, item: str, feature: Sequence[str], repeated: bool) -> DataFrame:
+    """The presence table, which every operator reads more than once; ``df`` itself if nothing is ``repeated`` in it."""
+    return stored(presence(df, item, feature), "presence") if repeated else df.select(*feature, item)
+
+
 def numbered_pairs(
     pres: DataFrame, per_item: DataFrame, item: str, feature: Sequence[str], chunk: int, *, unmet: bool = False, once: bool = False
 ) -> DataFrame:
     """``(item1, item2, _a1, _a2, _c)`` of all pairs that share a feature, or of all pairs at all.
 
-    Both orders of a pair are returned, or ``once`` only that with item1 < item2.
+    Both orders of a pair are returned, or one of them if ``once``.
     ``per_item`` holds each item's number of features ``_a``; ``_c`` counts those of both items.
     """
     numbered = stored(dense_index(per_item.dropna(subset=[item]), [F.col(item)], item, name="_i").select(item, F.col("_i").cast("int"), "_a"), "items")
+    items = numbered.count()
+    blocks = blocks_for(items, chunk)
     names = small_side(numbered)
     placed = pres.dropna(subset=list(feature)).join(names, item).select(*feature, "_i")
-    counted = count_pairs(placed, "_i", feature, numbered.count(), chunk, unmet=unmet)
-    if once:
-        counted = counted.where("i < j")
-    sides = [names.select(F.col("_i").alias(at), F.col(item).alias(f"item{k}"), F.col("_a").alias(f"_a{k}")) for k, at in ((1, "i"), (2, "j"))]
-    return counted.join(sides[0], "i").join(sides[1], "j").select("item1", "item2", "_a1", "_a2", F.col("n").alias("_c"))
+    counted = count_pairs(placed, "_i", feature, items, blocks, unmet=unmet, once=once)
+    first = names.select(F.col("_i").alias("i"), F.col(item).alias("item1"), F.col("_a").alias("_a1"))
+    # A block's items in the order of their counts, so that no pair has to look up its names.
+    in_order = F.array_sort(F.collect_list(F.struct("_i", F.col(item).alias("name"), "_a")))
+    lists = numbered.groupBy((F.col("_i") % blocks).alias("block")).agg(in_order.alias("own"))
+    others = lists.select("block", F.col("own.name").alias("names"), F.col("own._a").alias("sizes"))
+    if items <= MAX_BROADCAST_ROWS:
+        others = F.broadcast(others)
+    pairs = counted.join(first, "i").join(others, "block").select("*", F.posexplode("shared").alias("at", "_c"))
+    j = F.col("at") * blocks + F.col("block")
+    apart = (F.col("i") < j) | (F.col("block") != F.col("i") % blocks) if once else F.col("i") != j
+    wanted = pairs.where(apart if unmet else apart & (F.col("_c") > 0))
+    return wanted.select("item1", F.col("names")[F.col("at")].alias("item2"), "_a1", F.col("sizes")[F.col("at")].alias("_a2"), "_c")
 
 
 def mirror(pairs: DataFrame, *values: str) -> DataFrame:
@@ -55,30 +72,36 @@ def mirror(pairs: DataFrame, *values: str) -> DataFrame:
 
 
 def pairwise_count(
-    df: DataFrame, item: str, feature: Sequence[str], *, chunk: int = PAIR_CHUNK
+    df: DataFrame, item: str, feature: Sequence[str], *, chunk: int = PAIR_CHUNK, repeated: bool = True
 ) -> DataFrame:
-    """``(item1, item2, n)``: features holding both items, both orders, no self-pairs."""
-    pres = stored(presence(df, item, feature), "presence")
+    """``(item1, item2, n)``: features holding both items, both orders, no self-pairs.
+
+    Here and below, ``repeated=False`` says that ``df`` is stored and has no item twice in a feature.
+    """
+    pres = _stored_presence(df, item, feature, repeated)
     per_item = pres.groupBy(item).agg(F.count(F.lit(1)).alias("_a"))
     return numbered_pairs(pres, per_item, item, feature, chunk).select("item1", "item2", F.col("_c").alias("n"))
 
 
 def pairs_with(
-    df: DataFrame, item: str, feature: Sequence[str], targets: DataFrame
+    df: DataFrame, item: str, feature: Sequence[str], targets: DataFrame, *, repeated: bool = True
 ) -> DataFrame:
     """``(item1, item2, n)`` for item1 in ``targets`` (column ``item``): features shared with others.
 
     Only the features holding a target are paired, so the cost follows the
-    targets' features, not the whole vocabulary.
+    targets' features, not the whole vocabulary. The number of tasks follows the rows,
+    so that a task's memory does not.
     """
     feature = list(feature)
-    pres = presence(df, item, feature)
+    pres = _stored_presence(df, item, feature, repeated)
+    tasks = max(pres.sparkSession.sparkContext.defaultParallelism, -(-pres.count() // ROWS_PER_TASK))
     # ``targets`` is a caller's word list or a top-k result: bounded by construction.
     hits = pres.join(F.broadcast(targets.select(item).distinct()), item, "left_semi").select(
         *feature, F.col(item).alias("item1")
     )
     return (
-        hits.join(pres.withColumnRenamed(item, "item2"), feature)
+        hits.repartition(tasks, *feature)
+        .join(pres.withColumnRenamed(item, "item2").repartition(tasks, *feature), feature)
         .filter(F.col("item1") != F.col("item2"))
         .groupBy("item1", "item2")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -103,6 +126,7 @@ def pairwise_phi(
     items1: DataFrame | None = None,
     met_only: bool = False,
     chunk: int = PAIR_CHUNK,
+    repeated: bool = True,
 ) -> DataFrame:
     """``(item1, item2, correlation)``: phi of feature presence for item pairs.
 
@@ -114,8 +138,7 @@ def pairwise_phi(
     threshold, and far fewer).
     """
     feature = list(feature)
-    # The presence table feeds every branch below; store it once.
-    pres = stored(presence(df, item, feature), "presence")
+    pres = _stored_presence(df, item, feature, repeated)
     n_features = pres.select(*feature).distinct().count()
     per_item = pres.groupBy(item).agg(F.count(F.lit(1)).alias("_a"))
     if items1 is None:
@@ -124,7 +147,7 @@ def pairwise_phi(
         per_item = stored(per_item, "item-counts")
         # A caller's word list or a top-k result: bounded by construction.
         given = F.broadcast(per_item.join(F.broadcast(items1.select(item).distinct()), item, "left_semi"))
-        met = pairs_with(pres, item, feature, items1).withColumnRenamed("n", "_c")
+        met = pairs_with(pres, item, feature, items1, repeated=False).withColumnRenamed("n", "_c")
         first = given.select(F.col(item).alias("item1"), F.col("_a").alias("_a1"))
         every = per_item.select(F.col(item).alias("item2"), F.col("_a").alias("_a2")).join(first, F.col("item1") != F.col("item2"))
         pairs = every.join(met, ["item1", "item2"], "inner" if met_only else "left")
@@ -146,11 +169,11 @@ def compatible_pairs(
     return pairs.where(F.abs(odds[0] - odds[1]) <= reach)
 
 
-def correlated_pairs(df: DataFrame, item: str, feature: Sequence[str], threshold: float) -> DataFrame:
+def correlated_pairs(df: DataFrame, item: str, feature: Sequence[str], threshold: float, *, repeated: bool = True) -> DataFrame:
     """``(item1, item2, correlation)``: both orders of all pairs whose phi exceeds a threshold above 0."""
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
-    pres = stored(presence(df, item, feature), "presence")
+    pres = _stored_presence(df, item, feature, repeated)
     n_features = pres.select(*feature).distinct().count()
     per_item = pres.groupBy(item).agg(F.count(F.lit(1)).alias("_a"))
     pairs = compatible_pairs(pres, per_item, item, feature, n_features, threshold)

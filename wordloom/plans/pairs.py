@@ -8,15 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import floor_div
 from wordloom.operators.graph import graph_edges, graph_vertices
+from wordloom.operators.joins import small_side
 from wordloom.operators.pairs import correlated_pairs, pairs_with, pairwise_count, pairwise_phi
-from wordloom.operators.ranking import top_n_per_group
+from wordloom.operators.ranking import first_k, top_n_per_group
 from wordloom.operators.tokens import word_tokens
+from wordloom.operators.weights import count_by
 from wordloom.plans.reference_sql import LINES_CTE, STOPS_CTE, WORDS_CTE, with_ctes
+from wordloom.session import stored
 from wordloom.sources import corpus
 from wordloom.sources.lexicons import remove_stop_words
 
@@ -24,26 +27,28 @@ SECTION = ["work_id", "section"]
 
 
 def section_words(spark: SparkSession, root: str, lines_per_section: int = 10) -> DataFrame:
-    """``(work_id, section, word)`` per non-stop word occurrence outside section 0."""
+    """``(work_id, section, word, n)``: how often each non-stop word occurs in a section; without section 0.
+
+    The lines of a section are brought together before they are cut into words, in as many tasks as
+    the lines need, and the result is stored, since every analysis reads it more than once.
+    """
     lines = corpus.book_lines(spark, root).withColumn(
         "section", floor_div("linenumber", lines_per_section)
     )
-    tokens = word_tokens(lines.filter(F.col("section") > 0), SECTION)
-    return remove_stop_words(tokens, corpus.stop_words(spark, root))
+    together = lines.filter(F.col("section") > 0).select(*SECTION, "text").repartition(corpus.tasks_for_lines(spark, root), *SECTION)
+    tokens = remove_stop_words(word_tokens(together, SECTION), corpus.stop_words(spark, root))
+    return stored(count_by(tokens, [*SECTION, "word"]), "section-words")
 
 
-def frequent_section_words(tokens: DataFrame, min_count: int = 20) -> DataFrame:
-    """Tokens of words occurring at least ``min_count`` times (occurrences, not sections)."""
-    counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
-    keep = counts.filter(F.col("_n") >= min_count).select("word")
-    return tokens.join(keep, "word", "left_semi")
+def frequent_section_words(words: DataFrame, min_count: int = 20) -> DataFrame:
+    """Section words occurring at least ``min_count`` times (occurrences, not sections)."""
+    keep = count_by(words, ["word"], weight="n").filter(F.col("n") >= min_count).select("word")
+    return words.join(small_side(keep), "word", "left_semi")
 
 
-def _most_frequent(tokens: DataFrame, k: int) -> DataFrame:
+def _most_frequent(words: DataFrame, k: int) -> DataFrame:
     """The ``k`` most frequent words (ties by word), as a one-column table."""
-    counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(F.desc("_n"), F.asc("word"))
-    return counts.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).select("word")
+    return first_k(count_by(words, ["word"], weight="n"), [F.desc("n"), F.asc("word")], k).select("word")
 
 
 def cooccurring_words(spark: SparkSession, root: str, word: str | None = None) -> DataFrame:
@@ -55,18 +60,18 @@ def cooccurring_words(spark: SparkSession, root: str, word: str | None = None) -
     target = (
         spark.createDataFrame([(word,)], "word string") if word is not None else _most_frequent(tokens, 1)
     )
-    return pairs_with(tokens, "word", SECTION, target)
+    return pairs_with(tokens, "word", SECTION, target, repeated=False)
 
 
 def pairwise_section_counts(spark: SparkSession, root: str) -> DataFrame:
     """For every pair of non-stop words, the number of sections holding both."""
-    return pairwise_count(section_words(spark, root), "word", SECTION)
+    return pairwise_count(section_words(spark, root), "word", SECTION, repeated=False)
 
 
 def pairwise_phi_words(spark: SparkSession, root: str, min_count: int = 20) -> DataFrame:
     """Phi correlation of section presence for every ordered pair of frequent words."""
     kept = frequent_section_words(section_words(spark, root), min_count)
-    return pairwise_phi(kept, "word", SECTION)
+    return pairwise_phi(kept, "word", SECTION, repeated=False)
 
 
 def correlated_words(
@@ -86,7 +91,7 @@ def correlated_words(
         if words is not None
         else _most_frequent(kept, 4)
     )
-    scored = pairwise_phi(kept, "word", SECTION, items1=given)
+    scored = pairwise_phi(kept, "word", SECTION, items1=given, repeated=False)
     return top_n_per_group(scored.filter(F.col("correlation").isNotNull()), ["item1"], "correlation", k)
 
 
@@ -100,9 +105,9 @@ def correlation_network(
     """
     kept = frequent_section_words(section_words(spark, root), min_count)
     if 0 < threshold < 1:
-        return graph_edges(correlated_pairs(kept, "word", SECTION, threshold), "item1", "item2", "correlation")
+        return graph_edges(correlated_pairs(kept, "word", SECTION, threshold, repeated=False), "item1", "item2", "correlation")
     met_only = threshold >= 0
-    scored = pairwise_phi(kept, "word", SECTION, met_only=met_only)
+    scored = pairwise_phi(kept, "word", SECTION, met_only=met_only, repeated=False)
     return graph_edges(scored.filter(F.col("correlation") > threshold), "item1", "item2", "correlation")
 
 

@@ -9,7 +9,7 @@ from wordloom.operators.scan import block_by
 from wordloom.sources.lines import number_lines
 from wordloom.sources.tables import read_table
 
-# Most lines that one task removes copies from, and fewest for which another task is worth it.
+# Most lines whose copies, or words, one task handles, and fewest for which another task is worth it.
 LINES_PER_TASK = 250_000
 FEWEST_LINES = 10_000
 
@@ -31,6 +31,12 @@ def book_lines(
     )
 
 
+def tasks_for_lines(spark: SparkSession, root: str) -> int:
+    """Tasks among which to deal the lines of ``root``'s ``book_lines``, or their words."""
+    rows = read_table(spark, root, "book_lines").count()
+    return max(-(-rows // LINES_PER_TASK), min(spark.sparkContext.defaultParallelism, -(-rows // FEWEST_LINES)), 1)
+
+
 def distinct_lines(spark: SparkSession, root: str) -> DataFrame:
     """One row per ``line_id`` of ``root``'s ``book_lines``, unordered.
 
@@ -39,12 +45,10 @@ def distinct_lines(spark: SparkSession, root: str) -> DataFrame:
     over the columns the counts need is the same de-duplication. Copies are
     rare, so looking for them before the shuffle would only hold every text in memory. The number of
     tasks follows the number of lines, so that a task's memory does not, and neighbouring
-    lines of a work stay together, so that their words are counted together.
+    lines of a work stay together in a ``block``, so that their words are counted together.
     """
-    raw = read_table(spark, root, "book_lines").select("line_id", "work_id", "text")
-    rows = raw.count()
-    tasks = max(-(-rows // LINES_PER_TASK), min(spark.sparkContext.defaultParallelism, -(-rows // FEWEST_LINES)), 1)
-    return raw.withColumn("_block", block_by("line_id")).repartition(tasks, "work_id", "_block").distinct().drop("_block")
+    raw = read_table(spark, root, "book_lines").select("line_id", "work_id", "text", block_by("line_id").alias("block"))
+    return raw.repartition(tasks_for_lines(spark, root), "work_id", "block").distinct()
 
 
 def works(spark: SparkSession, root: str) -> DataFrame:
