@@ -9,6 +9,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -298,3 +300,16 @@ def test_empty_tables(spark, docs):
         ngram_lm.score_texts(none, none.doc_id > 0),
     ):
         assert result.count() == 0
+
+
+def test_strings_are_sent_compressed():
+    """Made-up sentences; every document rank but one is the same at both ends."""
+    rng = random.Random(2)
+    strings = [" ".join(rng.choices(["river", "stone", "garden", "winter", "letter", "morning"], k=12)).encode()[:80] for _ in range(500)]
+    low = np.arange(500)
+    high = low + (low == 7)
+    columns = bwt_dedup.string_columns(strings, low, high)
+    assert sum(map(len, columns)) < sum(map(len, strings)) / 2
+    table = pa.table(dict(zip(bwt_dedup.COMPRESSED, ([c] for c in columns))))
+    assert bwt_dedup._joined(table, "data", np.uint8).tobytes() == b"".join(strings)
+    assert bwt_dedup._joined(table, "more", np.int64).sum() == 1

@@ -14,7 +14,8 @@ windows that share an anchor (see ``runs``); equal windows have equal anchors, s
 strings are dealt to tasks by anchor and each task builds a transform of its own.
 Anchors of only one document cannot take part in a match and are sorted out
 first. Two strings with a window in common also agree on half of what a window holds beside
-the anchor, before or after it; a string that agrees with no other one there needs no transform. Strings are made distinct before they are sent, so copies do not pile up.
+the anchor, before or after it; a string that agrees with no other one there needs no transform. Strings are made distinct and compressed before they are sent, so
+that they take little more room on disk than the texts.
 
 Texts are shuffled once, into units of bounded size, and that shuffle serves all
 three steps that read them.
@@ -27,6 +28,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -162,7 +164,10 @@ def _unit_runs(texts: pa.Table):
 
 
 def _sides(runs: Runs, own: np.ndarray) -> list[np.ndarray]:
-    """Fingerprints of each string's anchor with the ``HALF`` bytes before it, and after it; 0 where it has fewer."""
+    """Fingerprints of each string's anchor with the ``HALF`` bytes before it, and after it; 0 where it has fewer.
+
+    They are short: strings that agree by chance are only compared in vain.
+    """
     place, start = runs.place[own], runs.start[own]
     end = start + runs.count[own] + WINDOW - 1
     out = []
@@ -172,7 +177,7 @@ def _sides(runs: Runs, own: np.ndarray) -> list[np.ndarray]:
         key = runs.grams[at]
         for step in (GRAM, HALF):
             key = words.mix(key * np.uint64(0x9E3779B97F4A7C15) + runs.grams[np.where(enough, at + step, 0)])
-        out.append(np.where(enough, key | np.uint64(1), np.uint64(0)))
+        out.append(np.where(enough, (key >> np.uint64(32)) | np.uint64(1), np.uint64(0)).astype(np.uint32))
     return out
 
 
@@ -181,12 +186,21 @@ def _blobs(columns: dict[str, list], types: dict[str, pa.DataType]) -> pa.Table:
 
 
 def _joined(table: pa.Table, name: str, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind)
+    parts = table[name].to_pylist()
+    return np.frombuffer(b"".join(map(zstandard.decompress, parts) if name in COMPRESSED else parts), dtype=kind)
+
+
+def string_columns(strings: list[bytes], low: np.ndarray, high: np.ndarray) -> tuple[bytes, ...]:
+    """The columns ``COMPRESSED`` for strings and the smallest and largest rank of a document that holds each."""
+    lengths = np.array([len(s) for s in strings], dtype=np.uint8)
+    # Most strings are in one document, so their ranks seldom differ.
+    return tuple(zstandard.compress(x, 1) for x in (low.tobytes(), (high - low).tobytes(), lengths.tobytes(), b"".join(strings)))
 
 
 ANCHORS = {"bucket": pa.int64(), "unit": pa.int64(), "keys": pa.binary(), "several": pa.binary()}
 REPEATED = {"unit": pa.int64(), "keys": pa.binary()}
-STRINGS = {"bucket": pa.int64(), "unit": pa.int64(), "keys": pa.binary(), "before": pa.binary(), "after": pa.binary(), "low": pa.binary(), "high": pa.binary(), "lengths": pa.binary(), "data": pa.binary()}
+STRINGS = {"bucket": pa.int64(), "unit": pa.int64(), "keys": pa.binary(), "before": pa.binary(), "after": pa.binary(), "low": pa.binary(), "more": pa.binary(), "lengths": pa.binary(), "data": pa.binary()}
+COMPRESSED = ("low", "more", "lengths", "data")
 HOLDERS = {"unit": pa.int64(), "keys": pa.binary(), "windows": pa.binary(), "least": pa.binary()}
 KEPT = {"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}
 
@@ -262,14 +276,14 @@ def cut_strings(docs: DataFrame, others: Sequence[str] = (), whole_characters: b
             for bucket, part in _split(anchors[first], units):
                 a, b = first[part], last[part]
                 own = [strings[i] for i in a.tolist()]
-                lengths = np.array([len(s) for s in own], dtype=np.uint8)
-                row = (bucket, unit, keys[a].tobytes(), before[a].tobytes(), after[a].tobytes(), ranks[a].tobytes(), ranks[b].tobytes(), lengths.tobytes(), b"".join(own))
+                row = (bucket, unit, keys[a].tobytes(), before[a].tobytes(), after[a].tobytes(), *string_columns(own, ranks[a], ranks[b]))
                 for n, x in zip(STRINGS, row):
                     out[n].append(x)
         return _blobs(out, STRINGS)
 
     def find_holders(table: pa.Table) -> pa.Table:
-        keys, low, high = (_joined(table, n, k) for n, k in (("keys", np.uint64), ("low", np.int64), ("high", np.int64)))
+        keys, low, more = (_joined(table, n, k) for n, k in (("keys", np.uint64), ("low", np.int64), ("more", np.int64)))
+        high = low + more
         lengths, data = _joined(table, "lengths", np.uint8).astype(np.int64), _joined(table, "data", np.uint8)
         distinct, first, place = np.unique(keys, return_index=True, return_inverse=True)
         ranks = np.full(len(distinct), np.iinfo(np.int64).max)
@@ -281,7 +295,7 @@ def cut_strings(docs: DataFrame, others: Sequence[str] = (), whole_characters: b
         least = np.repeat(ranks, windows)
         shared = np.zeros(len(distinct), dtype=bool)
         for side in ("before", "after"):
-            values = _joined(table, side, np.uint64)[first]
+            values = _joined(table, side, np.uint32)[first]
             _, group, count = np.unique(values, return_inverse=True, return_counts=True)
             shared |= (values > 0) & (count[group] > 1)
         mixed = np.flatnonzero(shared)
