@@ -27,11 +27,14 @@ from pyspark.sql import functions as F
 
 from wordloom.llm import words
 from wordloom.llm.rows import row_key, without
+from wordloom.session import stored
 
 SHINGLE = 5
 THRESHOLD = 0.8
 # Text bytes of items in one block; a task holds about ten times as much.
 BLOCK_BYTES = 16 << 20
+# Documents that a task has in hand at a time.
+STEP = 500
 
 LEAK_SCHEMA = "doc_id long, item_id long, item_shingles int, found_shingles int, containment double"
 
@@ -135,7 +138,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD)
     def search(index_of):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = ItemIndex(*index_of.value, threshold)
-            for batch in batches:
+            for batch in (b.slice(at, STEP) for b in batches for at in range(0, b.num_rows, STEP)):
                 ids = batch.column(0).to_pylist()
                 out = []
                 for pack in words.packs(words.ascii_bytes(batch.column(1))):
@@ -162,4 +165,5 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD)
 def drop_leaked(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Documents that hold no item, unchanged."""
     keyed = docs.select(row_key().alias("doc_id"), "text")
-    return without(docs, find_leaks(keyed, items, threshold).select(F.col("doc_id").alias("row")))
+    # Stored, since the documents would otherwise be searched once more to see how many leaks there are.
+    return without(docs, stored(find_leaks(keyed, items, threshold).select(F.col("doc_id").alias("row")), "leaks"))
