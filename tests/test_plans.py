@@ -132,3 +132,13 @@ def test_repeated_lines_are_dropped_in_tasks_of_bounded_size(spark, monkeypatch)
     before_exchange = _plan(distinct).split("Exchange hashpartitioning")[1]
     assert "HashAggregate" not in before_exchange
     assert distinct.rdd.getNumPartitions() == -(-rows // 100)
+
+
+def test_words_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    root = data_dir("sf0.001")
+    rows = spark.read.parquet(f"{root}/book_lines.parquet").count()
+    monkeypatch.setattr(corpus, "LINES_PER_TASK", 100)
+    counts = frequency.book_word_counts(spark, root)
+    assert counts.rdd.getNumPartitions() == -(-rows // 100)
+    plain = frequency.work_word_counts(corpus.distinct_lines(spark, root))
+    assert counts.exceptAll(plain).count() == plain.exceptAll(counts).count() == 0

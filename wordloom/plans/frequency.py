@@ -12,12 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordloom.operators.joins import small_side
 from wordloom.operators.ranking import dense_index_within, first_k, top_n, top_n_per_group
 from wordloom.operators.similarity import most_similar
 from wordloom.operators.sketches import approx_distinct, heavy_hitters
 from wordloom.operators.tokens import word_tokens
 from wordloom.operators.weights import count_by, tf_idf
 from wordloom.plans.reference_sql import COUNTS_CTE, LINES_CTE, STOPS_CTE, WORDS_CTE, with_ctes
+from wordloom.session import stored
 from wordloom.sources import corpus
 from wordloom.sources.lexicons import remove_stop_words
 
@@ -31,10 +33,24 @@ def work_word_counts(lines: DataFrame) -> DataFrame:
     return count_by(word_tokens(lines, ["work_id"]), ["work_id", "word"])
 
 
+def book_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``work_word_counts`` of ``root``'s books, in as many tasks as their lines need.
+
+    Words are counted within each block of lines first, where the lines are.
+    """
+    in_block = count_by(word_tokens(corpus.distinct_lines(spark, root), ["work_id", "block"]), ["work_id", "block", "word"])
+    dealt = in_block.repartition(corpus.tasks_for_lines(spark, root), "work_id", "word")
+    return count_by(dealt, ["work_id", "word"], weight="n")
+
+
 def with_term_frequency(counts: DataFrame) -> DataFrame:
-    """Add the work's ``total`` words and ``term_frequency = n / total``."""
-    totals = counts.groupBy("work_id").agg(F.sum("n").cast("bigint").alias("total"))
-    return counts.join(totals, "work_id").withColumn(
+    """Add the work's ``total`` words and ``term_frequency = n / total``.
+
+    Counts are stored, so that they join their totals where they are and not sorted by work.
+    """
+    counts = stored(counts, "word-counts")
+    totals = stored(counts.groupBy("work_id").agg(F.sum("n").cast("bigint").alias("total")), "work-totals")
+    return counts.join(small_side(totals), "work_id").withColumn(
         "term_frequency", F.col("n") / F.col("total")
     )
 
@@ -74,13 +90,13 @@ def zipf_coefficients(tf: DataFrame, low: int = 10, high: int = 500) -> DataFram
 
 def term_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Each word's count per work beside the work's total words and the word's share."""
-    counts = work_word_counts(corpus.distinct_lines(spark, root))
+    counts = book_word_counts(spark, root)
     return with_term_frequency(counts).select("work_id", "word", "n", "total", "term_frequency")
 
 
 def zipf_fit(spark: SparkSession, root: str, low: int = 10, high: int = 500) -> DataFrame:
     """One power law of term frequency against rank, fitted over mid ranks of all works."""
-    tf = with_term_frequency(work_word_counts(corpus.distinct_lines(spark, root)))
+    tf = with_term_frequency(book_word_counts(spark, root))
     return zipf_coefficients(tf, low, high)
 
 
@@ -91,7 +107,7 @@ def zipf_curve(
     slope: float | None = None,
 ) -> DataFrame:
     """Log-log rank and frequency of every word per work beside the power-law line."""
-    tf = with_term_frequency(work_word_counts(corpus.distinct_lines(spark, root)))
+    tf = with_term_frequency(book_word_counts(spark, root))
     if intercept is None or slope is None:
         coef = zipf_coefficients(tf)
         b0 = coef.select("intercept").scalar() if intercept is None else F.lit(intercept)
@@ -114,7 +130,7 @@ def term_frequency_histogram(
     spark: SparkSession, root: str, cap: float = 0.0009, bins: int = 30
 ) -> DataFrame:
     """Histogram of term frequencies per work below ``cap``, on bins shared by all works."""
-    tf = with_term_frequency(work_word_counts(corpus.distinct_lines(spark, root))).filter(
+    tf = with_term_frequency(book_word_counts(spark, root)).filter(
         F.col("term_frequency") <= cap
     )
     lo = tf.agg(F.min("term_frequency")).scalar()
@@ -135,24 +151,24 @@ def term_frequency_histogram(
     )
 
 
-def book_tf_idf(lines: DataFrame) -> DataFrame:
+def book_tf_idf(spark: SparkSession, root: str) -> DataFrame:
     """``(work_id, word, n, tf, idf, tf_idf)`` with the work as the document."""
-    return tf_idf(work_word_counts(lines), "work_id", "word")
+    return tf_idf(book_word_counts(spark, root), "work_id", "word")
 
 
 def tf_idf_by_book(spark: SparkSession, root: str) -> DataFrame:
     """Tf-idf of every word in every work."""
-    return book_tf_idf(corpus.distinct_lines(spark, root))
+    return book_tf_idf(spark, root)
 
 
 def top_tf_idf_per_book(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
     """Each work's ``k`` most distinctive words by tf-idf, ties kept."""
-    return top_n_per_group(book_tf_idf(corpus.distinct_lines(spark, root)), ["work_id"], "tf_idf", k)
+    return top_n_per_group(book_tf_idf(spark, root), ["work_id"], "tf_idf", k)
 
 
 def similar_works(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """For every work the ``k`` works most similar in distinctive vocabulary, by cosine of tf-idf; ties kept."""
-    scored = book_tf_idf(corpus.distinct_lines(spark, root))
+    scored = book_tf_idf(spark, root)
     return most_similar(scored, "work_id", "word", "tf_idf", k).select(
         F.col("document").alias("work_id"), F.col("other").alias("similar_work_id"), "similarity"
     )
@@ -160,7 +176,7 @@ def similar_works(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 def top_tf_idf_overall(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The ``k`` highest tf-idf (work, word) rows of the corpus, ties kept."""
-    return top_n(book_tf_idf(corpus.distinct_lines(spark, root)), "tf_idf", k)
+    return top_n(book_tf_idf(spark, root), "tf_idf", k)
 
 
 def author_word_counts(
@@ -220,7 +236,7 @@ def word_cloud_weights(spark: SparkSession, root: str, k: int = 100, min_n: int
 
 def book_term_matrix(spark: SparkSession, root: str) -> DataFrame:
     """One map from word to count per work (a row of the work-term matrix)."""
-    counts = work_word_counts(corpus.distinct_lines(spark, root))
+    counts = book_word_counts(spark, root)
     return counts.groupBy("work_id").agg(
         F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("terms")
     )
