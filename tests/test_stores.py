@@ -96,3 +96,11 @@ def test_most_similar_equals_brute_force_and_skips_pairs(spark):
         want |= {(a, b, x) for b, x in scores.items() if sum(y > x for y in scores.values()) < 3}
     assert {(a, b, round(x, 9)) for a, b, x in most_similar(weights, "d", "t", "w", 3).collect()} == want
     assert similarity_candidates(unit_vectors(weights, "d", "t", "w"), 3)[0].count() < 60 * 20
+
+
+def test_documents_that_share_all_terms_are_not_paired_one_by_one(spark):
+    """Made-up documents about equally similar, so that weights alone rule out hardly any pair."""
+    rng = random.Random(5)
+    rows = [(d, f"term {t}", rng.uniform(0.4, 0.6)) for d in range(200) for t in range(30)]
+    vectors = unit_vectors(spark.createDataFrame(rows, "d long, t string, w double"), "d", "t", "w")
+    assert similarity_candidates(vectors, 3)[0].count() < 200 * 20
