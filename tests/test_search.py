@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 
@@ -71,3 +72,12 @@ def test_pruned_correlations_equal_all_correlations(spark, threshold):
     counts = pres.groupBy("word").agg({"*": "count"}).withColumnRenamed("count(1)", "_a")
     fewer = compatible_pairs(pres, counts, "word", ["section"], 150, threshold).select("item1", "item2").distinct().count()
     assert fewer < every.count() / 2
+
+
+def test_long_line_is_indexed_in_one_pass(spark, tmp_path):
+    """Made-up line of 400,000 characters; looking up each of its places on its own takes many minutes."""
+    df = spark.createDataFrame([(1, "ab c" * 100_000 + "zebra")], "line_id long, text string")
+    start = time.monotonic()
+    write_line_index(df, f"{tmp_path}/long")
+    assert time.monotonic() - start < 60
+    assert [r.line_id for r in search_index(spark, f"{tmp_path}/long", "zebra").collect()] == [1]

@@ -19,6 +19,8 @@ from wordloom.session import stored
 GRAM = 3
 # Lines of a block: ids that agree but for their last bits.
 BLOCK_BITS = 7
+# Matches before every character that starts a gram, which is its group.
+_EVERY_GRAM = rf"(?s)(?=(.{{{GRAM}}}))"
 
 # One step through a pattern: class of characters, escape, quantifier or single character.
 _STEP = re.compile(r"\\[pP]\{[^}]*\}|\\.|\[\^?\]?(?:\\.|[^\]\\\[])*\]|\{\d+(?:,\d*)?\}|.", re.DOTALL)
@@ -65,11 +67,13 @@ def write_line_index(lines: DataFrame, path: str, folders: int = 64) -> None:
     placed = lines.withColumn("block", block).withColumn("folder", F.pmod(F.xxhash64("block"), F.lit(folders)).cast("int"))
     dealt = placed.hint("rebalance", F.col("folder")).sortWithinPartitions("folder", "block")
     dealt.write.partitionBy("folder").parquet(f"{path}/lines")
-    places = F.sequence(F.lit(1), F.length("text") - (GRAM - 1))
-    grams = F.array_distinct(F.transform(places, lambda i: F.substring("text", i, GRAM)))
-    postings = placed.where(F.length("text") >= GRAM).select(F.explode(grams).alias("gram"), "block", "folder").distinct()
+    # One pass over the text: to look up every place on its own would take the square of a long line's length.
+    grams = F.transform("texts", lambda text: F.regexp_extract_all(text, F.lit(_EVERY_GRAM), F.lit(1)))
+    written = lines.sparkSession.read.parquet(f"{path}/lines").where(F.length("text") >= GRAM)
+    blocks = written.groupBy("folder", "block").agg(F.collect_list("text").alias("texts"))
+    postings = blocks.select(F.explode(F.array_distinct(F.flatten(grams))).alias("gram"), "block", "folder")
     # Sorted, so that a search opens only the row groups of its grams.
-    postings.repartitionByRange("gram", "block").sortWithinPartitions("gram", "block").write.parquet(f"{path}/grams")
+    postings.repartition("gram").sortWithinPartitions("gram").write.parquet(f"{path}/grams")
 
 
 def candidate_lines(spark: SparkSession, path: str, pattern: str) -> DataFrame:
