@@ -48,3 +48,9 @@ def test_sentences_run_on_after_abbreviations_and_numbers(spark):
         (2, 2, "Two three."),
     ]
     assert learn_abbreviations(df.limit(0)).collect() == []
+
+
+def test_abbreviations_are_learnt_from_one_reading(spark):
+    """Whoever uses the learnt words must not cut the text into tokens again."""
+    df = spark.createDataFrame([("Mr. Smith saw us. Then he left.",)], "text string")
+    assert "split(" not in learn_abbreviations(df)._jdf.queryExecution().optimizedPlan().toString()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wordloom.operators.joins import small_side
 from wordloom.operators.scan import block_by, ordered_scan
+from wordloom.session import stored
 
 # Log-likelihood by which a word's own share of periods must explain its periods better than the general share.
 LEAST_EVIDENCE = 8.0
@@ -30,10 +31,14 @@ def last_word(token: Column) -> Column:
 
 
 def learn_abbreviations(texts: DataFrame, text: str = "text") -> DataFrame:
-    """``(word)``: the words whose periods mark an abbreviation, from one row per piece of text."""
-    tokens = texts.select(F.explode(F.split(clean_text(F.col(text)), " ")).alias("token"))
-    words = tokens.select(last_word(F.col("token")).alias("word"), F.col("token").rlike(_WORD_AND_PERIOD).cast("int").alias("period"))
-    counts = words.where("word <> ''").groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("period").alias("k"))
+    """``(word)``: the words whose periods mark an abbreviation, from one row per piece of text.
+
+    Equal tokens are counted first, so that each is looked at once, and the texts are read once only.
+    """
+    tokens = texts.select(F.explode(F.split(clean_text(F.col(text)), " ")).alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    period = F.when(F.col("token").rlike(_WORD_AND_PERIOD), F.col("n")).otherwise(0)
+    words = tokens.select(last_word(F.col("token")).alias("word"), "n", period.alias("k"))
+    counts = stored(words.where("word <> ''").groupBy("word").agg(F.sum("n").alias("n"), F.sum("k").alias("k")), "word-periods")
     # The general share is that of all words together.
     share = counts.agg((F.sum("k") / F.sum("n")).alias("share")).first().share or 0.0
     if not 0 < share < 1:
