@@ -142,3 +142,11 @@ def test_words_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     assert counts.rdd.getNumPartitions() == -(-rows // 100)
     plain = frequency.work_word_counts(corpus.distinct_lines(spark, root))
     assert counts.exceptAll(plain).count() == plain.exceptAll(counts).count() == 0
+
+
+def test_lines_of_a_task_do_not_grow_with_the_table(spark, monkeypatch):
+    def lines_per_task(rows):
+        monkeypatch.setattr(corpus, "read_table", lambda *_: spark.range(rows))
+        return rows / corpus.tasks_for_lines(spark, "")
+
+    assert lines_per_task(16_000_000) == lines_per_task(1_600_000)
