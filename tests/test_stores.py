@@ -8,6 +8,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.conftest import data_dir, rows_of
 from wordloom.operators.similarity import most_similar, similarity_candidates, unit_vectors
@@ -104,3 +105,13 @@ def test_documents_that_share_all_terms_are_not_paired_one_by_one(spark):
     rows = [(d, f"term {t}", rng.uniform(0.4, 0.6)) for d in range(200) for t in range(30)]
     vectors = unit_vectors(spark.createDataFrame(rows, "d long, t string, w double"), "d", "t", "w")
     assert similarity_candidates(vectors, 3)[0].count() < 200 * 20
+
+
+def test_stored_words_are_written_where_their_lines_are(spark, tmp_path, monkeypatch):
+    """Made-up line; lines are dealt into buckets once, and their words follow without an exchange."""
+    store = token_store.token_store(spark, f"{tmp_path}/s", buckets=2)
+    dealt, hint = [], DataFrame.hint
+    monkeypatch.setattr(DataFrame, "hint", lambda df, name, *by: (name == "rebalance" and dealt.append(df.columns)) or hint(df, name, *by))
+    token_store.add_lines(store, spark.createDataFrame([(1, 1, 1, "new words", dt.datetime(2026, 7, 1))], BOOK_LINES_SCHEMA))
+    assert dealt and not any("position" in columns for columns in dealt)
+    assert store.read("words").count() == 2

@@ -52,7 +52,7 @@ def add_lines(store: BucketStore, raw: DataFrame) -> None:
     new = batch.where(store.bucket().isin(touched))
     folder = new_folder()
     lines = store.write(folder, "lines", number_lines(old.unionAll(new), chapters=False))
-    store.write(folder, "words", word_tokens(lines, ["work_id", "linenumber"], position="position"))
+    store.write(folder, "words", word_tokens(lines, ["work_id", "linenumber"], position="position"), together=True)
     totals = store.write(folder, "works", lines.groupBy("work_id").agg(F.sum(F.size("words")).alias("total")))
     counts = word_tokens(lines, ["work_id", "month"]).groupBy("work_id", "word").agg(
         F.count(F.lit(1)).alias("n"), F.min("month").alias("first_month")

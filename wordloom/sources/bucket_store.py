@@ -58,11 +58,16 @@ class BucketStore:
         """Buckets that hold the keys of the given rows."""
         return sorted(r.bucket for r in rows.select(self.bucket().alias("bucket")).distinct().collect())
 
-    def write(self, folder: str, table: str, rows: DataFrame) -> DataFrame:
-        """Write new content of some buckets; it counts only once ``commit`` names its folder."""
+    def write(self, folder: str, table: str, rows: DataFrame, *, together: bool = False) -> DataFrame:
+        """Write new content of some buckets; it counts only once ``commit`` names its folder.
+
+        ``together`` says that the rows come straight from a table of the store, bucket by bucket.
+        """
         schema, path = self.schemas[table], f"{self.path}/{table}/folder={folder}"
         # Large buckets are split over several tasks, small ones are one file each.
-        dealt = rows.select(*schema.fieldNames(), self.bucket().alias("bucket")).hint("rebalance", F.col("bucket"))
+        dealt = rows.select(*schema.fieldNames(), self.bucket().alias("bucket"))
+        if not together:
+            dealt = dealt.hint("rebalance", F.col("bucket"))
         dealt.write.partitionBy("bucket").parquet(path)
         return self.spark.read.schema(T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])).parquet(path)
 
