@@ -72,3 +72,11 @@ def test_tasks_that_pair_given_words_follow_the_rows(spark, monkeypatch):
     found = pairs_with(rows, "word", ["section"], given)
     assert f", {-(-rows.count() // 100)})" in _exchanges(found)
     assert found.count() == 39
+
+
+def test_high_bytes_of_frequent_items_take_little_room():
+    """Made-up sections of 50 words out of 30,000, numbered from the most frequent one."""
+    blocks, sections = 8, np.random.default_rng(1).zipf(1.3, (2000, 50)) % 30_000
+    batch = pa.RecordBatch.from_arrays([pa.array(list(sections.astype(np.int32)))], ["items"])
+    rows = [r for b in pair_counts._pack(blocks)(iter([batch])) for r in b.to_pylist()]
+    assert sum(len(r[name]) for r in rows for name in pair_counts.SIDES) < 0.77 * sections.size * (blocks + 1)

@@ -31,6 +31,15 @@ SIDES = ("first_sizes", "first_items", "second_sizes", "second_items")
 TYPES = [pa.int32()] * 2 + [pa.binary()] * len(SIDES)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers of two bytes, compressed; first all low bytes, then the high ones, which are mostly 0."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 2).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(2, -1).T.copy().view(np.uint16).ravel()
+
+
 def _pack(blocks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """For every two blocks, the items of the features that hold items of both, feature by feature."""
 
@@ -47,7 +56,7 @@ def _pack(blocks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
                 both = (own[first] > 0) & (own[second] > 0)
                 if both.any():
                     sides = [(own[b][both], places[b][np.repeat(both, own[b])]) for b in (first, second)]
-                    values = [[first], [second], *([zstandard.compress(part.tobytes(), 1)] for side in sides for part in side)]
+                    values = [[first], [second], *([_packed(part)] for side in sides for part in side)]
                     yield pa.RecordBatch.from_arrays(list(map(pa.array, values, TYPES)), ["first", "second", *SIDES])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +75,7 @@ def _pack(blocks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
 
 def _pairs(row: dict[str, bytes], width: int) -> Iterator[np.ndarray]:
     """Cells of all pairs of a packed row, some at a time."""
-    first_sizes, first, second_sizes, second = (np.frombuffer(zstandard.decompress(row[name]), np.uint16) for name in SIDES)
+    first_sizes, first, second_sizes, second = (_unpacked(row[name]) for name in SIDES)
     partners = np.repeat(second_sizes, first_sizes).astype(np.int64)
     starts = np.repeat(np.cumsum(second_sizes, dtype=np.int64) - second_sizes, first_sizes)
     ends = np.cumsum(partners)

@@ -45,7 +45,9 @@ def numbered_pairs(
     Both orders of a pair are returned, or one of them if ``once``.
     ``per_item`` holds each item's number of features ``_a``; ``_c`` counts those of both items.
     """
-    numbered = stored(dense_index(per_item.dropna(subset=[item]), [F.col(item)], item, name="_i").select(item, F.col("_i").cast("int"), "_a"), "items")
+    # The most frequent items get the smallest numbers, which take least room when they are exchanged.
+    index = dense_index(per_item.dropna(subset=[item]), [F.desc("_a"), F.col(item)], item, name="_i", by_value=True)
+    numbered = stored(index.select(item, F.col("_i").cast("int"), "_a"), "items")
     items = numbered.count()
     blocks = blocks_for(items, chunk)
     names = small_side(numbered)
