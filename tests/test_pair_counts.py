@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 from wordloom.operators import pair_counts, pairs
 from wordloom.operators.graph import graph_edges, graph_vertices
 from wordloom.operators.pairs import correlated_pairs, pairs_with, pairwise_count, pairwise_phi
+from wordloom.plans import pairs as section_plans
+from wordloom.session import stored
 
 
 def _sections(spark, n=300, words=40):
@@ -80,3 +84,16 @@ def test_high_bytes_of_frequent_items_take_little_room():
     batch = pa.RecordBatch.from_arrays([pa.array(list(sections.astype(np.int32)))], ["items"])
     rows = [r for b in pair_counts._pack(blocks)(iter([batch])) for r in b.to_pylist()]
     assert sum(len(r[name]) for r in rows for name in pair_counts.SIDES) < 0.77 * sections.size * (blocks + 1)
+
+
+def test_section_words_exchange_the_text_once(spark, tmp_path, monkeypatch):
+    """Made-up lines of one work, whose sections go on from one block of lines to the next."""
+    lines = spark.range(9000).selectExpr("id AS line_id", "1L AS work_id", "id AS line_no", "concat('word', id % 7, ' the') AS text", "now() AS ingested_at")
+    lines.write.parquet(f"{tmp_path}/book_lines.parquet")
+    spark.createDataFrame([("the", "core")], "word string, lexicon string").write.parquet(f"{tmp_path}/stop_words.parquet")
+    plans = []
+    monkeypatch.setattr(section_plans, "stored", lambda df, name: plans.append(_exchanges(df)) or stored(df, name))
+    found = section_plans.section_words(spark, str(tmp_path))
+    assert not any("section" in line for line in plans[0].splitlines())
+    want = Counter((line // 10, f"word{(line - 1) % 7}") for line in range(10, 9001))
+    assert {(r.section, r.word): r.n for r in found.collect()} == want and found.count() == len(want)

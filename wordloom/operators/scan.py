@@ -40,6 +40,8 @@ def ordered_scan(
     drop_repeats_of: str | None = None,
     block_levels: int = 2,
     upper_bits: int = BLOCK_BITS,
+    tasks: int | None = None,
+    with_blocks: bool = False,
 ) -> DataFrame:
     """Add prefix columns along ``order`` within each ``group``.
 
@@ -63,6 +65,11 @@ def ordered_scan(
     group holding a third of all rows leaves only a few thousand rows for the
     one per-group window at the top. ``upper_bits`` sets how many blocks go
     into one block of the level above.
+
+    ``tasks`` is the number of tasks that share the rows; without it the session's number of shuffle
+    partitions holds, so that a task's memory grows with the rows. With ``with_blocks`` each row also gets
+    its ``block`` and that block's first and last row number, ``block_first`` and ``block_last``. The
+    rows of a block are in one task, so that grouping by group and block exchanges nothing.
     """
     sums = dict(sums or {})
     exclusive_sums = dict(exclusive_sums or {})
@@ -74,7 +81,8 @@ def ordered_scan(
     placed = df.filter(block_of.isNotNull())
     for name in group:
         placed = placed.filter(F.col(name).isNotNull())
-    x = placed.withColumn(blk, F.coalesce(block_of, F.lit(0))).repartition(*group, blk)
+    x = placed.withColumn(blk, F.coalesce(block_of, F.lit(0)))
+    x = x.repartition(*group, blk) if tasks is None else x.repartition(tasks, *group, blk)
     in_block = Window.partitionBy(*group, blk).orderBy(*order)
     upto_here = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before_here = in_block.rowsBetween(Window.unboundedPreceding, -1)
@@ -153,6 +161,7 @@ def ordered_scan(
         offs = upper.select(
             *group,
             blk,
+            F.col("_blk_rows").alias("_own_rows"),
             F.col("_up_rows").alias("_off_rows"),
             *[F.col(f"_up_sum_{n}").alias(f"_off_sum_{n}") for n in value_cols],
             *[F.col(f"_up_last_{n}").alias(f"_off_last_{n}") for n in carry_cols],
@@ -164,6 +173,7 @@ def ordered_scan(
         offs = blocks.select(
             *group,
             blk,
+            F.col("_blk_rows").alias("_own_rows"),
             F.coalesce(F.sum("_blk_rows").over(earlier), F.lit(0)).alias("_off_rows"),
             *[
                 F.coalesce(F.sum(f"_blk_sum_{n}").over(earlier), F.lit(0)).alias(f"_off_sum_{n}")
@@ -185,6 +195,9 @@ def ordered_scan(
         outs.append((F.col(f"_off_sum_{name}") + F.col(f"_scan_e_{name}")).alias(name))
     for name in carry_cols:
         outs.append(F.coalesce(F.col(f"_scan_l_{name}"), F.col(f"_off_last_{name}")).alias(name))
+    if with_blocks:
+        outs += [F.col(blk).alias("block"), (F.col("_off_rows") + 1).alias("block_first")]
+        outs.append((F.col("_off_rows") + F.col("_own_rows")).alias("block_last"))
     return y.select(*df.columns, *outs)
 
 

@@ -29,15 +29,17 @@ SECTION = ["work_id", "section"]
 def section_words(spark: SparkSession, root: str, lines_per_section: int = 10) -> DataFrame:
     """``(work_id, section, word, n)``: how often each non-stop word occurs in a section; without section 0.
 
-    The lines of a section are brought together before they are cut into words, in as many tasks as
-    the lines need, and the result is stored, since every analysis reads it more than once.
+    Words are counted where the lines are numbered, so that the text is exchanged once. Only sections at
+    the ends of a block of lines, which may go on in the next one, are added up afterwards. The result is
+    stored, since every analysis reads it more than once.
     """
-    lines = corpus.book_lines(spark, root).withColumn(
-        "section", floor_div("linenumber", lines_per_section)
-    )
-    together = lines.filter(F.col("section") > 0).select(*SECTION, "text").repartition(corpus.tasks_for_lines(spark, root), *SECTION)
-    tokens = remove_stop_words(word_tokens(together, SECTION), corpus.stop_words(spark, root))
-    return stored(count_by(tokens, [*SECTION, "word"]), "section-words")
+    first, last = (floor_div(end, lines_per_section) for end in ("block_first", "block_last"))
+    lines = corpus.book_lines(spark, root, with_blocks=True).withColumn("section", floor_div("linenumber", lines_per_section))
+    at_end = lines.filter(F.col("section") > 0).withColumn("at_end", F.col("section").isin(first, last))
+    tokens = remove_stop_words(word_tokens(at_end, [*SECTION, "block", "at_end"]), corpus.stop_words(spark, root))
+    parts = stored(count_by(tokens, [*SECTION, "block", "at_end", "word"]), "section-words")
+    ends = stored(count_by(parts.filter("at_end"), [*SECTION, "word"], weight="n"), "section-words-at-ends")
+    return parts.filter(~F.col("at_end")).select(ends.columns).unionAll(ends)
 
 
 def frequent_section_words(words: DataFrame, min_count: int = 20) -> DataFrame:

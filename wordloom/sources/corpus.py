@@ -21,6 +21,7 @@ def book_lines(
     chapters: bool = False,
     word_offsets: bool = False,
     sentence_open: bool = False,
+    with_blocks: bool = False,
 ) -> DataFrame:
     """Distinct, numbered lines of ``root``'s ``book_lines``."""
     return number_lines(
@@ -28,6 +29,7 @@ def book_lines(
         chapters=chapters,
         word_offsets=word_offsets,
         sentence_open=sentence_open,
+        with_blocks=with_blocks,
     )
 
 

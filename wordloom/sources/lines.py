@@ -22,6 +22,8 @@ def number_lines(
     chapters: bool = True,
     word_offsets: bool = False,
     sentence_open: bool = False,
+    tasks: int | None = None,
+    with_blocks: bool = False,
 ) -> DataFrame:
     """One row per distinct ``line_id`` with ``linenumber`` (and ``chapter``).
 
@@ -31,7 +33,8 @@ def number_lines(
     words of the work before this line) and ``filled_before`` (the number of
     earlier lines with words), which place every word of a work in one
     sequence for n-grams. With ``sentence_open`` it holds whether the
-    running text before the line ends inside a sentence.
+    running text before the line ends inside a sentence. ``tasks`` and ``with_blocks``
+    are those of ``ordered_scan``.
     """
     sums = {}
     exclusive = {}
@@ -52,6 +55,8 @@ def number_lines(
         exclusive_sums=exclusive,
         carry_last=carry,
         drop_repeats_of="line_id",
+        tasks=tasks,
+        with_blocks=with_blocks,
     )
     if sentence_open:
         out = out.withColumn("sentence_open", F.coalesce("sentence_open", F.lit(False)))
