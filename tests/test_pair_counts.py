@@ -13,6 +13,7 @@ from wordloom.operators.graph import graph_edges, graph_vertices
 from wordloom.operators.pairs import correlated_pairs, pairs_with, pairwise_count, pairwise_phi
 from wordloom.plans import pairs as section_plans
 from wordloom.session import stored
+from wordloom.sources import corpus
 
 
 def _sections(spark, n=300, words=40):
@@ -97,3 +98,12 @@ def test_section_words_exchange_the_text_once(spark, tmp_path, monkeypatch):
     assert not any("section" in line for line in plans[0].splitlines())
     want = Counter((line // 10, f"word{(line - 1) % 7}") for line in range(10, 9001))
     assert {(r.section, r.word): r.n for r in found.collect()} == want and found.count() == len(want)
+
+
+def test_lines_are_numbered_in_tasks_that_follow_the_lines(spark, tmp_path, monkeypatch):
+    lines = spark.range(9000).selectExpr("id AS line_id", "1L AS work_id", "id AS line_no", "'word' AS text", "now() AS ingested_at")
+    lines.write.parquet(f"{tmp_path}/book_lines.parquet")
+    monkeypatch.setattr(corpus, "LINES_PER_TASK", 800)
+    numbered = corpus.book_lines(spark, str(tmp_path))
+    assert ", 12)" in _exchanges(numbered)
+    assert numbered.agg({"linenumber": "sum"}).first()[0] == 9000 * 9001 // 2

@@ -23,12 +23,13 @@ def book_lines(
     sentence_open: bool = False,
     with_blocks: bool = False,
 ) -> DataFrame:
-    """Distinct, numbered lines of ``root``'s ``book_lines``."""
+    """Distinct, numbered lines of ``root``'s ``book_lines``, in as many tasks as they need."""
     return number_lines(
         read_table(spark, root, "book_lines"),
         chapters=chapters,
         word_offsets=word_offsets,
         sentence_open=sentence_open,
+        tasks=tasks_for_lines(spark, root),
         with_blocks=with_blocks,
     )
 
