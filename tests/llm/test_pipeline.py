@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import corpus_pipeline
 from wordloom.llm import decontaminate, stages
+from wordloom.llm.arrays import releasing
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -69,3 +71,19 @@ def test_pipeline_on_columns_with_internal_names(spark, tmp_path):
     assert set(range(40)) <= out.keys() and not out.keys() & {*range(40, 83)}  # poor texts, copies and the leak are gone
     assert 83 in out and out[83].n_tokens < out[2].n_tokens * 1.3  # without what it shares with document 2
     assert all([r[n] for n in NAMES] == NAMES for r in out.values())
+
+
+def test_a_task_returns_the_memory_it_has_freed():
+    """Blocks below one that is still in use stay with the process unless they are released."""
+    held = lambda: int(Path("/proc/self/statm").read_text().split()[1]) * 4096
+    last, sizes = [], []
+
+    def run(batches):
+        blocks = [bytes(2000) for _ in range(50_000)]
+        last.append(blocks.pop())
+        del blocks
+        sizes.append(held())
+        yield from batches
+
+    assert list(releasing(run)(iter([]))) == []
+    assert held() < sizes[0] - 50_000_000

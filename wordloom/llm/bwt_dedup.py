@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordloom.llm import words
+from wordloom.llm.arrays import release_memory
 from wordloom.llm.path_dedup import identified
 from wordloom.llm.runs import Runs, anchored_runs
 
@@ -321,6 +322,7 @@ def cut_strings(docs: DataFrame, others: Sequence[str] = (), whole_characters: b
         return _blobs(out, HOLDERS)
 
     def remove(table: pa.Table, replies: pa.Table) -> pa.Table:
+        release_memory()
         keys, size, least = (_joined(replies, n, k) for n, k in (("keys", np.uint64), ("windows", np.uint8), ("least", np.int64)))
         order = np.argsort(keys)
         keys, begin, size = keys[order], (np.cumsum(size, dtype=np.int64) - size)[order], size[order].astype(np.int64)

@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StructField, StructType
 
+from wordloom.llm.arrays import releasing
+
 # The split pattern that belongs to the rank file; (?U) gives \s its Unicode meaning.
 SPLIT_PATTERN = (
     r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -221,7 +223,7 @@ def _with_columns(
                 columns = part.columns[:-1] + make(coder, part.column(part.num_columns - 1))
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return given.mapInArrow(run, schema)
+    return given.mapInArrow(releasing(run), schema)
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm import words
+from wordloom.llm.arrays import releasing
 from wordloom.llm.rows import row_key, without
 from wordloom.session import stored
 
@@ -156,7 +157,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     parts = [
-        texts.mapInArrow(search(spark.sparkContext.broadcast(block)), LEAK_SCHEMA)
+        texts.mapInArrow(releasing(search(spark.sparkContext.broadcast(block))), LEAK_SCHEMA)
         for block in item_blocks(items)
     ]
     return reduce(DataFrame.unionAll, parts)

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm import words
-from wordloom.llm.arrays import summed
+from wordloom.llm.arrays import releasing, summed
 from wordloom.llm.rows import row_key
 from wordloom.operators.graph import connected_components
 from wordloom.operators.joins import small_side
@@ -104,7 +104,7 @@ def profiles(docs: DataFrame, percent: int) -> DataFrame:
             )
 
     schema = "doc_id long, row long, node long, size int, prefix array<long>, parts array<int>"
-    return docs.select(F.col("doc_id").cast("long"), texts, row_key().alias("row")).mapInArrow(run, schema)
+    return docs.select(F.col("doc_id").cast("long"), texts, row_key().alias("row")).mapInArrow(releasing(run), schema)
 
 
 def neighbours(grams: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def neighbours(grams: DataFrame) -> DataFrame:
             )
 
     schema = "gram long, node long, size long, place long, node2 long, size2 long, place2 long"
-    return grams.mapInArrow(run, schema)
+    return grams.mapInArrow(releasing(run), schema)
 
 
 def may_link(percent: int) -> Column:
@@ -159,7 +159,7 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int)
                 names=["node", "members"],
             )
 
-    members = texts.join(small_side(wanted), "row", "left_semi").mapInArrow(sets, "node long, members binary")
+    members = texts.join(small_side(wanted), "row", "left_semi").mapInArrow(releasing(sets), "node long, members binary")
     members = members.dropDuplicates(["node"])  # repeated rows share their key
     # The end with more partners stays in a task's memory while its partners stream by.
     fans = pairs.groupBy("src").agg(F.ceil(F.count("*") / FAN).cast("int").alias("fans"))
@@ -185,7 +185,7 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int)
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["src", "dst"])
 
     dealt = resting.unionAll(moving).repartition("src", "fan")
-    return dealt.sortWithinPartitions("src", "fan", F.asc_nulls_first("dst")).mapInArrow(compare, "src long, dst long")
+    return dealt.sortWithinPartitions("src", "fan", F.asc_nulls_first("dst")).mapInArrow(releasing(compare), "src long, dst long")
 
 
 def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm import words
-from wordloom.llm.arrays import summed
+from wordloom.llm.arrays import releasing, summed
 from wordloom.llm.rows import row_key
 from wordloom.session import cut_lineage
 
@@ -124,7 +124,7 @@ def document_vectors(docs: DataFrame, table: np.ndarray) -> DataFrame:
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), row_key().alias("row"))
-    return texts.mapInArrow(pool, "doc_id long, features array<float>, row long")
+    return texts.mapInArrow(releasing(pool), "doc_id long, features array<float>, row long")
 
 
 def fit(x: np.ndarray, y: np.ndarray, hidden: int = 32, rounds: int = 60) -> Network:
@@ -194,4 +194,4 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
                 names=["doc_id", "row", "score"],
             )
 
-    return vectors.mapInArrow(score, "doc_id long, row long, score double")
+    return vectors.mapInArrow(releasing(score), "doc_id long, row long, score double")
