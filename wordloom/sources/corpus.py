@@ -23,13 +23,15 @@ def book_lines(
     sentence_open: bool = False,
     with_blocks: bool = False,
 ) -> DataFrame:
-    """Distinct, numbered lines of ``root``'s ``book_lines``, in as many tasks as they need."""
+    """Distinct, numbered lines of ``root``'s ``book_lines``, in more tasks than usual if they need them."""
+    tasks = tasks_for_lines(spark, root)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return number_lines(
         read_table(spark, root, "book_lines"),
         chapters=chapters,
         word_offsets=word_offsets,
         sentence_open=sentence_open,
-        tasks=tasks_for_lines(spark, root),
+        tasks=tasks if tasks > usual else None,
         with_blocks=with_blocks,
     )
 
